@@ -55,28 +55,32 @@ def to_number(x: Column) -> Column:
     return F.regexp_extract(x, _NUMBER_PATTERN, 1).try_cast("double")
 
 
-def price_deletions(price_text: Column) -> Column:
+def _maybe_strip(x: Column, strip: bool) -> Column:
+    return ustrip(x) if strip else x
+
+
+def price_deletions(price_text: Column, strip: bool = True) -> Column:
     """The price rule's text steps, in order: strip, drop ASCII spaces, ',' -> '.', drop 'zł' and the negotiable note."""
-    y = ustrip(price_text)
+    y = _maybe_strip(price_text, strip)
     y = F.replace(y, _lit(" "), _lit(""))
     y = F.replace(y, _lit(","), _lit("."))
     y = F.replace(y, _lit(CURRENCY), _lit(""))
     return F.replace(y, _lit(NEGOTIABLE), _lit(""))
 
 
-def clean_price(price_text: Column) -> Column:
+def clean_price(price_text: Column, strip: bool = True) -> Column:
     """First portal's price: the cleaned text read as a decimal number."""
-    return to_number(price_deletions(price_text))
+    return to_number(price_deletions(price_text, strip))
 
 
-def resolve_reduced_price(price_text: Column) -> Column:
+def resolve_reduced_price(price_text: Column, strip: bool = True) -> Column:
     """Second portal's price.
 
     'ask for price' has no price; a text with the 'new price' marker keeps only
     its trailing run of digits (null when it does not end in a digit);
     anything else follows the first portal's rule.
     """
-    y = price_deletions(price_text)
+    y = price_deletions(price_text, strip)
     trailing = F.regexp_extract(y, r"([0-9]+)\z", 1).try_cast("double")
     return (
         F.when(y == _lit(ASK_FOR_PRICE), F.lit(None).cast("double"))
@@ -95,32 +99,32 @@ def _hyphen_head(x: Column) -> Column:
     return F.left(x, F.when(i >= 2, i - 2).otherwise(F.length(x) + i - 2))
 
 
-def clean_olx_area(area_text: Column) -> Column:
+def clean_olx_area(area_text: Column, strip: bool = True) -> Column:
     """First portal's area in square metres.
 
     Without a '-', the first run of ASCII digits. With one, the digit runs of
     the text before the hyphen (less the character before it) joined by '.'.
     """
-    x = ustrip(area_text)
+    x = _maybe_strip(area_text, strip)
     first_run = F.regexp_extract(x, "[0-9]+", 0).try_cast("double")
     joined = F.array_join(F.regexp_extract_all(_hyphen_head(x), F.lit("[0-9]+"), 0), ".")
     return F.when(F.instr(x, "-") == 0, first_run).otherwise(to_number(joined))
 
 
-def clean_ot_area(area_text: Column) -> Column:
+def clean_ot_area(area_text: Column, strip: bool = True) -> Column:
     """Second portal's area: drop the last two characters (the unit) and read a number."""
-    x = ustrip(area_text)
+    x = _maybe_strip(area_text, strip)
     return to_number(F.left(x, F.length(x) - 2))
 
 
-def split_location_head(location_text: Column) -> Column:
+def split_location_head(location_text: Column, strip: bool = True) -> Column:
     """First portal's location part: the text before the first '-', cut as the portal rule cuts it."""
-    return _hyphen_head(ustrip(location_text))
+    return _hyphen_head(_maybe_strip(location_text, strip))
 
 
-def split_date_part(location_text: Column) -> Column:
+def split_date_part(location_text: Column, strip: bool = True) -> Column:
     """First portal's date part: everything after the first '-' (the whole text if none), unstripped."""
-    x = ustrip(location_text)
+    x = _maybe_strip(location_text, strip)
     return F.substring(x, F.instr(x, "-") + 1, 2**31 - 1)
 
 
