@@ -162,7 +162,9 @@ def cards_to_listings(spark: SparkSession, root: str) -> DataFrame:
         write_table(cards.listing_columns(listings), out, partition_by=["run_date"])
     finally:
         reasoned.unpersist()
-    return cards.listing_columns(read_back(spark, out))
+    from flatscope.plans.listings import LISTINGS_TABLE_SCHEMA
+
+    return cards.listing_columns(read_back(spark, out, LISTINGS_TABLE_SCHEMA))
 
 
 def card_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -370,3 +372,177 @@ def delisted_offers(spark: SparkSession, root: str) -> DataFrame:
 def offer_history_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge every day of the records into a dated offer history; return the current offers."""
     return history.offer_history_upsert(_records(spark, root), fresh_dir(spark, "offer_history"))
+
+
+# --------------------------------------------------------------- result pages
+
+
+def scan_result_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Stored page fetches under the declared schema, each once, status 200 only; others quarantined."""
+    from flatscope.sources.tables import scan_result_pages as split_pages
+
+    good, bad = split_pages(read_table(spark, root, "result_pages"))
+    out = fresh_dir(spark, "result_pages")
+    write_quarantine(bad, out + "/quarantine")
+    return good
+
+
+def _pages_and_portals(spark: SparkSession, root: str):
+    from flatscope.operators import pages as page_ops
+
+    portals = load_portals(spark, root)
+    fetched = page_ops.distinct_fetches(read_table(spark, root, "result_pages"))
+    return fetched, portals
+
+
+def explode_cards(spark: SparkSession, root: str) -> DataFrame:
+    """One row per offer card of each stored page, in document order, with the card's markup."""
+    from flatscope.operators import extract
+
+    fetched, portals = _pages_and_portals(spark, root)
+    return extract.explode_cards(fetched, portals)
+
+
+def _fields(spark: SparkSession, root: str, source: str) -> DataFrame:
+    from flatscope.operators import extract
+
+    fetched, portals = _pages_and_portals(spark, root)
+    if source not in portals or not portals[source].can_extract:
+        return spark.createDataFrame([], extract.CARD_SCHEMA)
+    return extract.extract_cards(fetched.filter(F.col("source") == source), portals)
+
+
+def extract_olx_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Title, price, combined location-and-date and area text of each first-portal card."""
+    return _fields(spark, root, "olx").select(
+        "crawl_id", "page_no", "fetched_at", "card_pos", "title", "price_text", "location_text",
+        "date_text", "area_text")
+
+
+def extract_ot_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Title, price, location, date and area text of each second-portal card."""
+    return _fields(spark, root, "ot").select(
+        "crawl_id", "page_no", "fetched_at", "card_pos", "title", "price_text", "location_text",
+        "date_text", "area_text")
+
+
+def extract_links(spark: SparkSession, root: str) -> DataFrame:
+    """Each card's offer link from its title anchor, '&' written back as '&amp;'."""
+    from flatscope.operators import extract
+
+    fetched, portals = _pages_and_portals(spark, root)
+    return extract.extract_cards(fetched, portals).select("crawl_id", "page_no", "fetched_at", "card_pos", "href")
+
+
+def _landing_outline(spark: SparkSession, root: str, source: str | None = None):
+    from flatscope.operators import extract
+
+    fetched, portals = _pages_and_portals(spark, root)
+    landing = fetched.filter((F.col("page_no") == 0) & (F.col("http_status") == 200))
+    if source is not None:
+        landing = landing.filter(F.col("source") == source)
+    return extract.page_outline(landing, portals), portals
+
+
+def plan_counted_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages each first-portal crawl reads: 1 .. N-1 from the landing page's last pager label."""
+    from flatscope.operators import pages as page_ops
+
+    outline, portals = _landing_outline(spark, root, "olx")
+    return page_ops.plan_counted_pages(outline, portals["olx"])
+
+
+def select_linked_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Stored second-portal pages reached along the pager chain, each once."""
+    from flatscope.operators import extract
+    from flatscope.operators import pages as page_ops
+
+    fetched, portals = _pages_and_portals(spark, root)
+    ot = fetched.filter(F.col("source") == "ot")
+    outline = extract.page_outline(page_ops.ok_pages(ot), portals)
+    keys = ot.select("source", "crawl_id", "page_no", "fetched_at", "url", "http_status")
+    return page_ops.select_linked_pages(outline, keys).select("crawl_id", "page_no", "url")
+
+
+def crawl_page_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored crawl: announced, stored, failed and missing pages, and repeated rows."""
+    from flatscope.operators import pages as page_ops
+
+    raw = read_table(spark, root, "result_pages").select("source", "crawl_id", "page_no", "fetched_at",
+                                                         "http_status")
+    outline, _ = _landing_outline(spark, root)
+    return page_ops.crawl_page_coverage(page_ops.distinct_fetches(raw), raw, outline)
+
+
+def empty_page_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Status-200 result pages (page 1 on) of enabled portals on which no offer card is found."""
+    from flatscope.operators import extract
+
+    fetched, portals = _pages_and_portals(spark, root)
+    enabled = [s for s, p in portals.items() if p.enabled]
+    candidates = fetched.filter((F.col("http_status") == 200) & (F.col("page_no") >= 1)
+                                & F.col("source").isin(enabled))
+    return (extract.page_outline(candidates, portals).filter(F.col("cards") == 0)
+            .select("source", "crawl_id", "page_no", "fetched_at", "html_length"))
+
+
+def olx_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The first portal's daily job over every stored successful crawl."""
+    from flatscope.plans import portal_runs
+
+    return portal_runs.olx_listings(spark, root)
+
+
+def ot_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The second portal's daily job over every stored successful crawl."""
+    from flatscope.plans import portal_runs
+
+    return portal_runs.ot_listings(spark, root)
+
+
+def _latest_page_run_date(spark: SparkSession, root: str):
+    """The latest run date of a successful crawl that has stored pages."""
+    runs = cards.successful_runs(read_table(spark, root, "crawl_runs"))
+    stored = read_table(spark, root, "result_pages").select("crawl_id").distinct()
+    return runs.join(stored, "crawl_id", "left_semi").agg(F.max("run_date")).first()[0]
+
+
+def daily_market_reports(spark: SparkSession, root: str, run_date=None, olx: bool = True, ot: bool = True,
+                         report_root: str | None = None) -> DataFrame:
+    """The daily run for one date (default: the latest with stored pages) with its six dated reports."""
+    from flatscope.plans import daily
+
+    run_date = run_date or _latest_page_run_date(spark, root)
+    report_root = report_root or fresh_dir(spark, "reports")
+    return daily.daily_market_reports(spark, root, run_date, report_root, olx, ot)
+
+
+def restart_daily_run(spark: SparkSession, root: str, run_date=None, olx: bool = True, ot: bool = True,
+                      report_root: str | None = None) -> DataFrame:
+    """Rerun a daily run: rewrite the date's missing, partial or stale reports only."""
+    from flatscope.plans import daily
+
+    run_date = run_date or _latest_page_run_date(spark, root)
+    report_root = report_root or fresh_dir(spark, "reports")
+    return daily.daily_market_reports(spark, root, run_date, report_root, olx, ot, restart=True)
+
+
+def write_daily_snapshot(spark: SparkSession, root: str, run_date=None, report_root: str | None = None) -> DataFrame:
+    """The six reports of one date's listing records (default: the latest date), under dated names."""
+    from flatscope.plans import daily
+
+    records = _records(spark, root)
+    run_date = run_date or daily.latest_run_date(spark, records)
+    report_root = report_root or fresh_dir(spark, "reports")
+    day = records.filter(F.col("run_date") == F.lit(run_date).cast("date"))
+    return daily.write_daily_reports(spark, day, report_root, run_date)
+
+
+def market_reports(spark: SparkSession, root: str) -> DataFrame:
+    """All six reports of the listing records at once, as one long table (report, rank, location, value)."""
+    from flatscope.plans import daily
+
+    out = fresh_dir(spark, "reports")
+    records = _records(spark, root)
+    written = daily.write_daily_reports(spark, records, out, daily.latest_run_date(spark, records))
+    return daily.reports_long_table(spark, written)

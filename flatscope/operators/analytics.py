@@ -123,3 +123,64 @@ def location_price_quartiles(records: DataFrame) -> DataFrame:
         F.first("listings").alias("listings"),
         *[F.min(F.when(F.col("__rank") == F.col(f"__t_{name}"), F.col("v"))).alias(name)
           for name, _ in quantiles])
+
+
+# Reference SQL (DuckDB, over the stored tables as views) of the analyses with
+# an exact result, used to test them.
+REPORTS_BY_RUN_DATE_SQL = """
+SELECT run_date, location, round(avg(price_per_m2), 2) AS avg_price_per_m2,
+       round(avg(price), 2) AS avg_price, count(*) AS offer_count
+FROM listing_records GROUP BY run_date, location
+"""
+
+UNIT_PRICE_TREND_WEEKLY_SQL = """
+WITH w AS (
+  SELECT location, CAST(date_trunc('week', run_date) AS DATE) AS week_start,
+         avg(price_per_m2) AS mean_price_per_m2, count(*) AS listings
+  FROM listing_records WHERE location IS NOT NULL AND price_per_m2 IS NOT NULL
+  GROUP BY 1, 2)
+SELECT location, week_start, mean_price_per_m2, listings,
+       mean_price_per_m2 / lag(mean_price_per_m2) OVER (PARTITION BY location ORDER BY week_start) - 1 AS change
+FROM w
+"""
+
+CHEAPEST_LOCATIONS_DAILY_SQL = """
+WITH d AS (
+  SELECT run_date, location, round(avg(price_per_m2), 2) AS avg_price_per_m2
+  FROM listing_records WHERE location IS NOT NULL AND price_per_m2 IS NOT NULL
+  GROUP BY 1, 2),
+r AS (
+  SELECT run_date, CAST(row_number() OVER (PARTITION BY run_date ORDER BY avg_price_per_m2, location) AS INTEGER) AS rank,
+         location, avg_price_per_m2 FROM d)
+SELECT * FROM r WHERE rank <= 3
+"""
+
+SOURCE_LOCATION_COMPARISON_SQL = """
+WITH s AS (
+  SELECT location,
+         count(*) FILTER (WHERE source = 'olx') AS olx_offers,
+         count(*) FILTER (WHERE source = 'ot') AS ot_offers,
+         round(avg(price_per_m2) FILTER (WHERE source = 'olx'), 2) AS olx_avg,
+         round(avg(price_per_m2) FILTER (WHERE source = 'ot'), 2) AS ot_avg
+  FROM listing_records WHERE location IS NOT NULL AND source IN ('olx', 'ot')
+  GROUP BY location)
+SELECT *, ot_avg - olx_avg AS gap FROM s
+"""
+
+UNIT_PRICE_HISTOGRAM_SQL = """
+SELECT source, CAST(floor(price_per_m2 / 1000) * 1000 AS DOUBLE) AS bucket_start, count(*) AS listings
+FROM listing_records WHERE price_per_m2 IS NOT NULL GROUP BY 1, 2
+"""
+
+LOCATION_PRICE_QUARTILES_SQL = """
+WITH v AS (
+  SELECT location, price_per_m2 AS v,
+         row_number() OVER (PARTITION BY location ORDER BY price_per_m2) AS r,
+         count(*) OVER (PARTITION BY location) AS n
+  FROM listing_records WHERE location IS NOT NULL AND price_per_m2 IS NOT NULL)
+SELECT location, max(n) AS listings,
+       min(v) FILTER (WHERE r = greatest(ceil(0.25 * n), 1)) AS q25,
+       min(v) FILTER (WHERE r = greatest(ceil(0.5 * n), 1)) AS q50,
+       min(v) FILTER (WHERE r = greatest(ceil(0.75 * n), 1)) AS q75
+FROM v GROUP BY location
+"""

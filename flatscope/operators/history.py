@@ -119,3 +119,69 @@ def offer_history_upsert(records: DataFrame, history_path: str) -> DataFrame:
     """Merge all days of ``records`` into the history and return the current offer table."""
     merge_days_into_history(records, history_path)
     return current_offers(read_back(records.sparkSession, history_path))
+
+
+# Reference SQL (DuckDB, over the stored tables as views) of the history
+# analyses, used to test them.
+_OFFER_DAYS_SQL = """
+  SELECT source, url, run_date, min(price) AS day_price, max(price) AS day_max_price,
+         min(location) AS day_location
+  FROM listing_records WHERE url IS NOT NULL GROUP BY 1, 2, 3"""
+
+OFFER_LIFECYCLE_SQL = f"""
+WITH d AS ({_OFFER_DAYS_SQL})
+SELECT source, url, min(run_date) AS first_seen, max(run_date) AS last_seen, count(*) AS days_seen,
+       min(day_price) AS min_price, max(day_max_price) AS max_price,
+       arg_min(day_price, run_date) AS first_price, arg_max(day_price, run_date) AS last_price
+FROM d GROUP BY source, url
+"""
+
+PRICE_CHANGE_EVENTS_SQL = """
+WITH d AS (
+  SELECT source, url, run_date, min(price) AS day_price
+  FROM listing_records WHERE url IS NOT NULL AND price IS NOT NULL GROUP BY 1, 2, 3),
+l AS (
+  SELECT source, url, run_date AS change_date,
+         lag(run_date) OVER (PARTITION BY source, url ORDER BY run_date) AS previous_date,
+         lag(day_price) OVER (PARTITION BY source, url ORDER BY run_date) AS old_price,
+         day_price AS new_price
+  FROM d)
+SELECT * FROM l WHERE previous_date IS NOT NULL AND old_price <> new_price
+"""
+
+NEW_OFFERS_DAILY_SQL = """
+WITH d AS (SELECT DISTINCT source, url, run_date FROM listing_records WHERE url IS NOT NULL),
+f AS (SELECT source, url, min(run_date) AS first_seen FROM d GROUP BY 1, 2)
+SELECT d.source, d.run_date, count(*) AS active,
+       count(*) FILTER (WHERE d.run_date = f.first_seen) AS new_offers
+FROM d JOIN f USING (source, url) GROUP BY d.source, d.run_date
+"""
+
+DELISTED_OFFERS_SQL = f"""
+WITH d AS ({_OFFER_DAYS_SQL}),
+u AS (SELECT source, url, min(run_date) AS first_seen, max(run_date) AS last_seen,
+             arg_max(day_price, run_date) AS last_price FROM d GROUP BY 1, 2),
+latest AS (SELECT source, max(run_date) AS latest FROM listing_records GROUP BY source)
+SELECT u.source, u.url, u.last_seen, u.last_price,
+       CAST(date_diff('day', u.first_seen, u.last_seen) + 1 AS INTEGER) AS days_listed
+FROM u JOIN latest USING (source) WHERE u.last_seen < latest.latest
+"""
+
+OFFER_HISTORY_UPSERT_SQL = f"""
+WITH d AS ({_OFFER_DAYS_SQL}),
+p AS (
+  SELECT source, url, run_date, day_price,
+         lag(day_price) OVER (PARTITION BY source, url ORDER BY run_date) AS prev
+  FROM d WHERE day_price IS NOT NULL),
+c AS (
+  SELECT source, url, count(*) FILTER (WHERE prev IS NOT NULL AND prev <> day_price) AS price_changes,
+         arg_max(day_price, run_date) AS current_price
+  FROM p GROUP BY 1, 2),
+s AS (
+  SELECT source, url, min(run_date) AS first_seen, max(run_date) AS last_seen,
+         arg_max(day_location, run_date) AS current_location
+  FROM d GROUP BY 1, 2)
+SELECT s.source, s.url, s.first_seen, s.last_seen, c.current_price, s.current_location,
+       coalesce(c.price_changes, 0) AS price_changes
+FROM s LEFT JOIN c USING (source, url)
+"""

@@ -84,3 +84,14 @@ def export_lines(listings: DataFrame) -> DataFrame:
 def write_export(lines: DataFrame, path: str) -> None:
     """Write the export lines as ordered text parts (part files sort in line order)."""
     lines.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line").write.text(path)
+
+
+# Reference SQL (DuckDB) of the whole-table ordering, used to test it.
+SORT_BY_UNIT_PRICE_SQL = """
+SELECT row_number() OVER (ORDER BY price_per_m2 ASC NULLS FIRST, url ASC NULLS FIRST,
+                                   location ASC NULLS FIRST, price ASC NULLS FIRST,
+                                   date_text ASC NULLS FIRST, title ASC NULLS FIRST,
+                                   record_id ASC NULLS FIRST) AS seq,
+       record_id, location, price, m2, price_per_m2, date_text, title, url
+FROM listing_records ORDER BY seq
+"""

@@ -69,3 +69,63 @@ def promoted_card_repeats(cards: DataFrame) -> DataFrame:
                  F.min("page_no").alias("first_page"))
             .filter(F.col("pages") >= 2)
             .select("crawl_id", "source", "href", "pages", "cards", "first_page"))
+
+
+# Reference SQL (DuckDB, over the stored tables as views) of the checks, used
+# to test them.
+VALIDATE_LISTING_RECORDS_SQL = """
+WITH e AS (
+  SELECT *, CASE WHEN m2 = 0 THEN NULL ELSE price / m2 END AS expected FROM listing_records)
+SELECT record_id, problem FROM (
+  SELECT record_id,
+         CASE WHEN location IS NULL OR price IS NULL OR m2 IS NULL OR price_per_m2 IS NULL
+                   OR date_text IS NULL OR title IS NULL OR url IS NULL THEN 'null_field'
+              WHEN expected IS NULL OR abs(price_per_m2 - expected) > 1e-9 * abs(expected)
+                   THEN 'unit_price_mismatch'
+              WHEN price_per_m2 <= 1000 OR m2 <= 15 THEN 'implausible'
+         END AS problem
+  FROM e)
+WHERE problem IS NOT NULL
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT run_date, source, url, count(*) AS copies, min(record_id) AS keep_record_id
+FROM listing_records
+GROUP BY run_date, source, location, price, m2, price_per_m2, date_text, title, url
+HAVING count(*) >= 2
+"""
+
+DEDUP_LISTINGS_SQL = """
+SELECT DISTINCT run_date, source, location, price, m2, price_per_m2, date_text, title, url
+FROM listing_records
+"""
+
+DERIVE_UNIT_PRICE_SQL = """
+SELECT record_id, CASE WHEN m2 = 0 THEN NULL ELSE price / m2 END AS unit_price FROM listing_records
+"""
+
+LOAD_LISTING_RECORDS_SQL = "SELECT * FROM listing_records"
+
+UNION_SOURCES_SQL = """
+SELECT * FROM listing_records
+WHERE source IN ('olx', 'ot') AND source IN (SELECT source FROM portals WHERE enabled)
+"""
+
+CRAWL_RUN_OUTCOMES_SQL = """
+SELECT source, run_date, count(*) AS attempts,
+       count(*) FILTER (WHERE lower(trim(status)) = 'success') AS successes,
+       count(*) FILTER (WHERE lower(trim(status)) = 'failed') AS failures,
+       count(*) FILTER (WHERE finished_at IS NULL) AS unfinished,
+       count(*) FILTER (WHERE lower(trim(status)) = 'success') = 0 AS needs_restart,
+       min(started_at) AS first_started_at, max(finished_at) AS last_finished_at
+FROM crawl_runs GROUP BY source, run_date
+"""
+
+PROMOTED_CARD_REPEATS_SQL = """
+WITH c AS (
+  SELECT DISTINCT card_id, crawl_id, source, href, page_no FROM offer_cards
+  WHERE href IS NOT NULL AND href <> '')
+SELECT crawl_id, min(source) AS source, href, count(DISTINCT page_no) AS pages, count(*) AS cards,
+       min(page_no) AS first_page
+FROM c GROUP BY crawl_id, href HAVING count(DISTINCT page_no) >= 2
+"""

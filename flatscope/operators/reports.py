@@ -127,3 +127,70 @@ def market_reports(listings: DataFrame) -> dict[str, DataFrame]:
         "top_smallest": top_smallest(listings),
         "listing_stats": listing_stats(listings),
     }
+
+
+# Reference SQL (DuckDB, over the stored tables as views) of the reports, used
+# to test them.
+_TIES_SQL = ("url ASC NULLS FIRST, location ASC NULLS FIRST, price ASC NULLS FIRST, "
+             "date_text ASC NULLS FIRST, title ASC NULLS FIRST")
+
+AVG_PRICE_PER_M2_SQL = """
+SELECT location, round(avg(price_per_m2), 2) AS avg_price_per_m2
+FROM listing_records GROUP BY location
+ORDER BY avg_price_per_m2, location
+"""
+
+AVG_PRICE_SQL = """
+SELECT location, round(avg(price), 2) AS avg_price
+FROM listing_records GROUP BY location
+ORDER BY avg_price, location
+"""
+
+OFFER_COUNT_SQL = """
+SELECT location, count(*) AS offer_count
+FROM listing_records GROUP BY location
+ORDER BY offer_count DESC, location
+"""
+
+TOP_LARGEST_SQL = f"""
+SELECT location, price, m2, price_per_m2, date_text, title, url
+FROM listing_records ORDER BY m2 DESC NULLS LAST, {_TIES_SQL} LIMIT 5
+"""
+
+TOP_SMALLEST_SQL = f"""
+SELECT location, price, m2, price_per_m2, date_text, title, url
+FROM listing_records ORDER BY m2 ASC NULLS FIRST, {_TIES_SQL} LIMIT 5
+"""
+
+MEAN_UNIT_PRICE_SQL = "SELECT avg(price_per_m2) AS mean_price_per_m2 FROM listing_records"
+
+PROFILE_LISTINGS_SQL = """
+WITH c AS (
+  SELECT count(*) AS n, count(record_id) AS c1, count(run_date) AS c2, count(source) AS c3,
+         count(location) AS c4, count(price) AS c5, count(m2) AS c6, count(price_per_m2) AS c7,
+         count(date_text) AS c8, count(title) AS c9, count(url) AS c10
+  FROM listing_records)
+SELECT * FROM (
+  SELECT 1 AS position, 'record_id' AS column_name, 'bigint' AS data_type, n AS row_count, c1 AS non_null FROM c
+  UNION ALL SELECT 2, 'run_date', 'date', n, c2 FROM c
+  UNION ALL SELECT 3, 'source', 'string', n, c3 FROM c
+  UNION ALL SELECT 4, 'location', 'string', n, c4 FROM c
+  UNION ALL SELECT 5, 'price', 'double', n, c5 FROM c
+  UNION ALL SELECT 6, 'm2', 'double', n, c6 FROM c
+  UNION ALL SELECT 7, 'price_per_m2', 'double', n, c7 FROM c
+  UNION ALL SELECT 8, 'date_text', 'string', n, c8 FROM c
+  UNION ALL SELECT 9, 'title', 'string', n, c9 FROM c
+  UNION ALL SELECT 10, 'url', 'string', n, c10 FROM c)
+ORDER BY position
+"""
+
+PREVIEW_LISTINGS_SQL = """
+SELECT record_id, location, price, m2, price_per_m2, date_text, title, url,
+       row_number() OVER (ORDER BY url ASC NULLS FIRST, location ASC NULLS FIRST, price ASC NULLS FIRST,
+                          m2 ASC NULLS FIRST, date_text ASC NULLS FIRST, title ASC NULLS FIRST,
+                          record_id ASC NULLS FIRST) = 1 AS is_first
+FROM listing_records
+ORDER BY url ASC NULLS FIRST, location ASC NULLS FIRST, price ASC NULLS FIRST, m2 ASC NULLS FIRST,
+         date_text ASC NULLS FIRST, title ASC NULLS FIRST, record_id ASC NULLS FIRST
+LIMIT 5
+"""
