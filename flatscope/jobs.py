@@ -546,3 +546,41 @@ def market_reports(spark: SparkSession, root: str) -> DataFrame:
     records = _records(spark, root)
     written = daily.write_daily_reports(spark, records, out, daily.latest_run_date(spark, records))
     return daily.reports_long_table(spark, written)
+
+
+# ---------------------------------------------------------- matching and model
+
+
+def cross_portal_twins(spark: SparkSession, root: str) -> DataFrame:
+    """Same-day pairs of listings of one flat on both portals."""
+    from flatscope.operators import matching
+
+    return matching.cross_portal_twins(_records(spark, root))
+
+
+def same_flat_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Offer links grouped into clusters of the same flat, following matches transitively."""
+    from flatscope.operators import matching
+
+    return matching.same_flat_clusters(_records(spark, root))
+
+
+def relisted_offer_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Chains of links under which one flat was relisted, with time on market across them."""
+    from flatscope.operators import matching
+
+    return matching.relisted_offer_chains(_records(spark, root))
+
+
+def unit_price_model(spark: SparkSession, root: str) -> DataFrame:
+    """Unit prices of later days predicted from location, area and portal learned on earlier days."""
+    from flatscope.operators import model
+
+    return model.unit_price_model(_records(spark, root))
+
+
+def underpriced_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Listings priced well below the unit price the model expects for their location and size."""
+    from flatscope.operators import model
+
+    return model.underpriced_listings(_records(spark, root))

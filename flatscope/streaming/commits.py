@@ -1,0 +1,73 @@
+"""Exactly-once tables written from ``foreachBatch``.
+
+A micro-batch may be run again after a restart. Each batch therefore writes
+its rows to a new folder and only then records a commit marker naming that
+folder; a batch whose marker exists is skipped, and readers see committed
+folders only. Nothing is ever deleted or overwritten: a half-written folder
+of an interrupted attempt is simply never committed.
+
+Two kinds of table use this:
+
+* an *append* table: the union of all committed batches;
+* a *snapshot* table: each batch commits the whole current state, and the
+  latest committed batch is the table.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class CommittedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+    def commits(self) -> dict[int, str]:
+        """batch id -> committed data folder."""
+        fs, path = self._fs(f"{self.root}/_commits")
+        if not fs.exists(path):
+            return {}
+        out = {}
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            batch, _, attempt = name.partition("-")
+            if batch.isdigit() and attempt:
+                out[int(batch)] = f"{self.root}/data/{name}"
+        return out
+
+    def is_committed(self, batch_id: int) -> bool:
+        return batch_id in self.commits()
+
+    def commit(self, df: DataFrame, batch_id: int) -> None:
+        name = f"{batch_id}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/data/{name}")
+        fs, marker = self._fs(f"{self.root}/_commits/{name}")
+        fs.create(marker, False).close()
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read_all(self, below: int | None = None) -> DataFrame:
+        """Union of the committed batches (those before ``below`` if given)."""
+        commits = self.commits()
+        return self._read([p for b, p in sorted(commits.items()) if below is None or b < below])
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows committed by one batch."""
+        return self._read([self.commits()[batch_id]])
+
+    def latest(self, below: int | None = None) -> DataFrame:
+        """The latest committed snapshot (before ``below`` if given); empty if none."""
+        commits = {b: p for b, p in self.commits().items() if below is None or b < below}
+        return self._read([commits[max(commits)]] if commits else [])
