@@ -133,7 +133,9 @@ def filter_plausible(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _counted_cards(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_table(spark, root, "offer_cards")
+    from flatscope.operators.partitioning import spread
+
+    raw = spread(read_table(spark, root, "offer_cards"))
     runs = read_table(spark, root, "crawl_runs")
     return cards.cards_of_successful_crawls(raw, runs)
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatscope.functions import html as html_reader
+from flatscope.operators.partitioning import spread
 from flatscope.sources.tables import Portal
 
 # Tasks may run where this package is not installed: ship the page reader
@@ -98,7 +99,7 @@ def _arrow_schema(with_html: bool) -> pa.Schema:
 def explode_cards(pages: DataFrame, portals: dict[str, Portal]) -> DataFrame:
     """One row per offer card of each page, in document order (card_pos from 0), with its markup."""
     config = _selector_config(portals)
-    return (extractable(pages, portals).select(*PAGE_KEY, "html")
+    return (spread(extractable(pages, portals).select(*PAGE_KEY, "html"))
             .mapInArrow(_card_rows(config, with_html=True), CARD_HTML_SCHEMA))
 
 
@@ -109,7 +110,7 @@ def extract_cards(pages: DataFrame, portals: dict[str, Portal]) -> DataFrame:
     its date inside the location text, so its date_text is null.
     """
     config = _selector_config(portals)
-    return (extractable(pages, portals).select(*PAGE_KEY, "html")
+    return (spread(extractable(pages, portals).select(*PAGE_KEY, "html"))
             .mapInArrow(_card_rows(config, with_html=False), CARD_SCHEMA))
 
 
@@ -179,7 +180,7 @@ def parse_pages(pages: DataFrame, portals: dict[str, Portal]) -> DataFrame:
     outline.
     """
     config = _selector_config(portals)
-    return pages.select(*PAGE_KEY, "html").mapInArrow(_parsed_rows(config), PARSED_SCHEMA)
+    return spread(pages.select(*PAGE_KEY, "html")).mapInArrow(_parsed_rows(config), PARSED_SCHEMA)
 
 
 def card_rows(parsed: DataFrame) -> DataFrame:

@@ -1,0 +1,21 @@
+"""Partition sizing for per-row CPU work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (regex cleaning, HTML parsing) every core.
+
+    A large input already arrives in many scan partitions and is returned
+    as it is. A small input stored as a few large row groups would otherwise
+    be processed by a few tasks, so it is spread round-robin over the
+    cluster's default parallelism. Streaming inputs are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flatscope.functions import text
 
-NBSP = " "
+NBSP = "\u00a0"
 
 PRICE_CASES = [
     ("599 000 zł", 599000.0),
