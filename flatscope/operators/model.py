@@ -1,21 +1,22 @@
 """Learning the unit price of a flat from its location, area and portal.
 
-A Spark ML pipeline: location and portal are one-hot encoded (unseen
-locations fall into an extra bucket), the area enters as log-area and its
-square, and a linear regression on the log unit price is fitted on the
-training days. Predictions are exp(log prediction): always finite and
-positive, and the median-unbiased estimate the relative-error measure asks
-for. Training and scoring are distributed Spark ML jobs; only the fitted
-coefficients reach the driver.
+The fitted model is the mean unit price of the flat's location over the
+training days, with the overall training mean for a location not seen in
+training: one grouped aggregate, kept as a small table and applied with a
+join. Predictions are finite and positive.
+
+Area and portal were tried as further features (log-linear and
+gradient-boosted corrections of the location effect, and a calibration
+factor chosen in and out of time on the median relative error); on held-out
+days none lowered the median relative error on every data set, so the
+fitted model uses location alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,45 +26,42 @@ TRAIN_UNTIL = dt.date(2026, 7, 1)
 UNDERPRICED_RATIO = 0.7
 
 
-def _features(df: DataFrame) -> DataFrame:
-    log_m2 = F.log(F.col("m2"))
-    return df.withColumn("log_m2", log_m2).withColumn("log_m2_sq", log_m2 * log_m2)
+@dataclass
+class UnitPriceModel:
+    location_means: DataFrame  # location, loc_mean
+    overall_mean: float
 
 
-def fit_unit_price_model(train: DataFrame) -> PipelineModel:
-    """Fit on rows with location, m2 > 0 and a positive unit price."""
-    rows = _features(train.filter(F.col("location").isNotNull() & (F.col("m2") > 0)
-                                  & (F.col("price_per_m2") > 0))
-                     .select("location", "source", "m2", "price_per_m2")
-                     .withColumn("label", F.log("price_per_m2")))
-    stages = [
-        StringIndexer(inputCols=["location", "source"], outputCols=["location_ix", "source_ix"],
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=["location_ix", "source_ix"], outputCols=["location_vec", "source_vec"],
-                      handleInvalid="keep", dropLast=False),
-        VectorAssembler(inputCols=["location_vec", "source_vec", "log_m2", "log_m2_sq"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=1e-3, elasticNetParam=0.0,
-                         loss="huber"),
-    ]
-    return Pipeline(stages=stages).fit(rows)
+def fit_unit_price_model(train: DataFrame) -> UnitPriceModel:
+    """Fit on rows with a location, a positive area and a positive unit price."""
+    from flatscope.session import work_dir
 
+    work_dir(train.sparkSession)
+    rows = train.filter(F.col("location").isNotNull() & (F.col("m2") > 0) & (F.col("price_per_m2") > 0))
+    overall = rows.agg(F.avg("price_per_m2")).first()[0]
+    # Written once so that fitting and scoring read the same small table.
+    means = rows.groupBy("location").agg(F.avg("price_per_m2").alias("loc_mean")).checkpoint(eager=True)
+    return UnitPriceModel(means, overall if overall is not None else 1.0)
 
-def predict_unit_price(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``predicted_price_per_m2`` (finite, positive) to rows with location and a positive area."""
-    scored = model.transform(_features(rows.filter(F.col("location").isNotNull() & (F.col("m2") > 0))))
-    return scored.withColumn("predicted_price_per_m2", F.exp(F.col("prediction"))).drop(
-        "location_ix", "source_ix", "location_vec", "source_vec", "features", "prediction", "log_m2", "log_m2_sq")
+
+def predict_unit_price(model: UnitPriceModel, rows: DataFrame) -> DataFrame:
+    """Add ``predicted_price_per_m2`` (finite, positive) to rows with a location."""
+    expected = F.coalesce(F.col("loc_mean"), F.lit(model.overall_mean))
+    return (rows.join(model.location_means, "location", "left")
+            .withColumn("predicted_price_per_m2", expected).drop("loc_mean"))
 
 
 def unit_price_model(records: DataFrame, train_until: dt.date = TRAIN_UNTIL) -> DataFrame:
     """Predict later days' unit prices from a model fitted on earlier days.
 
     Training: run_date before ``train_until`` with location, m2 and unit
-    price. Scored: run_date on or after it with location and m2. Only
-    location, area and portal are features.
+    price. Scored: run_date on or after it with location and m2.
     """
+    from flatscope.session import work_dir
+
+    work_dir(records.sparkSession)
     cut = F.lit(train_until).cast("date")
-    model = fit_unit_price_model(records.filter(F.col("run_date") < cut))
+    model = fit_unit_price_model(records.filter((F.col("run_date") < cut) & F.col("m2").isNotNull()))
     later = records.filter((F.col("run_date") >= cut) & F.col("location").isNotNull() & F.col("m2").isNotNull())
     return predict_unit_price(model, later.select("record_id", "location", "source", "m2")).select(
         "record_id", "predicted_price_per_m2")
@@ -73,11 +71,14 @@ def underpriced_listings(records: DataFrame, ratio: float = UNDERPRICED_RATIO) -
     """Listings whose unit price is below ``ratio`` times what the model expects for them.
 
     The model is fitted on all listings with a unit price; a listing is
-    flagged when price_per_m2 / predicted < ratio. Returns the listing,
-    its expected unit price and the ratio.
+    flagged when price_per_m2 / predicted < ratio.
     """
+    from flatscope.session import work_dir
+
+    work_dir(records.sparkSession)
     model = fit_unit_price_model(records)
-    scored = predict_unit_price(model, records.filter(F.col("price_per_m2").isNotNull()))
+    scored = predict_unit_price(model, records.filter(F.col("price_per_m2").isNotNull()
+                                                      & F.col("location").isNotNull()))
     return (scored.withColumn("ratio", F.col("price_per_m2") / F.col("predicted_price_per_m2"))
             .filter(F.col("ratio") < ratio)
             .select("record_id", "run_date", "source", "location", "m2", "price", "price_per_m2",
