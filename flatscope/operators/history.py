@@ -87,7 +87,6 @@ def merge_days_into_history(records: DataFrame, history_path: str) -> None:
     """
     (offer_days(records)
      .select("source", "url", "day_price", "day_max_price", "day_location", "run_date")
-     .repartition("run_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date").parquet(history_path))
 
