@@ -125,7 +125,7 @@ def location_price_quartiles(records: DataFrame) -> DataFrame:
           for name, _ in quantiles])
 
 
-# Reference SQL (DuckDB, over the stored tables as views) of the analyses with
+# Expected-result SQL (DuckDB, over the stored tables as views) of the analyses with
 # an exact result, used to test them.
 REPORTS_BY_RUN_DATE_SQL = """
 SELECT run_date, location, round(avg(price_per_m2), 2) AS avg_price_per_m2,

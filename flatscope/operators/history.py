@@ -120,7 +120,7 @@ def offer_history_upsert(records: DataFrame, history_path: str) -> DataFrame:
     return current_offers(read_back(records.sparkSession, history_path))
 
 
-# Reference SQL (DuckDB, over the stored tables as views) of the history
+# Expected-result SQL (DuckDB, over the stored tables as views) of the history
 # analyses, used to test them.
 _OFFER_DAYS_SQL = """
   SELECT source, url, run_date, min(price) AS day_price, max(price) AS day_max_price,

@@ -86,7 +86,7 @@ def write_export(lines: DataFrame, path: str) -> None:
     lines.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line").write.text(path)
 
 
-# Reference SQL (DuckDB) of the whole-table ordering, used to test it.
+# Expected-result SQL (DuckDB) of the whole-table ordering, used to test it.
 SORT_BY_UNIT_PRICE_SQL = """
 SELECT row_number() OVER (ORDER BY price_per_m2 ASC NULLS FIRST, url ASC NULLS FIRST,
                                    location ASC NULLS FIRST, price ASC NULLS FIRST,

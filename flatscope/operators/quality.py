@@ -71,7 +71,7 @@ def promoted_card_repeats(cards: DataFrame) -> DataFrame:
             .select("crawl_id", "source", "href", "pages", "cards", "first_page"))
 
 
-# Reference SQL (DuckDB, over the stored tables as views) of the checks, used
+# Expected-result SQL (DuckDB, over the stored tables as views) of the checks, used
 # to test them.
 VALIDATE_LISTING_RECORDS_SQL = """
 WITH e AS (

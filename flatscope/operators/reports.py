@@ -129,7 +129,7 @@ def market_reports(listings: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-# Reference SQL (DuckDB, over the stored tables as views) of the reports, used
+# Expected-result SQL (DuckDB, over the stored tables as views) of the reports, used
 # to test them.
 _TIES_SQL = ("url ASC NULLS FIRST, location ASC NULLS FIRST, price ASC NULLS FIRST, "
              "date_text ASC NULLS FIRST, title ASC NULLS FIRST")

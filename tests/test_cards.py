@@ -20,6 +20,7 @@ def _cards(spark, rows):
 
 
 def test_reasons_in_order(spark):
+    # Card texts made up for the test.
     rows = [
         (1, "olx", None, "500 000 zł", "Wyrwin, Oak - dziś", None, "50 m²", "/d/1"),
         (2, "olx", "", "500 000 zł", "Wyrwin, Oak - dziś", None, "50 m²", "/d/2"),

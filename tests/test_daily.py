@@ -25,6 +25,7 @@ def _csv(folder):
 
 def test_snapshot_replaces_one_date_and_keeps_others(spark, scratch):
     d1, d2 = dt.date(2026, 5, 1), dt.date(2026, 5, 2)
+    # Listings made up for the test.
     a = _listing(spark, [("olx", d1, "Wyrwin, Oak", 500000.0, 50.0, 10000.0, " dziś", "t", "u1")])
     b = _listing(spark, [("ot", d2, "Wyrwin, Ash", 300000.0, 30.0, 10000.0, "wczoraj", "t", "u2")])
     daily.write_daily_reports(spark, a, scratch, d1)

@@ -18,6 +18,7 @@ def _row(i, day, source, url, title="Flat", price=500000.0, m2=50.0, location="W
 
 
 def test_clusters_follow_matches_transitively(spark):
+    # Listings made up for the test.
     rows = [
         _row(1, 1, "olx", "a1"), _row(2, 1, "ot", "b1", title="  FLAT "),   # a1 ~ b1 on day 1
         _row(3, 2, "ot", "b1"), _row(4, 2, "olx", "a2"),                    # b1 ~ a2 on day 2
