@@ -115,3 +115,19 @@ def test_approx_distinct_within_ten_percent(spark):
     for r in got:
         exact = len({x[9] for x in rows if x[9] is not None and x[2] == r.source and x[1] == r.run_date})
         assert abs(r.distinct_offers - exact) <= 0.1 * exact
+
+
+def test_export_parts_are_in_line_order(spark, scratch):
+    import os
+
+    df, _ = _records(spark, n=600, seed=5)
+    lines = ordering.export_lines(df.repartition(6))
+    out = os.path.join(scratch, "export")
+    ordering.write_export(lines, out)
+    text = []
+    for name in sorted(f for f in os.listdir(out) if f.startswith("part-")):
+        with open(os.path.join(out, name), encoding="utf-8") as fh:
+            text.extend(fh.read().splitlines())
+    want = [r.line for r in lines.orderBy("line_no").collect()]
+    assert text == want
+    assert text[0].startswith('"Location"') and len(text) == df.count() + 1
