@@ -159,3 +159,159 @@ def listing_columns(df: DataFrame) -> DataFrame:
     """The typed listing columns in their published order."""
     return df.select("source", "run_date", "location", "price", "m2", "price_per_m2",
                      "date_text", "title", "url")
+
+
+# Expected-result SQL (DuckDB, over the stored tables as views) of the card
+# jobs, used to test them. The cleaning rules are written again in SQL, with
+# DuckDB's regular expressions, from their descriptions in this module.
+
+# Unicode white space as Python's str.isspace() sees it.
+_WS_SQL = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_NUMBER_SQL = rf"^{_WS_SQL}*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_WS_SQL}*$"
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')"
+
+
+def _num_sql(x: str) -> str:
+    return f"TRY_CAST(regexp_extract({x}, '{_NUMBER_SQL}', 1) AS DOUBLE)"
+
+
+def _left_sql(x: str, n: str) -> str:
+    return f"(CASE WHEN ({n}) <= 0 THEN '' ELSE left({x}, {n}) END)"
+
+
+def _head_sql(x: str) -> str:
+    i = f"instr({x}, '-')"
+    return _left_sql(x, f"CASE WHEN {i} >= 2 THEN {i} - 2 ELSE length({x}) + {i} - 2 END")
+
+
+def _normalize_sql(t: str) -> str:
+    s = f"trim(regexp_replace({t}, '{_WS_SQL}+', ' ', 'g'))"
+    c = f"instr({s}, ',')"
+    return (f"(CASE WHEN {t} IS NULL THEN NULL WHEN length({s}) <= 6 THEN {s} || ' (region not specified)' "
+            f"WHEN substring({s}, 7, 1) = ',' THEN {s} "
+            f"WHEN {c} > 0 THEN left({s}, 6) || ',' || (CASE WHEN {c} > 7 THEN substring({s}, 7, {c} - 7) ELSE '' END) "
+            f"ELSE left({s}, 6) || ',' || substring({s}, 7) END)")
+
+
+_Y_SQL = "replace(replace(replace(replace(price_s, ' ', ''), ',', '.'), 'zł', ''), 'donegocjacji', '')"
+
+# One row per card_id with stripped texts and every cleaned field.
+CLEANED_CARDS_SQL = f"""
+cards_once AS (SELECT DISTINCT * FROM offer_cards),
+stripped AS (
+  SELECT card_id, source, crawl_id,
+         {_strip_sql('title')} AS title_s, {_strip_sql('price_text')} AS price_s,
+         {_strip_sql('location_text')} AS loc_s, {_strip_sql('date_text')} AS date_s,
+         {_strip_sql('area_text')} AS area_s, {_strip_sql('href')} AS href_s,
+         title, price_text, location_text, date_text, area_text, href
+  FROM cards_once),
+stepped AS (
+  SELECT *, {_Y_SQL} AS y, instr(area_s, '-') AS area_i, {_head_sql('loc_s')} AS olx_head,
+         substring(loc_s, instr(loc_s, '-') + 1) AS olx_date
+  FROM stripped),
+cleaned AS (
+  SELECT *,
+    {_num_sql('y')} AS olx_price,
+    CASE WHEN y = 'Zapytajocenę' THEN NULL
+         WHEN contains(y, 'Nowacena') THEN TRY_CAST(regexp_extract(y, '([0-9]+)$', 1) AS DOUBLE)
+         ELSE {_num_sql('y')} END AS ot_price,
+    CASE WHEN area_s IS NULL THEN NULL
+         WHEN area_i = 0 THEN TRY_CAST(regexp_extract(area_s, '[0-9]+', 0) AS DOUBLE)
+         ELSE {_num_sql("array_to_string(regexp_extract_all(" + _head_sql('area_s') + ", '[0-9]+'), '.')")} END
+      AS olx_m2,
+    {_num_sql(_left_sql('area_s', 'length(area_s) - 2'))} AS ot_m2
+  FROM stepped),
+conformed AS (
+  SELECT card_id, source, crawl_id, title, price_text, location_text, date_text, area_text, href,
+    CASE source WHEN 'olx' THEN {_normalize_sql('olx_head')} WHEN 'ot' THEN {_normalize_sql('loc_s')} END AS location,
+    CASE source WHEN 'olx' THEN olx_price WHEN 'ot' THEN ot_price END AS price,
+    CASE source WHEN 'olx' THEN olx_m2 WHEN 'ot' THEN ot_m2 END AS m2,
+    CASE source WHEN 'olx' THEN olx_date WHEN 'ot' THEN date_s END AS date_text_c,
+    CASE WHEN source IN ('olx', 'ot') THEN title_s END AS title_c,
+    CASE source WHEN 'olx' THEN (CASE WHEN starts_with(href_s, '/d/')
+                                      THEN (SELECT base_url FROM portals WHERE source = 'olx') || href_s
+                                      ELSE href_s END)
+                WHEN 'ot' THEN href_s END AS url
+  FROM cleaned),
+reasoned AS (
+  SELECT *, CASE WHEN m2 = 0 THEN NULL ELSE price / m2 END AS price_per_m2,
+    CASE WHEN title IS NULL OR price_text IS NULL OR location_text IS NULL OR area_text IS NULL
+              OR (source = 'ot' AND date_text IS NULL) THEN 'missing_field'
+         WHEN href IS NULL OR {_strip_sql('href')} = '' THEN 'bad_link'
+         WHEN price IS NULL THEN 'bad_price'
+         WHEN m2 IS NULL THEN 'bad_area'
+         WHEN m2 = 0 THEN 'zero_area' END AS reason
+  FROM conformed)"""
+
+CLEAN_PRICES_SQL = f"WITH {CLEANED_CARDS_SQL} SELECT card_id, price_text, olx_price AS price FROM cleaned"
+
+RESOLVE_REDUCED_PRICES_SQL = (f"WITH {CLEANED_CARDS_SQL} SELECT card_id, price_text, ot_price AS price "
+                              "FROM cleaned WHERE source = 'ot'")
+
+CLEAN_OLX_AREAS_SQL = (f"WITH {CLEANED_CARDS_SQL} SELECT card_id, area_text, olx_m2 AS m2 "
+                       "FROM cleaned WHERE source = 'olx'")
+
+CLEAN_OT_AREAS_SQL = (f"WITH {CLEANED_CARDS_SQL} SELECT card_id, area_text, ot_m2 AS m2 "
+                      "FROM cleaned WHERE source = 'ot'")
+
+SPLIT_LOCATION_DATE_SQL = (f"WITH {CLEANED_CARDS_SQL} SELECT card_id, olx_head AS location_head, "
+                           "olx_date AS date_part FROM cleaned WHERE source = 'olx'")
+
+NORMALIZE_LOCATIONS_SQL = f"WITH {CLEANED_CARDS_SQL} SELECT card_id, location FROM conformed"
+
+ABSOLUTIZE_URLS_SQL = f"""WITH cards_once AS (SELECT DISTINCT card_id, source, href FROM offer_cards)
+SELECT card_id, CASE WHEN source = 'olx' AND starts_with(href, '/d/')
+                     THEN (SELECT base_url FROM portals WHERE source = 'olx') || href ELSE href END AS url
+FROM cards_once"""
+
+_CONFORMED_COLUMNS_SQL = ("card_id, source, location, price, m2, price_per_m2, date_text_c AS date_text, "
+                          "title_c AS title, url")
+
+CONFORM_CARDS_SQL = f"WITH {CLEANED_CARDS_SQL} SELECT {_CONFORMED_COLUMNS_SQL} FROM reasoned"
+
+REJECT_MALFORMED_SQL = f"WITH {CLEANED_CARDS_SQL} SELECT card_id, source, reason FROM reasoned"
+
+FILTER_PLAUSIBLE_SQL = (f"WITH {CLEANED_CARDS_SQL} SELECT {_CONFORMED_COLUMNS_SQL} FROM reasoned "
+                        "WHERE reason IS NULL AND price_per_m2 > 1000 AND m2 > 15")
+
+_COUNTED_SQL = f"""{CLEANED_CARDS_SQL},
+runs AS (SELECT crawl_id, run_date FROM crawl_runs WHERE lower({_strip_sql('status')}) = 'success'),
+counted AS (SELECT r.*, runs.run_date FROM reasoned r JOIN runs USING (crawl_id)),
+staged AS (
+  SELECT *, CASE WHEN reason IS NOT NULL THEN 'rejected'
+                 WHEN NOT (price_per_m2 > 1000 AND m2 > 15) THEN 'implausible' ELSE 'plausible' END AS stage
+  FROM counted)"""
+
+CARDS_TO_LISTINGS_SQL = f"""WITH {_COUNTED_SQL}
+SELECT DISTINCT source, run_date, location, price, m2, price_per_m2, date_text_c AS date_text,
+       title_c AS title, url
+FROM staged WHERE stage = 'plausible'"""
+
+CARD_FUNNEL_COUNTS_SQL = f"""WITH {_COUNTED_SQL},
+per_listing AS (
+  SELECT source, run_date, stage, count(*) AS n
+  FROM staged GROUP BY source, run_date, location, price, m2, price_per_m2, date_text_c, title_c, url, stage)
+SELECT source, run_date, sum(n)::BIGINT AS cards,
+       sum(n) FILTER (WHERE stage = 'rejected')::BIGINT AS rejected,
+       sum(n) FILTER (WHERE stage = 'implausible')::BIGINT AS implausible,
+       sum(n - 1) FILTER (WHERE stage = 'plausible')::BIGINT AS duplicates,
+       count(*) FILTER (WHERE stage = 'plausible')::BIGINT AS listings
+FROM per_listing GROUP BY source, run_date"""
+
+REJECT_REASON_SUMMARY_SQL = f"""WITH {_COUNTED_SQL},
+per_day AS (SELECT source, run_date, count(*) AS total FROM staged GROUP BY 1, 2)
+SELECT s.source, s.run_date, s.reason, count(*) AS rejected, count(*) / max(p.total) AS share
+FROM staged s JOIN per_day p USING (source, run_date)
+WHERE s.reason IS NOT NULL GROUP BY s.source, s.run_date, s.reason"""
+
+LOCATION_NORMALIZATION_AUDIT_SQL = f"""WITH {CLEANED_CARDS_SQL},
+raw AS (
+  SELECT source, trim(regexp_replace(CASE source WHEN 'olx' THEN olx_head WHEN 'ot' THEN loc_s END,
+                                     '{_WS_SQL}+', ' ', 'g')) AS raw_location
+  FROM stepped WHERE location_text IS NOT NULL AND source IN ('olx', 'ot'))
+SELECT source, raw_location, {_normalize_sql('raw_location')} AS location, count(*) AS cards,
+       ends_with({_normalize_sql('raw_location')}, ' (region not specified)') AS unspecified
+FROM raw GROUP BY source, raw_location"""

@@ -131,7 +131,8 @@ OFFER_LIFECYCLE_SQL = f"""
 WITH d AS ({_OFFER_DAYS_SQL})
 SELECT source, url, min(run_date) AS first_seen, max(run_date) AS last_seen, count(*) AS days_seen,
        min(day_price) AS min_price, max(day_max_price) AS max_price,
-       arg_min(day_price, run_date) AS first_price, arg_max(day_price, run_date) AS last_price
+       (array_agg(day_price ORDER BY run_date))[1] AS first_price,
+       (array_agg(day_price ORDER BY run_date DESC))[1] AS last_price
 FROM d GROUP BY source, url
 """
 
@@ -159,7 +160,7 @@ FROM d JOIN f USING (source, url) GROUP BY d.source, d.run_date
 DELISTED_OFFERS_SQL = f"""
 WITH d AS ({_OFFER_DAYS_SQL}),
 u AS (SELECT source, url, min(run_date) AS first_seen, max(run_date) AS last_seen,
-             arg_max(day_price, run_date) AS last_price FROM d GROUP BY 1, 2),
+             (array_agg(day_price ORDER BY run_date DESC))[1] AS last_price FROM d GROUP BY 1, 2),
 latest AS (SELECT source, max(run_date) AS latest FROM listing_records GROUP BY source)
 SELECT u.source, u.url, u.last_seen, u.last_price,
        CAST(date_diff('day', u.first_seen, u.last_seen) + 1 AS INTEGER) AS days_listed
@@ -174,11 +175,11 @@ p AS (
   FROM d WHERE day_price IS NOT NULL),
 c AS (
   SELECT source, url, count(*) FILTER (WHERE prev IS NOT NULL AND prev <> day_price) AS price_changes,
-         arg_max(day_price, run_date) AS current_price
+         (array_agg(day_price ORDER BY run_date DESC))[1] AS current_price
   FROM p GROUP BY 1, 2),
 s AS (
   SELECT source, url, min(run_date) AS first_seen, max(run_date) AS last_seen,
-         arg_max(day_location, run_date) AS current_location
+         (array_agg(day_location ORDER BY run_date DESC))[1] AS current_location
   FROM d GROUP BY 1, 2)
 SELECT s.source, s.url, s.first_seen, s.last_seen, c.current_price, s.current_location,
        coalesce(c.price_changes, 0) AS price_changes

@@ -144,3 +144,18 @@ def relisted_offer_chains(records: DataFrame, max_gap_days: int = 30) -> DataFra
             .withColumn("span_days", F.datediff("last_seen", "first_seen") + 1)
             .select("source", "location", "m2", F.col("tkey").alias("title_key"), "first_url", "links",
                     "first_seen", "last_seen", "days_listed", "span_days"))
+
+
+# Expected-result SQL (DuckDB, over the stored tables as views) of the twin
+# pairs, used to test them.
+CROSS_PORTAL_TWINS_SQL = r"""
+WITH fp AS (
+  SELECT source, url, run_date, location, price, m2,
+         lower(regexp_replace(title, '^[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS tkey
+  FROM listing_records
+  WHERE url IS NOT NULL AND location IS NOT NULL AND price IS NOT NULL AND m2 IS NOT NULL AND title IS NOT NULL)
+SELECT DISTINCT a.run_date, a.url AS olx_url, b.url AS ot_url
+FROM fp a JOIN fp b ON a.run_date = b.run_date AND a.location = b.location AND a.price = b.price
+                   AND a.m2 = b.m2 AND a.tkey = b.tkey
+WHERE a.source = 'olx' AND b.source = 'ot'
+"""
