@@ -92,37 +92,46 @@ def location_price_quartiles(records: DataFrame) -> DataFrame:
     """Exact lower quartile, median and upper quartile of the unit price per location.
 
     Each qp is the smallest value v with at least p of the location's values
-    at most v. Computed by a distributed rank, so no location is handled by a
-    single task however many rows it has: values are range-partitioned by
-    (location, value) and sorted inside each partition; a small table of
-    per-(partition, location) counts gives every block its offset, and a row's
-    rank is that offset plus its position in the block. Only the three rows
-    at the target ranks of each location survive to the final aggregate.
+    at most v (a member of the data, no interpolation).
     """
-    vals = (records.filter(F.col("location").isNotNull() & F.col("price_per_m2").isNotNull())
-            .select("location", F.col("price_per_m2").alias("v")))
-    parted = (vals.repartitionByRange("location", "v").sortWithinPartitions("location", "v")
+    vals = records.filter(F.col("location").isNotNull() & F.col("price_per_m2").isNotNull())
+    return exact_quantiles(vals, "location", "price_per_m2", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+
+
+def exact_quantiles(df: DataFrame, group: str, value: str, quantiles: dict[str, float],
+                    with_mean: bool = False) -> DataFrame:
+    """Exact discrete quantiles of ``value`` per ``group``: (group, listings, <name> per quantile[, mean]).
+
+    Computed by a distributed rank, so no group is handled by a single task
+    however many rows it has: values are range-partitioned by (group, value)
+    and sorted inside each partition; a small table of per-(partition, group)
+    counts gives every block its offset, and a row's rank is that offset plus
+    its position in the block. Only the rows at the target ranks survive to
+    the final aggregate. Rows with a null value are ignored.
+    """
+    vals = df.filter(F.col(value).isNotNull()).select(group, F.col(value).alias("v"))
+    parted = (vals.repartitionByRange(group, "v").sortWithinPartitions(group, "v")
               .withColumn("__part", F.spark_partition_id())
               .withColumn("__mid", F.monotonically_increasing_id()))
-    blocks = parted.groupBy("__part", "location").agg(
-        F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
-    # One row per (partition, location) block: small next to the values.
-    by_loc = Window.partitionBy("location")
+    blocks = parted.groupBy("__part", group).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"), F.sum("v").alias("__s"))
+    # One row per (partition, group) block: small next to the values.
+    by_group = Window.partitionBy(group)
     blocks = blocks.select(
-        "__part", "location", "__first",
-        F.coalesce(F.sum("__n").over(by_loc.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
+        "__part", group, "__first",
+        F.coalesce(F.sum("__n").over(by_group.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("__offset"),
-        F.sum("__n").over(by_loc).alias("listings"))
-    quantiles = (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
-    for name, p in quantiles:
+        F.sum("__n").over(by_group).alias("listings"),
+        (F.sum("__s").over(by_group) / F.sum("__n").over(by_group)).alias("__mean"))
+    for name, p in quantiles.items():
         blocks = blocks.withColumn(f"__t_{name}", F.greatest(F.ceil(F.lit(p) * F.col("listings")), F.lit(1)))
     rank = F.col("__offset") + (F.col("__mid") - F.col("__first")) + 1
-    ranked = parted.join(blocks, ["__part", "location"]).withColumn("__rank", rank)
-    hits = ranked.filter(F.col("__rank").isin(F.col("__t_q25"), F.col("__t_q50"), F.col("__t_q75")))
-    return hits.groupBy("location").agg(
+    ranked = parted.join(blocks, ["__part", group]).withColumn("__rank", rank)
+    hits = ranked.filter(F.col("__rank").isin(*[F.col(f"__t_{name}") for name in quantiles]))
+    return hits.groupBy(group).agg(
         F.first("listings").alias("listings"),
-        *[F.min(F.when(F.col("__rank") == F.col(f"__t_{name}"), F.col("v"))).alias(name)
-          for name, _ in quantiles])
+        *[F.min(F.when(F.col("__rank") == F.col(f"__t_{name}"), F.col("v"))).alias(name) for name in quantiles],
+        *([F.first("__mean").alias("mean")] if with_mean else []))
 
 
 # Expected-result SQL (DuckDB, over the stored tables as views) of the analyses with

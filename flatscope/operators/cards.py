@@ -155,6 +155,27 @@ def dedup_listings(listings: DataFrame) -> DataFrame:
     return listings.select(*LISTING_KEY).dropDuplicates(LISTING_KEY)
 
 
+def union_sources(frames: dict[str, DataFrame], enabled: dict[str, bool] | None = None,
+                  schema: str | None = None) -> DataFrame:
+    """UNION ALL of the portals' listing frames (by column name), each portal switchable.
+
+    A portal switched off, or missing from ``frames``, contributes nothing;
+    with none left the result is an empty frame of ``schema``. No dedup across
+    portals: a flat listed on both stays twice.
+    """
+    kept = [df for source, df in frames.items() if df is not None and (enabled or {}).get(source, True)]
+    if not kept:
+        if schema is None:
+            raise ValueError("no portal left and no schema for the empty result")
+        from pyspark.sql import SparkSession
+
+        return SparkSession.active().createDataFrame([], schema)
+    out = kept[0]
+    for df in kept[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def listing_columns(df: DataFrame) -> DataFrame:
     """The typed listing columns in their published order."""
     return df.select("source", "run_date", "location", "price", "m2", "price_per_m2",

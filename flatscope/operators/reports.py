@@ -75,12 +75,21 @@ def approx_median_unit_price(listings: DataFrame, accuracy: int = QUANTILE_ACCUR
         F.percentile_approx("price_per_m2", 0.5, accuracy).alias("median_price_per_m2"))
 
 
-def listing_stats(listings: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Mean and approximate median unit price in one row, both half-up to 2 decimals.
+def listing_stats(listings: DataFrame, accuracy: int = QUANTILE_ACCURACY, exact: bool = False) -> DataFrame:
+    """Mean and median unit price in one row, both half-up to 2 decimals.
 
-    One aggregate pass; nothing travels to the driver. Empty input gives one
-    row of nulls.
+    The median comes from the quantile sketch (one aggregate pass, nothing
+    travels to the driver), or with ``exact`` is the lower discrete median
+    from a distributed rank. Empty input gives one row of nulls.
     """
+    if exact:
+        from flatscope.operators.analytics import exact_quantiles
+
+        one_group = listings.select(F.lit(1).alias("__all"), "price_per_m2")
+        stats = exact_quantiles(one_group, "__all", "price_per_m2", {"median": 0.5}, with_mean=True)
+        # At most one row; the aggregate turns no rows into one row of nulls.
+        return stats.agg(F.round(F.max("mean"), 2).alias("mean_price_per_m2"),
+                         F.round(F.max("median"), 2).alias("median_price_per_m2"))
     return listings.agg(
         F.round(F.avg("price_per_m2"), 2).alias("mean_price_per_m2"),
         F.round(F.percentile_approx("price_per_m2", 0.5, accuracy), 2).alias("median_price_per_m2"),

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatscope.operators import reports
+from flatscope.operators import cards, reports
 from flatscope.plans import portal_runs
 from flatscope.sources.tables import load_portals
 
@@ -138,13 +138,10 @@ def daily_listings(spark: SparkSession, root: str, run_date: dt.date, olx: bool
                    ot: bool = True) -> DataFrame:
     """UNION ALL of the switched-on, enabled portals' listings for one run date (no cross-portal dedup)."""
     portals = load_portals(spark, root)
-    frames = []
-    for source, on in (("olx", olx), ("ot", ot)):
-        if on and source in portals and portals[source].enabled:
-            frames.append(portal_runs.portal_listings(spark, root, source, run_date))
-    if not frames:
-        return portal_runs._empty_listings(spark)
-    return reduce(DataFrame.unionByName, frames)
+    switches = {"olx": olx, "ot": ot}
+    frames = {source: portal_runs.portal_listings(spark, root, source, run_date)
+              for source, on in switches.items() if on and source in portals and portals[source].enabled}
+    return cards.union_sources(frames, switches, portal_runs.LISTINGS_SCHEMA)
 
 
 def daily_market_reports(spark: SparkSession, root: str, run_date: dt.date, report_root: str,

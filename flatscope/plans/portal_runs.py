@@ -66,10 +66,12 @@ def portal_listings(spark: SparkSession, root: str, source: str, run_date=None)
         parsed.unpersist()
 
 
+LISTINGS_SCHEMA = ("source string, run_date date, location string, price double, m2 double, "
+                   "price_per_m2 double, date_text string, title string, url string")
+
+
 def _empty_listings(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [], "source string, run_date date, location string, price double, m2 double, "
-            "price_per_m2 double, date_text string, title string, url string")
+    return spark.createDataFrame([], LISTINGS_SCHEMA)
 
 
 def olx_listings(spark: SparkSession, root: str, run_date=None) -> DataFrame:

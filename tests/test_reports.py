@@ -131,3 +131,31 @@ def test_export_parts_are_in_line_order(spark, scratch):
     want = [r.line for r in lines.orderBy("line_no").collect()]
     assert text == want
     assert text[0].startswith('"Location"') and len(text) == df.count() + 1
+
+
+def test_exact_stats_median_is_lower_discrete_median(spark):
+    df, rows = _records(spark, n=900, seed=9)
+    values = sorted(r[6] for r in rows if r[6] is not None)
+    want = round(values[math.ceil(0.5 * len(values)) - 1], 2)
+    got = reports.listing_stats(df.repartition(4), exact=True).first()
+    assert got.median_price_per_m2 == want
+    assert reports.listing_stats(df.limit(0), exact=True).collect()[0].median_price_per_m2 is None
+
+
+def test_union_sources_switches(spark):
+    from flatscope.operators.cards import union_sources
+
+    df, _ = _records(spark)
+    olx, ot = df.filter("source = 'olx'"), df.filter("source = 'ot'")
+    assert union_sources({"olx": olx, "ot": ot}).count() == df.count()
+    assert union_sources({"olx": olx, "ot": ot}, {"ot": False}).count() == olx.count()
+    assert union_sources({"olx": olx, "ot": None}).count() == olx.count()
+    empty = union_sources({"olx": olx}, {"olx": False}, schema=SCHEMA)
+    assert empty.count() == 0 and empty.columns == df.columns
+
+
+def test_exact_stats_mean_matches_sketch_mode(spark):
+    df, _ = _records(spark, n=700, seed=13)
+    exact = reports.listing_stats(df, exact=True).first()
+    approx = reports.listing_stats(df).first()
+    assert exact.mean_price_per_m2 == approx.mean_price_per_m2
