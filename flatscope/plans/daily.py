@@ -87,26 +87,39 @@ def _write_report(report: DataFrame, name: str, folder: str) -> None:
     _single_sorted(report, name).write.mode("overwrite").option("header", True).csv(folder)
 
 
-def _normalized(rows) -> list[tuple]:
-    # The CSV writer trims the ends of text and writes null and '' alike.
-    return [tuple((v.strip() or None) if isinstance(v, str) else v for v in row) for row in rows]
+def _positioned(df: DataFrame) -> DataFrame:
+    """Rows with their position, the CSV writer's trimming applied to text (null and '' alike)."""
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if field.dataType.simpleString() == "string":
+            c = F.nullif(F.trim(c), F.lit(""))
+        cols.append(c.alias(field.name))
+    return df.select(F.monotonically_increasing_id().alias("__pos"), *cols)
 
 
 def _is_current(spark: SparkSession, report: DataFrame, name: str, folder: str) -> bool:
     """True when the folder holds one finished CSV file with exactly the report's header and rows, in order.
 
-    Reports are small (a row per location at most), so both sides are
-    compared on the driver.
+    The written file and the expected report are numbered in order and
+    joined on the position; any row that differs, or is missing on one side,
+    makes the folder stale.
     """
     parts = _csv_parts(spark, folder)
     if parts is None or len(parts) != 1:
         return False
-    header = spark.read.text(f"{folder}/{parts[0]}").first()
-    if header is None or header[0] != ",".join(REPORT_HEADERS[name]):
+    path = f"{folder}/{parts[0]}"
+    header = spark.read.text(path).limit(1).collect()
+    if not header or header[0][0] != ",".join(REPORT_HEADERS[name]):
         return False
-    written = spark.read.schema(report.schema).option("header", True).csv(f"{folder}/{parts[0]}").collect()
-    expected = _single_sorted(report, name).collect()
-    return _normalized(written) == _normalized(expected)
+    written = _positioned(spark.read.schema(report.schema).option("header", True).csv(path)).alias("w")
+    expected = _positioned(_single_sorted(report, name)).alias("e")
+    same = F.lit(True)
+    for c in report.columns:
+        same = same & F.col(f"w.`{c}`").eqNullSafe(F.col(f"e.`{c}`"))
+    differing = written.join(expected, F.col("w.__pos") == F.col("e.__pos"), "full").filter(
+        F.col("w.__pos").isNull() | F.col("e.__pos").isNull() | ~same)
+    return differing.limit(1).count() == 0
 
 
 def write_daily_reports(spark: SparkSession, listings: DataFrame, root: str, run_date: dt.date,
