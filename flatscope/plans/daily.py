@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from flatscope.operators import cards, reports
 from flatscope.plans import portal_runs
+from flatscope.sinks.files import write_report_csv
 from flatscope.sources.tables import load_portals
 
 REPORT_NAMES = ["avg_price_per_m2", "avg_price", "offer_count", "top_largest", "top_smallest", "listing_stats"]
@@ -84,7 +85,7 @@ def _single_sorted(report: DataFrame, name: str) -> DataFrame:
 
 
 def _write_report(report: DataFrame, name: str, folder: str) -> None:
-    _single_sorted(report, name).write.mode("overwrite").option("header", True).csv(folder)
+    write_report_csv(report, folder, _order_columns(name))
 
 
 def _positioned(df: DataFrame) -> DataFrame:
