@@ -387,28 +387,34 @@ def scan_result_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _pages_and_portals(spark: SparkSession, root: str):
-    from flatscope.operators import pages as page_ops
+    """Stored page rows (repeated fetches included) and the portal configuration.
 
-    portals = load_portals(spark, root)
-    fetched = page_ops.distinct_fetches(read_table(spark, root, "result_pages"))
-    return fetched, portals
+    A fetch logged twice is an exact copy, so the jobs below parse rows as
+    stored and drop repeats from their (small) output rows instead: no page
+    HTML ever crosses a shuffle.
+    """
+    return read_table(spark, root, "result_pages"), load_portals(spark, root)
+
+
+CARD_KEY = ["crawl_id", "page_no", "fetched_at", "card_pos"]
+PAGE_KEY = ["crawl_id", "page_no", "fetched_at"]
 
 
 def explode_cards(spark: SparkSession, root: str) -> DataFrame:
     """One row per offer card of each stored page, in document order, with the card's markup."""
     from flatscope.operators import extract
 
-    fetched, portals = _pages_and_portals(spark, root)
-    return extract.explode_cards(fetched, portals)
+    stored, portals = _pages_and_portals(spark, root)
+    return extract.explode_cards(stored, portals).dropDuplicates(CARD_KEY)
 
 
 def _fields(spark: SparkSession, root: str, source: str) -> DataFrame:
     from flatscope.operators import extract
 
-    fetched, portals = _pages_and_portals(spark, root)
+    stored, portals = _pages_and_portals(spark, root)
     if source not in portals or not portals[source].can_extract:
         return spark.createDataFrame([], extract.CARD_SCHEMA)
-    return extract.extract_cards(fetched.filter(F.col("source") == source), portals)
+    return extract.extract_cards(stored.filter(F.col("source") == source), portals).dropDuplicates(CARD_KEY)
 
 
 def extract_olx_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -429,18 +435,18 @@ def extract_links(spark: SparkSession, root: str) -> DataFrame:
     """Each card's offer link from its title anchor, '&' written back as '&amp;'."""
     from flatscope.operators import extract
 
-    fetched, portals = _pages_and_portals(spark, root)
-    return extract.extract_cards(fetched, portals).select("crawl_id", "page_no", "fetched_at", "card_pos", "href")
+    stored, portals = _pages_and_portals(spark, root)
+    return (extract.extract_cards(stored, portals).select(*CARD_KEY, "href").dropDuplicates(CARD_KEY))
 
 
 def _landing_outline(spark: SparkSession, root: str, source: str | None = None):
     from flatscope.operators import extract
 
-    fetched, portals = _pages_and_portals(spark, root)
-    landing = fetched.filter((F.col("page_no") == 0) & (F.col("http_status") == 200))
+    stored, portals = _pages_and_portals(spark, root)
+    landing = stored.filter((F.col("page_no") == 0) & (F.col("http_status") == 200))
     if source is not None:
         landing = landing.filter(F.col("source") == source)
-    return extract.page_outline(landing, portals), portals
+    return extract.page_outline(landing, portals).dropDuplicates(PAGE_KEY), portals
 
 
 def plan_counted_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -456,10 +462,10 @@ def select_linked_pages(spark: SparkSession, root: str) -> DataFrame:
     from flatscope.operators import extract
     from flatscope.operators import pages as page_ops
 
-    fetched, portals = _pages_and_portals(spark, root)
-    ot = fetched.filter(F.col("source") == "ot")
-    outline = extract.page_outline(page_ops.ok_pages(ot), portals)
-    keys = ot.select("source", "crawl_id", "page_no", "fetched_at", "url", "http_status")
+    stored, portals = _pages_and_portals(spark, root)
+    ot = stored.filter(F.col("source") == "ot")
+    outline = extract.page_outline(page_ops.ok_pages(ot), portals).dropDuplicates(PAGE_KEY)
+    keys = page_ops.distinct_fetches(ot.select("source", "crawl_id", "page_no", "fetched_at", "url", "http_status"))
     return page_ops.select_linked_pages(outline, keys).select("crawl_id", "page_no", "url")
 
 
@@ -477,12 +483,12 @@ def empty_page_detection(spark: SparkSession, root: str) -> DataFrame:
     """Status-200 result pages (page 1 on) of enabled portals on which no offer card is found."""
     from flatscope.operators import extract
 
-    fetched, portals = _pages_and_portals(spark, root)
+    stored, portals = _pages_and_portals(spark, root)
     enabled = [s for s, p in portals.items() if p.enabled]
-    candidates = fetched.filter((F.col("http_status") == 200) & (F.col("page_no") >= 1)
-                                & F.col("source").isin(enabled))
+    candidates = stored.filter((F.col("http_status") == 200) & (F.col("page_no") >= 1)
+                               & F.col("source").isin(enabled))
     return (extract.page_outline(candidates, portals).filter(F.col("cards") == 0)
-            .select("source", "crawl_id", "page_no", "fetched_at", "html_length"))
+            .select("source", "crawl_id", "page_no", "fetched_at", "html_length").dropDuplicates(PAGE_KEY))
 
 
 def olx_listings(spark: SparkSession, root: str) -> DataFrame:
