@@ -123,6 +123,16 @@ def _is_current(spark: SparkSession, report: DataFrame, name: str, folder: str)
     return differing.limit(1).count() == 0
 
 
+def _report_sizes(listings: DataFrame) -> dict[str, int]:
+    """Rows of each report, from one aggregate: a row per location (null is a location), top-k, one stats row."""
+    row = listings.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("location").alias("locations"),
+                       F.max(F.col("location").isNull().cast("int")).alias("null_location")).first()
+    locations = row["locations"] + (row["null_location"] or 0)
+    top = min(5, row["n"])
+    return {"avg_price_per_m2": locations, "avg_price": locations, "offer_count": locations,
+            "top_largest": top, "top_smallest": top, "listing_stats": 1}
+
+
 def write_daily_reports(spark: SparkSession, listings: DataFrame, root: str, run_date: dt.date,
                         only_if_stale: bool = False) -> DataFrame:
     """Write the date's six reports; returns (report, path, rows).
@@ -130,17 +140,17 @@ def write_daily_reports(spark: SparkSession, listings: DataFrame, root: str, run
     With ``only_if_stale`` a report folder that already holds exactly the
     report is left as it is (restart after an interruption).
     """
-    spark_listings = listings.persist()
+    day = listings.persist()
     try:
         out = []
-        for name, frame in report_frames(spark_listings).items():
+        sizes = _report_sizes(day)
+        for name, frame in report_frames(day).items():
             folder = report_folder(root, run_date, name)
             if not (only_if_stale and _is_current(spark, frame, name, folder)):
                 _write_report(frame, name, folder)
-            rows = spark.read.option("header", True).csv(folder).count()
-            out.append((name, folder, rows))
+            out.append((name, folder, sizes[name]))
     finally:
-        spark_listings.unpersist()
+        day.unpersist()
     return spark.createDataFrame(out, "report string, path string, rows bigint")
 
 
