@@ -1,7 +1,8 @@
 """Per-link state functions for ``applyInPandasWithState``.
 
 They run inside Spark tasks, one call per link and micro-batch, with the
-link's rows of that batch and its saved state.
+link's rows of that batch and its saved state. Times come in and go out as
+epoch microseconds, so ordering never depends on the session time zone.
 """
 
 from __future__ import annotations
@@ -10,11 +11,10 @@ import json
 
 import pandas as pd
 
-FIRST_SIGHTING_OUTPUT = ("source string, url string, first_ingested_at timestamp, first_scraped_at timestamp, "
-                         "price double")
+FIRST_SIGHTING_OUTPUT = "source string, url string, first_ingested_us bigint, first_scraped_us bigint, price double"
 FIRST_SIGHTING_STATE = "alerted boolean"
 
-DROP_OUTPUT = ("card_id bigint, source string, url string, alert_at timestamp, old_price double, "
+DROP_OUTPUT = ("card_id bigint, source string, url string, alert_us bigint, old_price double, "
                "new_price double, version bigint")
 DROP_STATE = "sightings string, version bigint"
 
@@ -28,11 +28,11 @@ def first_sighting(key, batches, state):
     frames = [pdf for pdf in batches if len(pdf)]
     if not frames:
         return
-    rows = pd.concat(frames).sort_values(["ingested_at", "scraped_at", "price"], kind="mergesort")
+    rows = pd.concat(frames).sort_values(["ingested_us", "scraped_us", "price"], kind="mergesort")
     first = rows.iloc[0]
     state.update((True,))
-    yield pd.DataFrame({"source": [key[0]], "url": [key[1]], "first_ingested_at": [first["ingested_at"]],
-                        "first_scraped_at": [first["scraped_at"]], "price": [float(first["price"])]})
+    yield pd.DataFrame({"source": [key[0]], "url": [key[1]], "first_ingested_us": [int(first["ingested_us"])],
+                        "first_scraped_us": [int(first["scraped_us"])], "price": [float(first["price"])]})
 
 
 def price_drops_of_link(key, batches, state):
@@ -48,10 +48,10 @@ def price_drops_of_link(key, batches, state):
     seen = {int(c): (int(t), float(p)) for t, c, p in saved}
     changed = False
     for pdf in batches:
-        for ts, card, price in zip(pdf["scraped_at"], pdf["card_id"], pdf["price"]):
+        for ts, card, price in zip(pdf["scraped_us"], pdf["card_id"], pdf["price"]):
             card = int(card)
             if card not in seen:
-                seen[card] = (int(pd.Timestamp(ts).value // 1000), float(price))
+                seen[card] = (int(ts), float(price))
                 changed = True
     if not changed:
         return
@@ -63,6 +63,6 @@ def price_drops_of_link(key, batches, state):
     yield pd.DataFrame({
         "card_id": pd.array([a[0] for a in alerts], dtype="Int64"),
         "source": [key[0]] * len(alerts), "url": [key[1]] * len(alerts),
-        "alert_at": [None if a[1] is None else pd.Timestamp(a[1], unit="us") for a in alerts],
+        "alert_us": pd.array([a[1] for a in alerts], dtype="Int64"),
         "old_price": [a[2] for a in alerts], "new_price": [a[3] for a in alerts],
         "version": [version] * len(alerts)})
