@@ -255,46 +255,57 @@ def validate_listing_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def avg_price_per_m2(spark: SparkSession, root: str) -> DataFrame:
+    """Mean unit price per location (a mean of ratios), half-up to 2 decimals, cheapest first."""
     return reports.avg_price_per_m2(_records(spark, root))
 
 
 def avg_price(spark: SparkSession, root: str) -> DataFrame:
+    """Mean asking price per location, half-up to 2 decimals, cheapest first."""
     return reports.avg_price(_records(spark, root))
 
 
 def offer_count(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per location, most first."""
     return reports.offer_count(_records(spark, root))
 
 
 def top_largest(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest flats with all listing fields (null area last, fixed tie order)."""
     return reports.top_largest(_records(spark, root))
 
 
 def top_smallest(spark: SparkSession, root: str) -> DataFrame:
+    """The five smallest flats with all listing fields (null area first, fixed tie order)."""
     return reports.top_smallest(_records(spark, root))
 
 
 def mean_unit_price(spark: SparkSession, root: str) -> DataFrame:
+    """Overall mean unit price, unrounded; null without values."""
     return reports.mean_unit_price(_records(spark, root))
 
 
 def approx_median_unit_price(spark: SparkSession, root: str) -> DataFrame:
+    """Overall median unit price from a quantile sketch, within a 5 % rank error."""
     return reports.approx_median_unit_price(_records(spark, root))
 
 
 def listing_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The statistics report: overall mean and sketch median unit price, 2 decimals, one row."""
     return reports.listing_stats(_records(spark, root))
 
 
 def profile_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The listing table's columns with types, the row count and non-null counts."""
     return reports.profile_listings(_records(spark, root))
 
 
 def preview_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The first five records in url order, the first one flagged."""
     return reports.preview_listings(_records(spark, root))
 
 
 def sort_by_unit_price(spark: SparkSession, root: str) -> DataFrame:
+    """All records, cheapest per square metre first, numbered from 1 without a single-task sort."""
     return ordering.sort_by_unit_price(_records(spark, root))
 
 
@@ -317,54 +328,67 @@ def union_sources(spark: SparkSession, root: str, olx: bool = True, ot: bool = T
 
 
 def reports_by_run_date(spark: SparkSession, root: str) -> DataFrame:
+    """The three location reports for every run date at once."""
     return analytics.reports_by_run_date(_records(spark, root))
 
 
 def unit_price_trend_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly mean unit price per location and its change from the previous week with rows."""
     return analytics.unit_price_trend_weekly(_records(spark, root))
 
 
 def cheapest_locations_daily(spark: SparkSession, root: str) -> DataFrame:
+    """For every run date, the three locations with the lowest rounded mean unit price."""
     return analytics.cheapest_locations_daily(_records(spark, root))
 
 
 def source_location_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Per location: offers and rounded mean unit price on each portal, and the gap."""
     return analytics.source_location_comparison(_records(spark, root))
 
 
 def location_price_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact discrete quartiles of the unit price per location, by a distributed rank."""
     return analytics.location_price_quartiles(_records(spark, root))
 
 
 def unit_price_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per portal and 1000-złoty unit-price bucket."""
     return analytics.unit_price_histogram(_records(spark, root))
 
 
 def approx_location_median(spark: SparkSession, root: str) -> DataFrame:
+    """Per location: listings and a sketch median of the unit price (a member of the data)."""
     return analytics.approx_location_median(_records(spark, root))
 
 
 def approx_distinct_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Per portal and day: rows and an estimate of distinct offer links (HyperLogLog++, 1 % error)."""
     return analytics.approx_distinct_offers(_records(spark, root))
 
 
 def approx_unit_price_deciles(spark: SparkSession, root: str) -> DataFrame:
+    """Deciles of the unit price over all listings from one sketch, within a 1 % rank error."""
     return analytics.approx_unit_price_deciles(_records(spark, root))
 
 
 def offer_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Per offer link: first and last sighting, days seen, price range, first and last day price."""
     return history.offer_lifecycle(_records(spark, root))
 
 
 def price_change_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of an offer's day price between consecutive priced days."""
     return history.price_change_events(_records(spark, root))
 
 
 def new_offers_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per portal and day: distinct links seen, and those seen for the first time."""
     return history.new_offers_daily(_records(spark, root))
 
 
 def delisted_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Offer links last seen before their portal's latest run date, with last price and days listed."""
     return history.delisted_offers(_records(spark, root))
 
 
