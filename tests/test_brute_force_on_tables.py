@@ -97,3 +97,25 @@ def test_underpriced_flags_match_location_means(spark, data_root):
     got = {r.record_id: r for r in jobs.underpriced_listings(spark, f"{data_root}/sf0.01").collect()}
     assert set(got) == want
     assert all(math.isfinite(r.predicted_price_per_m2) and r.ratio < 0.7 for r in got.values())
+
+
+def test_history_merge_order_and_repeats_do_not_matter(spark, data_root, scratch):
+    import os
+    import random
+
+    from pyspark.sql import functions as F
+
+    from flatscope.operators import history
+    from flatscope.sinks.files import read_back
+
+    records = load_listing_records(spark, f"{data_root}/sf0.1")
+    days = sorted(r.run_date for r in records.select("run_date").distinct().collect())
+    order = days[:]
+    random.Random(4).shuffle(order)
+    path = os.path.join(scratch, "history")
+    for day in order + order[:3]:  # every day once in a shuffled order, then three days again
+        history.merge_days_into_history(records.filter(F.col("run_date") == F.lit(day)), path)
+    one_by_one = history.current_offers(read_back(spark, path))
+    at_once = history.offer_history_upsert(records, os.path.join(scratch, "history_all"))
+    assert one_by_one.exceptAll(at_once).count() == 0 and at_once.exceptAll(one_by_one).count() == 0
+    assert one_by_one.count() == records.filter(F.col("url").isNotNull()).select("source", "url").distinct().count()
