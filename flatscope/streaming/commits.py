@@ -63,10 +63,6 @@ class CommittedTable:
         commits = self.commits()
         return self._read([p for b, p in sorted(commits.items()) if below is None or b < below])
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows committed by one batch."""
-        return self._read([self.commits()[batch_id]])
-
     def latest(self, below: int | None = None) -> DataFrame:
         """The latest committed snapshot (before ``below`` if given); empty if none."""
         commits = {b: p for b, p in self.commits().items() if below is None or b < below}
