@@ -68,3 +68,22 @@ def test_restart_repairs_partial_outputs_and_is_idempotent(spark, scratch, data_
     again = {r: _files(daily.report_folder(scratch, run_date, r)) for r in daily.REPORT_NAMES}
     jobs.restart_daily_run(spark, root, run_date=run_date, report_root=scratch)
     assert {r: _files(daily.report_folder(scratch, run_date, r)) for r in daily.REPORT_NAMES} == again
+
+
+def test_written_reports_read_back_equal_the_reports(spark, scratch, data_root):
+    from pyspark.sql import functions as F
+
+    from flatscope.sources.tables import load_listing_records
+
+    records = load_listing_records(spark, f"{data_root}/sf0.01")
+    day = dt.date(2026, 8, 28)
+    rows = records.filter(F.col("run_date") == F.lit(day))
+    written = {r.report: r for r in daily.write_daily_reports(spark, rows, scratch, day).collect()}
+    frames = daily.report_frames(rows)
+    for name, frame in frames.items():
+        back = spark.read.schema(frame.schema).option("header", True).csv(written[name].path)
+        assert back.count() == written[name].rows
+        trimmed = [F.nullif(F.trim(F.col(f"`{f.name}`")), F.lit("")).alias(f.name)
+                   if f.dataType.simpleString() == "string" else F.col(f"`{f.name}`") for f in frame.schema.fields]
+        assert back.select(*trimmed).exceptAll(frame.select(*trimmed)).count() == 0
+        assert frame.select(*trimmed).exceptAll(back.select(*trimmed)).count() == 0
