@@ -79,7 +79,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     work_dir(spark)
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.checkpoint(eager=True)
-    labels = nodes.select("v", F.col("v").alias("label")).checkpoint(eager=True)
+    # Only nodes with an edge can change label; every other node is its own component.
+    active = both.select(F.col("a").alias("v")).distinct()
+    propagated = _propagate(both, active.select("v", F.col("v").alias("label")).checkpoint(eager=True))
+    return (nodes.select("v").join(propagated, "v", "left")
+            .select("v", F.coalesce(F.col("label"), F.col("v")).alias("label")))
+
+
+def _propagate(both: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rounds of min-label propagation and pointer jumping until no label changes."""
     for _ in range(0, MAX_ROUNDS, ROUNDS_PER_CHECK):
         current = labels
         for _ in range(ROUNDS_PER_CHECK):
