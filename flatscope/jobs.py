@@ -613,3 +613,17 @@ def underpriced_listings(spark: SparkSession, root: str) -> DataFrame:
     from flatscope.operators import model
 
     return model.underpriced_listings(_records(spark, root))
+
+
+def portal_overlap_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Per run date and location: links on each portal and the share of first-portal links with a same-day twin."""
+    from flatscope.operators import matching
+
+    return matching.portal_overlap_by_location(_records(spark, root))
+
+
+def time_on_market_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Per location and portal: flats and the exact median and upper-quartile days on market, relistings chained."""
+    from flatscope.operators import matching
+
+    return matching.time_on_market_by_location(_records(spark, root))

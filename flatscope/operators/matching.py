@@ -167,3 +167,92 @@ FROM fp a JOIN fp b ON a.run_date = b.run_date AND a.location = b.location AND a
                    AND a.m2 = b.m2 AND a.tkey = b.tkey
 WHERE a.source = 'olx' AND b.source = 'ot'
 """
+
+
+def portal_overlap_by_location(records: DataFrame, first: str = "olx", second: str = "ot") -> DataFrame:
+    """Per run date and location: distinct links on each portal and the share of first-portal links
+    that have a same-day twin on the second portal, which the reports count twice.
+
+    Built from the twin pairs (already reduced to distinct links) and distinct
+    (run_date, location, link) rows, all joined and aggregated by key.
+    """
+    fp = fingerprinted(records)
+    links = fp.select("run_date", "location", "source", "url").distinct()
+    per_portal = links.groupBy("run_date", "location").agg(
+        F.count(F.when(F.col("source") == first, 1)).alias("olx_links"),
+        F.count(F.when(F.col("source") == second, 1)).alias("ot_links"))
+    a = fp.filter(F.col("source") == first).select(*FINGERPRINT, F.col("url").alias("olx_url")).distinct()
+    b = fp.filter(F.col("source") == second).select(*FINGERPRINT).distinct()
+    twinned = (a.join(b, FINGERPRINT, "left_semi").select("run_date", "location", "olx_url").distinct()
+               .groupBy("run_date", "location").agg(F.count(F.lit(1)).alias("olx_links_with_twin")))
+    return (per_portal.join(twinned, ["run_date", "location"], "left")
+            .select("run_date", "location", "olx_links", "ot_links",
+                    F.coalesce(F.col("olx_links_with_twin"), F.lit(0)).alias("olx_links_with_twin"))
+            .withColumn("overlap_share", F.try_divide(F.col("olx_links_with_twin").cast("double"),
+                                                      F.col("olx_links").cast("double"))))
+
+
+def time_on_market_by_location(records: DataFrame, max_gap_days: int = 30) -> DataFrame:
+    """Per location and portal: flats (relisting chains), exact median and upper quartile of the days
+    from first to last sighting, and the mean number of days listed."""
+    from flatscope.operators.analytics import exact_quantiles
+
+    chains = relisted_offer_chains(records, max_gap_days).withColumn(
+        "group", F.concat_ws("\u0001", "source", "location"))
+    spans = exact_quantiles(chains, "group", "span_days", {"median_span_days": 0.5, "p75_span_days": 0.75})
+    means = chains.groupBy("group", "source", "location").agg(F.avg("days_listed").alias("mean_days_listed"))
+    return (means.join(spans, "group")
+            .select("source", "location", F.col("listings").alias("flats"),
+                    F.col("median_span_days").cast("int").alias("median_span_days"),
+                    F.col("p75_span_days").cast("int").alias("p75_span_days"), "mean_days_listed"))
+
+
+def _strip_title_sql() -> str:
+    from flatscope.operators.cards import _strip_sql
+
+    return f"lower({_strip_sql('title')})"
+
+
+PORTAL_OVERLAP_BY_LOCATION_SQL = f"""
+WITH fp AS (
+  SELECT source, url, run_date, location, price, m2, {_strip_title_sql()} AS tkey
+  FROM listing_records
+  WHERE url IS NOT NULL AND location IS NOT NULL AND price IS NOT NULL AND m2 IS NOT NULL AND title IS NOT NULL),
+links AS (SELECT DISTINCT run_date, location, source, url FROM fp),
+pp AS (SELECT run_date, location, count(*) FILTER (WHERE source = 'olx') AS olx_links,
+              count(*) FILTER (WHERE source = 'ot') AS ot_links FROM links GROUP BY 1, 2),
+a AS (SELECT DISTINCT run_date, location, price, m2, tkey, url FROM fp WHERE source = 'olx'),
+b AS (SELECT DISTINCT run_date, location, price, m2, tkey FROM fp WHERE source = 'ot'),
+tw AS (SELECT a.run_date, a.location, count(DISTINCT a.url) AS n FROM a
+       WHERE EXISTS (SELECT 1 FROM b WHERE b.run_date = a.run_date AND b.location = a.location
+                     AND b.price = a.price AND b.m2 = a.m2 AND b.tkey = a.tkey)
+       GROUP BY 1, 2)
+SELECT pp.run_date, pp.location, pp.olx_links, pp.ot_links, coalesce(tw.n, 0) AS olx_links_with_twin,
+       CASE WHEN pp.olx_links = 0 THEN NULL ELSE coalesce(tw.n, 0) / pp.olx_links END AS overlap_share
+FROM pp LEFT JOIN tw USING (run_date, location)
+"""
+
+TIME_ON_MARKET_BY_LOCATION_SQL = f"""
+WITH l AS (
+  SELECT source, location, m2, {_strip_title_sql()} AS tkey, url, min(run_date) AS f, max(run_date) AS la,
+         count(DISTINCT run_date) AS d
+  FROM listing_records
+  WHERE url IS NOT NULL AND location IS NOT NULL AND m2 IS NOT NULL AND title IS NOT NULL
+  GROUP BY 1, 2, 3, 4, 5),
+w AS (SELECT *, max(la) OVER (PARTITION BY source, location, m2, tkey ORDER BY f, url
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_last FROM l),
+s AS (SELECT *, CASE WHEN prev_last IS NULL OR date_diff('day', prev_last, f) > 30 THEN 1 ELSE 0 END AS new_chain
+      FROM w),
+c AS (SELECT *, sum(new_chain) OVER (PARTITION BY source, location, m2, tkey ORDER BY f, url
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS chain_no FROM s),
+ch AS (SELECT source, location, m2, tkey, chain_no, min(f) AS first_seen, max(la) AS last_seen,
+              sum(d) AS days_listed FROM c GROUP BY source, location, m2, tkey, chain_no),
+sp AS (SELECT source, location, date_diff('day', first_seen, last_seen) + 1 AS span, days_listed FROM ch),
+r AS (SELECT *, row_number() OVER (PARTITION BY source, location ORDER BY span) AS rn,
+             count(*) OVER (PARTITION BY source, location) AS n FROM sp)
+SELECT source, location, max(n) AS flats,
+       CAST(min(span) FILTER (WHERE rn = greatest(ceil(0.5 * n), 1)) AS INTEGER) AS median_span_days,
+       CAST(min(span) FILTER (WHERE rn = greatest(ceil(0.75 * n), 1)) AS INTEGER) AS p75_span_days,
+       avg(days_listed) AS mean_days_listed
+FROM r GROUP BY source, location
+"""
