@@ -402,12 +402,13 @@ def offer_history_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_result_pages(spark: SparkSession, root: str) -> DataFrame:
     """Stored page fetches under the declared schema, each once, status 200 only; others quarantined."""
-    from flatscope.sources.tables import scan_result_pages as split_pages
+    from flatscope.sources.tables import read_distinct_fetches
 
-    good, bad = split_pages(read_table(spark, root, "result_pages"))
-    out = fresh_dir(spark, "result_pages")
-    write_quarantine(bad, out + "/quarantine")
-    return good
+    fetches = read_distinct_fetches(spark, root)
+    ok = F.col("http_status") == 200
+    write_quarantine(fetches.filter(~ok | F.col("http_status").isNull()),
+                     fresh_dir(spark, "result_pages") + "/quarantine")
+    return fetches.filter(ok)
 
 
 def _pages_and_portals(spark: SparkSession, root: str):

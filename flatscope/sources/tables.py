@@ -143,6 +143,38 @@ def scan_result_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return distinct.filter(ok), distinct.filter(~ok | F.col("http_status").isNull())
 
 
+# Repeated page fetches dropped through a broadcast list when there are at
+# most this many (one file path and row number each); beyond it, repeats are
+# dropped by an ordinary dedup, which shuffles the pages.
+MAX_LISTED_REPEATS = 200_000
+
+FETCH_KEY = ["crawl_id", "page_no", "fetched_at"]
+
+
+def read_distinct_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Stored page fetches, each once, without moving page HTML when repeats are few.
+
+    Repeats are found from the key columns and each row's place in its file
+    (``_metadata.file_path`` and ``row_index``); the HTML column is not read
+    for that. The first row of each key is kept and the others, when at most
+    MAX_LISTED_REPEATS, are removed by a broadcast anti-join on their place.
+    """
+    path = table_path(root, "result_pages")
+    raw = spark.read.parquet(path)
+    _check_types(raw, RESULT_PAGES_SCHEMA, path)
+    cols = [F.col(f.name) for f in RESULT_PAGES_SCHEMA.fields]
+    located = raw.select(*cols, F.col("_metadata.file_path").alias("__file"),
+                         F.col("_metadata.row_index").alias("__row"))
+    places = located.select(*FETCH_KEY, F.struct("__file", "__row").alias("__place"))
+    first = places.groupBy(*FETCH_KEY).agg(F.min("__place").alias("__first"))
+    repeats = (places.join(first, FETCH_KEY).filter(F.col("__place") != F.col("__first"))
+               .select("__place.__file", "__place.__row"))
+    if repeats.limit(MAX_LISTED_REPEATS + 1).count() > MAX_LISTED_REPEATS:
+        return raw.select(*cols).dropDuplicates(FETCH_KEY)
+    # Checked above: at most MAX_LISTED_REPEATS rows.
+    return located.join(F.broadcast(repeats), ["__file", "__row"], "left_anti").select(*cols)
+
+
 @dataclass(frozen=True)
 class Portal:
     """One portal's configuration: CSS selectors of a card and its fields, and link rules."""
@@ -178,3 +210,11 @@ def load_portals(spark: SparkSession, root: str) -> dict[str, Portal]:
         values["enabled"] = bool(values["enabled"])
         portals[values["source"]] = Portal(**values)
     return portals
+
+
+# Expected-result SQL (DuckDB, over the stored tables as views) of the page
+# scan, used to test it: repeated fetches are exact copies.
+SCAN_RESULT_PAGES_SQL = """
+SELECT DISTINCT source, crawl_id, page_no, url, fetched_at, http_status, html
+FROM result_pages WHERE http_status = 200
+"""

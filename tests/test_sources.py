@@ -37,3 +37,27 @@ def test_scan_keeps_each_fetch_once_and_sets_aside_errors(spark):
     good, bad = scan_result_pages(spark.createDataFrame(rows, RESULT_PAGES_SCHEMA))
     assert sorted((r.page_no, r.fetched_at) for r in good.collect()) == [(1, ts), (1, ts + dt.timedelta(minutes=1))]
     assert [(r.page_no, r.http_status) for r in bad.collect()] == [(2, 503)]
+
+
+def test_distinct_fetches_from_file_places(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from flatscope.sources import tables
+
+    ts = dt.datetime(2026, 5, 1, 8)
+    rows = [("olx", "c1", p, f"u{p}", ts, 200 if p % 5 else 503, f"<html>{p}</html>") for p in range(40)]
+    root = os.path.join(scratch, "pages")
+    # Every fourth fetch logged twice, in another file.
+    df = spark.createDataFrame(rows + rows[::4], RESULT_PAGES_SCHEMA).repartition(3)
+    df.write.parquet(os.path.join(root, "result_pages.parquet"))
+    got = tables.read_distinct_fetches(spark, root)
+    assert got.count() == 40
+    assert got.groupBy("crawl_id", "page_no", "fetched_at").count().filter(F.col("count") > 1).count() == 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan or "broadcast" in plan.lower()
+    before = tables.MAX_LISTED_REPEATS
+    tables.MAX_LISTED_REPEATS = 3
+    try:
+        assert tables.read_distinct_fetches(spark, root).count() == 40
+    finally:
+        tables.MAX_LISTED_REPEATS = before
