@@ -1,4 +1,6 @@
-"""Reading the stored crawl tables under their declared schemas."""
+"""Reading the stored crawl tables under their declared schemas, and page files kept as HTML."""
+
+from flatscope.sources.page_files import read_page_files
 
 from flatscope.sources.tables import (
     CRAWL_RUNS_SCHEMA,
@@ -22,6 +24,7 @@ __all__ = [
     "Portal",
     "load_listing_records",
     "load_portals",
+    "read_page_files",
     "read_table",
     "scan_result_pages",
 ]

@@ -61,3 +61,29 @@ def test_distinct_fetches_from_file_places(spark, scratch):
         assert tables.read_distinct_fetches(spark, root).count() == 40
     finally:
         tables.MAX_LISTED_REPEATS = before
+
+
+def test_page_files_read_as_result_pages(spark, scratch, data_root):
+    from pyspark.sql import functions as F
+
+    from flatscope.operators import extract
+    from flatscope.sources.page_files import read_page_files
+    from flatscope.sources.tables import load_portals
+
+    root = f"{data_root}/sf0.001"
+    portals = load_portals(spark, root)
+    stored = read_table(spark, root, "result_pages").filter(F.col("http_status") == 200).dropDuplicates(
+        ["crawl_id", "page_no"]).collect()
+    folder = os.path.join(scratch, "pages")
+    for r in stored:
+        os.makedirs(os.path.join(folder, r.source, r.crawl_id), exist_ok=True)
+        with open(os.path.join(folder, r.source, r.crawl_id, f"{r.page_no}.html"), "w", encoding="utf-8") as fh:
+            fh.write(r.html)
+    pages = read_page_files(spark, folder, portals)
+    assert pages.count() == len(stored)
+    assert pages.filter(F.col("page_no") == 1).first().url.endswith("=1")
+    from_files = extract.extract_cards(pages, portals).select("crawl_id", "page_no", "card_pos", "title", "href")
+    from_table = extract.extract_cards(
+        spark.createDataFrame(stored, RESULT_PAGES_SCHEMA), portals).select("crawl_id", "page_no", "card_pos", "title", "href")
+    assert from_files.count() > 0
+    assert from_files.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_files).count() == 0
