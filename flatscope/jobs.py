@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatscope.functions import text
-from flatscope.operators import analytics, cards, history, ordering, quality, reports
+from flatscope.operators import analytics, cards, extract, history, matching, model, ordering, quality, reports
+from flatscope.operators import pages as page_ops
+from flatscope.operators.partitioning import spread
+from flatscope.plans import daily, portal_runs
 from flatscope.plans.listings import LISTINGS_TABLE_SCHEMA
 from flatscope.session import fresh_dir
 from flatscope.sinks.files import read_back, write_quarantine, write_table
-from flatscope.sources.tables import LISTING_FIELDS, load_listing_records, load_portals, read_table
+from flatscope.sources.tables import LISTING_FIELDS, load_portals, read_distinct_fetches, read_table
+from flatscope.sources.tables import load_listing_records as read_listing_records
 
 
 # ---------------------------------------------------------------- offer cards
@@ -134,8 +138,6 @@ def filter_plausible(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _counted_cards(spark: SparkSession, root: str) -> DataFrame:
-    from flatscope.operators.partitioning import spread
-
     raw = spread(read_table(spark, root, "offer_cards"))
     runs = read_table(spark, root, "crawl_runs")
     return cards.cards_of_successful_crawls(raw, runs)
@@ -222,10 +224,10 @@ def crawl_run_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    return load_listing_records(spark, root)
+    return read_listing_records(spark, root)
 
 
-def load_listing_records_job(spark: SparkSession, root: str) -> DataFrame:
+def load_listing_records(spark: SparkSession, root: str) -> DataFrame:
     """Listing records exactly as stored, under the fixed listing schema."""
     return _records(spark, root)
 
@@ -402,8 +404,6 @@ def offer_history_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_result_pages(spark: SparkSession, root: str) -> DataFrame:
     """Stored page fetches under the declared schema, each once, status 200 only; others quarantined."""
-    from flatscope.sources.tables import read_distinct_fetches
-
     fetches = read_distinct_fetches(spark, root)
     ok = F.col("http_status") == 200
     write_quarantine(fetches.filter(~ok | F.col("http_status").isNull()),
@@ -427,15 +427,11 @@ PAGE_KEY = ["crawl_id", "page_no", "fetched_at"]
 
 def explode_cards(spark: SparkSession, root: str) -> DataFrame:
     """One row per offer card of each stored page, in document order, with the card's markup."""
-    from flatscope.operators import extract
-
     stored, portals = _pages_and_portals(spark, root)
     return extract.explode_cards(stored, portals).dropDuplicates(CARD_KEY)
 
 
 def _fields(spark: SparkSession, root: str, source: str) -> DataFrame:
-    from flatscope.operators import extract
-
     stored, portals = _pages_and_portals(spark, root)
     if source not in portals or not portals[source].can_extract:
         return spark.createDataFrame([], extract.CARD_SCHEMA)
@@ -458,15 +454,11 @@ def extract_ot_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_links(spark: SparkSession, root: str) -> DataFrame:
     """Each card's offer link from its title anchor, '&' written back as '&amp;'."""
-    from flatscope.operators import extract
-
     stored, portals = _pages_and_portals(spark, root)
     return (extract.extract_cards(stored, portals).select(*CARD_KEY, "href").dropDuplicates(CARD_KEY))
 
 
 def _landing_outline(spark: SparkSession, root: str, source: str | None = None):
-    from flatscope.operators import extract
-
     stored, portals = _pages_and_portals(spark, root)
     landing = stored.filter((F.col("page_no") == 0) & (F.col("http_status") == 200))
     if source is not None:
@@ -476,17 +468,12 @@ def _landing_outline(spark: SparkSession, root: str, source: str | None = None):
 
 def plan_counted_pages(spark: SparkSession, root: str) -> DataFrame:
     """Pages each first-portal crawl reads: 1 .. N-1 from the landing page's last pager label."""
-    from flatscope.operators import pages as page_ops
-
     outline, portals = _landing_outline(spark, root, "olx")
     return page_ops.plan_counted_pages(outline, portals["olx"])
 
 
 def select_linked_pages(spark: SparkSession, root: str) -> DataFrame:
     """Stored second-portal pages reached along the pager chain, each once."""
-    from flatscope.operators import extract
-    from flatscope.operators import pages as page_ops
-
     stored, portals = _pages_and_portals(spark, root)
     ot = stored.filter(F.col("source") == "ot")
     outline = extract.page_outline(page_ops.ok_pages(ot), portals).dropDuplicates(PAGE_KEY)
@@ -496,8 +483,6 @@ def select_linked_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def crawl_page_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per stored crawl: announced, stored, failed and missing pages, and repeated rows."""
-    from flatscope.operators import pages as page_ops
-
     raw = read_table(spark, root, "result_pages").select("source", "crawl_id", "page_no", "fetched_at",
                                                          "http_status")
     outline, _ = _landing_outline(spark, root)
@@ -506,8 +491,6 @@ def crawl_page_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def empty_page_detection(spark: SparkSession, root: str) -> DataFrame:
     """Status-200 result pages (page 1 on) of enabled portals on which no offer card is found."""
-    from flatscope.operators import extract
-
     stored, portals = _pages_and_portals(spark, root)
     enabled = [s for s, p in portals.items() if p.enabled]
     candidates = stored.filter((F.col("http_status") == 200) & (F.col("page_no") >= 1)
@@ -518,15 +501,11 @@ def empty_page_detection(spark: SparkSession, root: str) -> DataFrame:
 
 def olx_listings(spark: SparkSession, root: str) -> DataFrame:
     """The first portal's daily job over every stored successful crawl."""
-    from flatscope.plans import portal_runs
-
     return portal_runs.olx_listings(spark, root)
 
 
 def ot_listings(spark: SparkSession, root: str) -> DataFrame:
     """The second portal's daily job over every stored successful crawl."""
-    from flatscope.plans import portal_runs
-
     return portal_runs.ot_listings(spark, root)
 
 
@@ -540,8 +519,6 @@ def _latest_page_run_date(spark: SparkSession, root: str):
 def daily_market_reports(spark: SparkSession, root: str, run_date=None, olx: bool = True, ot: bool = True,
                          report_root: str | None = None) -> DataFrame:
     """The daily run for one date (default: the latest with stored pages) with its six dated reports."""
-    from flatscope.plans import daily
-
     run_date = run_date or _latest_page_run_date(spark, root)
     report_root = report_root or fresh_dir(spark, "reports")
     return daily.daily_market_reports(spark, root, run_date, report_root, olx, ot)
@@ -550,8 +527,6 @@ def daily_market_reports(spark: SparkSession, root: str, run_date=None, olx: boo
 def restart_daily_run(spark: SparkSession, root: str, run_date=None, olx: bool = True, ot: bool = True,
                       report_root: str | None = None) -> DataFrame:
     """Rerun a daily run: rewrite the date's missing, partial or stale reports only."""
-    from flatscope.plans import daily
-
     run_date = run_date or _latest_page_run_date(spark, root)
     report_root = report_root or fresh_dir(spark, "reports")
     return daily.daily_market_reports(spark, root, run_date, report_root, olx, ot, restart=True)
@@ -559,8 +534,6 @@ def restart_daily_run(spark: SparkSession, root: str, run_date=None, olx: bool =
 
 def write_daily_snapshot(spark: SparkSession, root: str, run_date=None, report_root: str | None = None) -> DataFrame:
     """The six reports of one date's listing records (default: the latest date), under dated names."""
-    from flatscope.plans import daily
-
     records = _records(spark, root)
     run_date = run_date or daily.latest_run_date(spark, records)
     report_root = report_root or fresh_dir(spark, "reports")
@@ -570,8 +543,6 @@ def write_daily_snapshot(spark: SparkSession, root: str, run_date=None, report_r
 
 def market_reports(spark: SparkSession, root: str) -> DataFrame:
     """All six reports of the listing records at once, as one long table (report, rank, location, value)."""
-    from flatscope.plans import daily
-
     out = fresh_dir(spark, "reports")
     records = _records(spark, root)
     written = daily.write_daily_reports(spark, records, out, daily.latest_run_date(spark, records))
@@ -583,48 +554,34 @@ def market_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_portal_twins(spark: SparkSession, root: str) -> DataFrame:
     """Same-day pairs of listings of one flat on both portals."""
-    from flatscope.operators import matching
-
     return matching.cross_portal_twins(_records(spark, root))
 
 
 def same_flat_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Offer links grouped into clusters of the same flat, following matches transitively."""
-    from flatscope.operators import matching
-
     return matching.same_flat_clusters(_records(spark, root))
 
 
 def relisted_offer_chains(spark: SparkSession, root: str) -> DataFrame:
     """Chains of links under which one flat was relisted, with time on market across them."""
-    from flatscope.operators import matching
-
     return matching.relisted_offer_chains(_records(spark, root))
 
 
 def unit_price_model(spark: SparkSession, root: str) -> DataFrame:
     """Unit prices of later days predicted from location, area and portal learned on earlier days."""
-    from flatscope.operators import model
-
     return model.unit_price_model(_records(spark, root))
 
 
 def underpriced_listings(spark: SparkSession, root: str) -> DataFrame:
     """Listings priced well below the unit price the model expects for their location and size."""
-    from flatscope.operators import model
-
     return model.underpriced_listings(_records(spark, root))
 
 
 def portal_overlap_by_location(spark: SparkSession, root: str) -> DataFrame:
     """Per run date and location: links on each portal and the share of first-portal links with a same-day twin."""
-    from flatscope.operators import matching
-
     return matching.portal_overlap_by_location(_records(spark, root))
 
 
 def time_on_market_by_location(spark: SparkSession, root: str) -> DataFrame:
     """Per location and portal: flats and the exact median and upper-quartile days on market, relistings chained."""
-    from flatscope.operators import matching
-
     return matching.time_on_market_by_location(_records(spark, root))
