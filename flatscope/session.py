@@ -59,3 +59,27 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the work folder for one run of one job."""
     return f"{work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+class shuffle_partitions:
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n`` (None leaves it), then restore it.
+
+    A streaming query fixes its number of state partitions from this setting
+    when it first starts, so a stream sized for its data is started inside it.
+    """
+
+    def __init__(self, spark: SparkSession, n: int | None):
+        self.spark = spark
+        self.n = n
+        self.before = None
+
+    def __enter__(self):
+        if self.n is not None:
+            self.before = self.spark.conf.get("spark.sql.shuffle.partitions")
+            self.spark.conf.set("spark.sql.shuffle.partitions", str(self.n))
+        return self
+
+    def __exit__(self, *exc):
+        if self.n is not None:
+            self.spark.conf.set("spark.sql.shuffle.partitions", self.before)
+        return False
