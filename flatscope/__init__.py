@@ -9,4 +9,12 @@ Every step is a DataFrame -> DataFrame function; ``flatscope.jobs`` holds the
 ready-made jobs that read the tables of a data folder.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package travel to the workers with their code, so that a
+# job runs on a cluster whose workers do not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

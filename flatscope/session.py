@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_WORK_DIR: dict[int, str] = {}
-
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "flatscope") -> SparkSession:
     """A session with the settings the jobs are tuned for.
@@ -37,23 +33,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables, checkpoints and stream progress.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session
-    without that setting gets a fresh folder of its own, which is then also
-    registered as the checkpoint folder.
+    It is the cluster's ``spark.checkpoint.dir``. A session without that
+    setting uses a folder in its warehouse (``spark.sql.warehouse.dir``),
+    which every executor reaches as well.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    key = id(sc)
-    if key not in _LOCAL_WORK_DIR:
-        _LOCAL_WORK_DIR[key] = tempfile.mkdtemp(prefix="flatscope-")
-        sc.setCheckpointDir(os.path.join(_LOCAL_WORK_DIR[key], "checkpoints"))
-    return _LOCAL_WORK_DIR[key]
+    folder = configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/flatscope-work"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
