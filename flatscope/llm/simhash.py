@@ -72,11 +72,11 @@ def _tied(group: np.ndarray, distance: int) -> list[tuple[int, int]]:
 
 
 def close_pairs(bits: DataFrame, distance: int = 3) -> DataFrame:
-    """Links (a, b) between the distinct numbers of column ``bits`` that differ in at most ``distance`` bits.
+    """Links (a, b) that connect the distinct numbers of column ``bits`` as all pairs within ``distance`` bits would.
 
-    Not every close pair is returned, but all are connected: each cell gives
-    the links that tie its members together, so a large group of near copies
-    gives about as many links as it has members. A crowded cell is cut into
+    Each cell gives just the links that tie together what its close pairs
+    connect, so a large group of near copies gives about as many links as it
+    has members; a link may skip the numbers between its ends. A crowded cell is cut into
     blocks, and every two blocks are compared by a task of their own.
     """
     if not distance:

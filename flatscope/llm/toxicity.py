@@ -23,7 +23,7 @@ from flatscope.session import work_dir
 TRAINING_ROWS = 10_000
 VOCABULARY = 4096
 BEGINNINGS = (4, 5)
-LEAST_TEXTS, LEAST_EVIDENCE = 5, 4.0
+LEAST_TEXTS, LEAST_EVIDENCE = 3, 4.0
 FOLDS, STEPS, RIDGE = 3, 150, 1e-4
 TOXIC_WEIGHT = 5.0  # a missed toxic text weighs more than a false alarm
 
