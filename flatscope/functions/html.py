@@ -73,18 +73,19 @@ class _TreeBuilder(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def parse_marked_section(self, i, report=1):
+        """A section such as ``<![x[y]]>`` is a comment that ends at the next ``>``, as in browsers."""
+        end = self.rawdata.find(">", i + 3)
+        return end + 1 if end >= 0 else -1
+
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
 
 def parse(html: str) -> Node:
     builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:
-        # A page the parser cannot finish keeps the elements read so far.
-        pass
+    builder.feed(html)
+    builder.close()
     return builder.root
 
 
@@ -163,20 +164,17 @@ def _escape_attr(s: str) -> str:
 def serialize(node: Node) -> str:
     """The element's own markup; parsing it again gives the same element."""
     out = []
-
-    def emit(n: Node):
+    waiting: list[Node | str] = [node]  # elements to print, and finished text
+    while waiting:
+        n = waiting.pop()
+        if isinstance(n, str):
+            out.append(n)
+            continue
         attrs = "".join(f' {k}="{_escape_attr(v)}"' for k, v in n.attrs.items())
         out.append(f"<{n.tag}{attrs}>")
-        if n.tag in VOID_ELEMENTS:
-            return
-        for child in n.children:
-            if isinstance(child, str):
-                out.append(child if n.raw else _escape_text(child))
-            else:
-                emit(child)
-        out.append(f"</{n.tag}>")
-
-    emit(node)
+        if n.tag not in VOID_ELEMENTS:
+            waiting.append(f"</{n.tag}>")
+            waiting += [c if n.raw or isinstance(c, Node) else _escape_text(c) for c in reversed(n.children)]
     return "".join(out)
 
 

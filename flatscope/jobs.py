@@ -8,13 +8,14 @@ listing tables, reports) write under the session's shared work folder (see
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatscope.functions import text
 from flatscope.operators import analytics, cards, extract, history, matching, model, ordering, quality, reports
 from flatscope.operators import pages as page_ops
-from flatscope.operators.partitioning import spread
 from flatscope.plans import daily, portal_runs
 from flatscope.plans.listings import LISTINGS_TABLE_SCHEMA
 from flatscope.session import fresh_dir
@@ -138,7 +139,7 @@ def filter_plausible(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _counted_cards(spark: SparkSession, root: str) -> DataFrame:
-    raw = spread(read_table(spark, root, "offer_cards"))
+    raw = read_table(spark, root, "offer_cards")
     runs = read_table(spark, root, "crawl_runs")
     return cards.cards_of_successful_crawls(raw, runs)
 
@@ -256,29 +257,36 @@ def validate_listing_records(spark: SparkSession, root: str) -> DataFrame:
     return read_back(spark, out).select("record_id", "problem")
 
 
-def avg_price_per_m2(spark: SparkSession, root: str) -> DataFrame:
+def _reported(spark: SparkSession, root: str, report, report_root: str | None) -> DataFrame:
+    """The report's rows, after writing them as one CSV file to ``<report_root>/<report>``."""
+    rows = report(_records(spark, root))
+    daily.write_report(rows, report.__name__, f"{report_root or fresh_dir(spark, 'reports')}/{report.__name__}")
+    return rows
+
+
+def avg_price_per_m2(spark: SparkSession, root: str, report_root: str | None = None) -> DataFrame:
     """Mean unit price per location (a mean of ratios), half-up to 2 decimals, cheapest first."""
-    return reports.avg_price_per_m2(_records(spark, root))
+    return _reported(spark, root, reports.avg_price_per_m2, report_root)
 
 
-def avg_price(spark: SparkSession, root: str) -> DataFrame:
+def avg_price(spark: SparkSession, root: str, report_root: str | None = None) -> DataFrame:
     """Mean asking price per location, half-up to 2 decimals, cheapest first."""
-    return reports.avg_price(_records(spark, root))
+    return _reported(spark, root, reports.avg_price, report_root)
 
 
-def offer_count(spark: SparkSession, root: str) -> DataFrame:
+def offer_count(spark: SparkSession, root: str, report_root: str | None = None) -> DataFrame:
     """Rows per location, most first."""
-    return reports.offer_count(_records(spark, root))
+    return _reported(spark, root, reports.offer_count, report_root)
 
 
-def top_largest(spark: SparkSession, root: str) -> DataFrame:
+def top_largest(spark: SparkSession, root: str, report_root: str | None = None) -> DataFrame:
     """The five largest flats with all listing fields (null area last, fixed tie order)."""
-    return reports.top_largest(_records(spark, root))
+    return _reported(spark, root, reports.top_largest, report_root)
 
 
-def top_smallest(spark: SparkSession, root: str) -> DataFrame:
+def top_smallest(spark: SparkSession, root: str, report_root: str | None = None) -> DataFrame:
     """The five smallest flats with all listing fields (null area first, fixed tie order)."""
-    return reports.top_smallest(_records(spark, root))
+    return _reported(spark, root, reports.top_smallest, report_root)
 
 
 def mean_unit_price(spark: SparkSession, root: str) -> DataFrame:
@@ -291,9 +299,9 @@ def approx_median_unit_price(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_median_unit_price(_records(spark, root))
 
 
-def listing_stats(spark: SparkSession, root: str) -> DataFrame:
+def listing_stats(spark: SparkSession, root: str, report_root: str | None = None) -> DataFrame:
     """The statistics report: overall mean and sketch median unit price, 2 decimals, one row."""
-    return reports.listing_stats(_records(spark, root))
+    return _reported(spark, root, reports.listing_stats, report_root)
 
 
 def profile_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -412,13 +420,8 @@ def scan_result_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _pages_and_portals(spark: SparkSession, root: str):
-    """Stored page rows (repeated fetches included) and the portal configuration.
-
-    A fetch logged twice is an exact copy, so the jobs below parse rows as
-    stored and drop repeats from their (small) output rows instead: no page
-    HTML ever crosses a shuffle.
-    """
-    return read_table(spark, root, "result_pages"), load_portals(spark, root)
+    """Stored page fetches, each once, and the portal configuration."""
+    return read_distinct_fetches(spark, root), load_portals(spark, root)
 
 
 CARD_KEY = ["crawl_id", "page_no", "fetched_at", "card_pos"]
@@ -428,14 +431,14 @@ PAGE_KEY = ["crawl_id", "page_no", "fetched_at"]
 def explode_cards(spark: SparkSession, root: str) -> DataFrame:
     """One row per offer card of each stored page, in document order, with the card's markup."""
     stored, portals = _pages_and_portals(spark, root)
-    return extract.explode_cards(stored, portals).dropDuplicates(CARD_KEY)
+    return extract.explode_cards(stored, portals)
 
 
 def _fields(spark: SparkSession, root: str, source: str) -> DataFrame:
     stored, portals = _pages_and_portals(spark, root)
     if source not in portals or not portals[source].can_extract:
         return spark.createDataFrame([], extract.CARD_SCHEMA)
-    return extract.extract_cards(stored.filter(F.col("source") == source), portals).dropDuplicates(CARD_KEY)
+    return extract.extract_cards(stored.filter(F.col("source") == source), portals)
 
 
 def extract_olx_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -455,7 +458,7 @@ def extract_ot_fields(spark: SparkSession, root: str) -> DataFrame:
 def extract_links(spark: SparkSession, root: str) -> DataFrame:
     """Each card's offer link from its title anchor, '&' written back as '&amp;'."""
     stored, portals = _pages_and_portals(spark, root)
-    return (extract.extract_cards(stored, portals).select(*CARD_KEY, "href").dropDuplicates(CARD_KEY))
+    return (extract.extract_cards(stored, portals).select(*CARD_KEY, "href"))
 
 
 def _landing_outline(spark: SparkSession, root: str, source: str | None = None):
@@ -463,7 +466,7 @@ def _landing_outline(spark: SparkSession, root: str, source: str | None = None):
     landing = stored.filter((F.col("page_no") == 0) & (F.col("http_status") == 200))
     if source is not None:
         landing = landing.filter(F.col("source") == source)
-    return extract.page_outline(landing, portals).dropDuplicates(PAGE_KEY), portals
+    return extract.page_outline(landing, portals), portals
 
 
 def plan_counted_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -476,7 +479,7 @@ def select_linked_pages(spark: SparkSession, root: str) -> DataFrame:
     """Stored second-portal pages reached along the pager chain, each once."""
     stored, portals = _pages_and_portals(spark, root)
     ot = stored.filter(F.col("source") == "ot")
-    outline = extract.page_outline(page_ops.ok_pages(ot), portals).dropDuplicates(PAGE_KEY)
+    outline = extract.page_outline(page_ops.ok_pages(ot), portals)
     keys = page_ops.distinct_fetches(ot.select("source", "crawl_id", "page_no", "fetched_at", "url", "http_status"))
     return page_ops.select_linked_pages(outline, keys).select("crawl_id", "page_no", "url")
 
@@ -496,7 +499,7 @@ def empty_page_detection(spark: SparkSession, root: str) -> DataFrame:
     candidates = stored.filter((F.col("http_status") == 200) & (F.col("page_no") >= 1)
                                & F.col("source").isin(enabled))
     return (extract.page_outline(candidates, portals).filter(F.col("cards") == 0)
-            .select("source", "crawl_id", "page_no", "fetched_at", "html_length").dropDuplicates(PAGE_KEY))
+            .select("source", "crawl_id", "page_no", "fetched_at", "html_length"))
 
 
 def olx_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -519,7 +522,7 @@ def _latest_page_run_date(spark: SparkSession, root: str):
 def daily_market_reports(spark: SparkSession, root: str, run_date=None, olx: bool = True, ot: bool = True,
                          report_root: str | None = None) -> DataFrame:
     """The daily run for one date (default: the latest with stored pages) with its six dated reports."""
-    run_date = run_date or _latest_page_run_date(spark, root)
+    run_date = run_date or _latest_page_run_date(spark, root) or dt.date.today()
     report_root = report_root or fresh_dir(spark, "reports")
     return daily.daily_market_reports(spark, root, run_date, report_root, olx, ot)
 
@@ -527,7 +530,7 @@ def daily_market_reports(spark: SparkSession, root: str, run_date=None, olx: boo
 def restart_daily_run(spark: SparkSession, root: str, run_date=None, olx: bool = True, ot: bool = True,
                       report_root: str | None = None) -> DataFrame:
     """Rerun a daily run: rewrite the date's missing, partial or stale reports only."""
-    run_date = run_date or _latest_page_run_date(spark, root)
+    run_date = run_date or _latest_page_run_date(spark, root) or dt.date.today()
     report_root = report_root or fresh_dir(spark, "reports")
     return daily.daily_market_reports(spark, root, run_date, report_root, olx, ot, restart=True)
 
@@ -535,7 +538,7 @@ def restart_daily_run(spark: SparkSession, root: str, run_date=None, olx: bool =
 def write_daily_snapshot(spark: SparkSession, root: str, run_date=None, report_root: str | None = None) -> DataFrame:
     """The six reports of one date's listing records (default: the latest date), under dated names."""
     records = _records(spark, root)
-    run_date = run_date or daily.latest_run_date(spark, records)
+    run_date = run_date or daily.latest_run_date(spark, records) or dt.date.today()
     report_root = report_root or fresh_dir(spark, "reports")
     day = records.filter(F.col("run_date") == F.lit(run_date).cast("date"))
     return daily.write_daily_reports(spark, day, report_root, run_date)
@@ -545,7 +548,7 @@ def market_reports(spark: SparkSession, root: str) -> DataFrame:
     """All six reports of the listing records at once, as one long table (report, rank, location, value)."""
     out = fresh_dir(spark, "reports")
     records = _records(spark, root)
-    written = daily.write_daily_reports(spark, records, out, daily.latest_run_date(spark, records))
+    written = daily.write_daily_reports(spark, records, out, daily.latest_run_date(spark, records) or dt.date.today())
     return daily.reports_long_table(spark, written)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatscope.session import work_dir
+
 from flatscope.operators.reports import QUANTILE_ACCURACY
 
 DECILES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
@@ -109,10 +111,12 @@ def exact_quantiles(df: DataFrame, group: str, value: str, quantiles: dict[str,
     its position in the block. Only the rows at the target ranks survive to
     the final aggregate. Rows with a null value are ignored.
     """
+    work_dir(df.sparkSession)
+    # Read twice below, so the partitions and row numbers are written down once.
     vals = df.filter(F.col(value).isNotNull()).select(group, F.col(value).alias("v"))
     parted = (vals.repartitionByRange(group, "v").sortWithinPartitions(group, "v")
               .withColumn("__part", F.spark_partition_id())
-              .withColumn("__mid", F.monotonically_increasing_id()))
+              .withColumn("__mid", F.monotonically_increasing_id()).checkpoint())
     blocks = parted.groupBy("__part", group).agg(
         F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"), F.sum("v").alias("__s"))
     # One row per (partition, group) block: small next to the values.

@@ -4,9 +4,7 @@ Two listings show the same flat when, on one run date, they agree on
 location, price and area and their titles match ignoring case and
 surrounding white space. Such listings share a *fingerprint*. No step pairs
 up all members of a fingerprint: clusters link every member to the group's
-smallest member only (a star spans the same component as the clique), and
-components are then found by iterated min-label steps with aggregates and
-joins, checkpointed to keep the lineage short.
+smallest member only: a star spans the same component as the clique.
 """
 
 from __future__ import annotations
@@ -15,11 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatscope.functions import text
-from flatscope.session import work_dir
-
-# Rounds of label propagation between convergence checks and checkpoints.
-ROUNDS_PER_CHECK = 2
-MAX_ROUNDS = 200
+from flatscope.operators.components import connected_components
 
 
 def title_key(title: Column) -> Column:
@@ -67,50 +61,12 @@ def star_edges(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(v, label) with label the smallest node of v's component.
-
-    Min-label propagation: each round a node takes the smallest label among
-    itself and its neighbours (a grouped min, combined map-side), followed by
-    pointer jumping (a node adopts its label's label), which halves path
-    lengths. Converged when no label changes.
-    """
-    spark = nodes.sparkSession
-    work_dir(spark)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.checkpoint(eager=True)
-    # Only nodes with an edge can change label; every other node is its own component.
-    active = both.select(F.col("a").alias("v")).distinct()
-    propagated = _propagate(both, active.select("v", F.col("v").alias("label")).checkpoint(eager=True))
-    return (nodes.select("v").join(propagated, "v", "left")
-            .select("v", F.coalesce(F.col("label"), F.col("v")).alias("label")))
-
-
-def _propagate(both: DataFrame, labels: DataFrame) -> DataFrame:
-    """Rounds of min-label propagation and pointer jumping until no label changes."""
-    for _ in range(0, MAX_ROUNDS, ROUNDS_PER_CHECK):
-        current = labels
-        for _ in range(ROUNDS_PER_CHECK):
-            neighbour = (both.join(current.withColumnRenamed("v", "b"), "b")
-                         .groupBy("a").agg(F.min("label").alias("n")))
-            stepped = (current.join(neighbour.withColumnRenamed("a", "v"), "v", "left")
-                       .select("v", F.least(F.col("label"), F.coalesce(F.col("n"), F.col("label"))).alias("label")))
-            jumped = (stepped.join(stepped.select(F.col("v").alias("label"), F.col("label").alias("l2")), "label", "left")
-                      .select("v", F.least(F.col("label"), F.coalesce(F.col("l2"), F.col("label"))).alias("label")))
-            current = jumped
-        current = current.checkpoint(eager=True)
-        changed = current.join(labels.withColumnRenamed("label", "old"), "v").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = current
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
-
-
 def same_flat_clusters(records: DataFrame) -> DataFrame:
     """Per (source, url): the smallest url of its cluster of same-flat links, and the cluster's size."""
     nodes, edges = star_edges(records)
-    labels = connected_components(nodes, edges)
+    tied = connected_components(edges)
+    labels = (nodes.join(tied.withColumnRenamed("node", "v"), "v", "left")
+              .select("v", F.coalesce(F.col("component"), F.col("v")).alias("label")))
     size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(size, "label")
             .select(F.col("v.source").alias("source"), F.col("v.url").alias("url"),
@@ -177,7 +133,8 @@ def portal_overlap_by_location(records: DataFrame, first: str = "olx", second: s
     (run_date, location, link) rows, all joined and aggregated by key.
     """
     fp = fingerprinted(records)
-    links = fp.select("run_date", "location", "source", "url").distinct()
+    links = (records.filter("url IS NOT NULL AND location IS NOT NULL")
+             .select("run_date", "location", "source", "url").distinct())
     per_portal = links.groupBy("run_date", "location").agg(
         F.count(F.when(F.col("source") == first, 1)).alias("olx_links"),
         F.count(F.when(F.col("source") == second, 1)).alias("ot_links"))
@@ -218,7 +175,8 @@ WITH fp AS (
   SELECT source, url, run_date, location, price, m2, {_strip_title_sql()} AS tkey
   FROM listing_records
   WHERE url IS NOT NULL AND location IS NOT NULL AND price IS NOT NULL AND m2 IS NOT NULL AND title IS NOT NULL),
-links AS (SELECT DISTINCT run_date, location, source, url FROM fp),
+links AS (SELECT DISTINCT run_date, location, source, url FROM listing_records
+          WHERE url IS NOT NULL AND location IS NOT NULL),
 pp AS (SELECT run_date, location, count(*) FILTER (WHERE source = 'olx') AS olx_links,
               count(*) FILTER (WHERE source = 'ot') AS ot_links FROM links GROUP BY 1, 2),
 a AS (SELECT DISTINCT run_date, location, price, m2, tkey, url FROM fp WHERE source = 'olx'),

@@ -126,15 +126,15 @@ def preview_listings(records: DataFrame, n: int = 5) -> DataFrame:
     return head.withColumn("is_first", rank == 1)
 
 
-def market_reports(listings: DataFrame) -> dict[str, DataFrame]:
-    """The six daily reports of one listing table, as lazy plans over the same input."""
+def market_reports(listings: DataFrame, exact: bool = False) -> dict[str, DataFrame]:
+    """The six daily reports of one listing table; ``exact`` gives the exact median, the same on every run."""
     return {
         "avg_price_per_m2": avg_price_per_m2(listings),
         "avg_price": avg_price(listings),
         "offer_count": offer_count(listings),
         "top_largest": top_largest(listings),
         "top_smallest": top_smallest(listings),
-        "listing_stats": listing_stats(listings),
+        "listing_stats": listing_stats(listings, exact=exact),
     }
 
 

@@ -57,7 +57,7 @@ def _order_columns(report: str) -> list:
 
 def report_frames(listings: DataFrame) -> dict[str, DataFrame]:
     """The six reports with their CSV column names, unordered (order is applied when written)."""
-    frames = reports.market_reports(listings)
+    frames = reports.market_reports(listings, exact=True)
     return {name: frames[name].toDF(*REPORT_HEADERS[name]) for name in REPORT_NAMES}
 
 
@@ -84,8 +84,9 @@ def _single_sorted(report: DataFrame, name: str) -> DataFrame:
     return single.sortWithinPartitions(*order) if order else single
 
 
-def _write_report(report: DataFrame, name: str, folder: str) -> None:
-    write_report_csv(report, folder, _order_columns(name))
+def write_report(report: DataFrame, name: str, folder: str) -> None:
+    """One CSV file with the report's header and row order."""
+    write_report_csv(report.toDF(*REPORT_HEADERS[name]), folder, _order_columns(name))
 
 
 def _positioned(df: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def _is_current(spark: SparkSession, report: DataFrame, name: str, folder: str)
     header = spark.read.text(path).limit(1).collect()
     if not header or header[0][0] != ",".join(REPORT_HEADERS[name]):
         return False
-    written = _positioned(spark.read.schema(report.schema).option("header", True).csv(path)).alias("w")
+    written = _positioned(spark.read.schema(report.schema).option("header", True).option("multiLine", True).csv(path)).alias("w")
     expected = _positioned(_single_sorted(report, name)).alias("e")
     same = F.lit(True)
     for c in report.columns:
@@ -147,7 +148,7 @@ def write_daily_reports(spark: SparkSession, listings: DataFrame, root: str, run
         for name, frame in report_frames(day).items():
             folder = report_folder(root, run_date, name)
             if not (only_if_stale and _is_current(spark, frame, name, folder)):
-                _write_report(frame, name, folder)
+                write_report(frame, name, folder)
             out.append((name, folder, sizes[name]))
     finally:
         day.unpersist()
@@ -184,7 +185,7 @@ def reports_long_table(spark: SparkSession, written: DataFrame) -> DataFrame:
     """
     frames = []
     for name, folder, _ in written.collect():
-        df = spark.read.option("header", True).option("inferSchema", False).csv(folder)
+        df = spark.read.option("header", True).option("multiLine", True).csv(folder)
         pos = F.monotonically_increasing_id()
         if name == "listing_stats":
             part = df.select(F.lit(name).alias("report"),

@@ -1,13 +1,12 @@
 """A portal's whole daily job: stored result pages -> deduplicated plausible listings.
 
 Pages are narrowed before any HTML is parsed: to the portal and status 200
-(pushed into the scan) and, when the successful crawls of the run are few
-enough to list (a checked bound), to those crawls by an IN filter that also
-reaches the scan. Beyond that bound the portal's pages are parsed and the
-parse output is filtered by a join instead. Each page is parsed once; the
-parse yields both the pager outline, which selects the pages, and the cards,
-which are then joined to the selected pages. No HTML is shuffled: every join
-after the parse runs on small card and key rows.
+(pushed into the scan), to one row per fetch, and to the successful crawls of
+the run. Each page is parsed once; the parse yields both the pager outline,
+which selects the pages, and the cards, which are then joined to the selected
+pages. The crawl table and the list of repeated fetches are small next to the
+pages, so Spark sends them to the scan; every join after the parse runs on
+small card and key rows.
 """
 
 from __future__ import annotations
@@ -18,14 +17,10 @@ from pyspark.sql import functions as F
 from flatscope.operators import cards, extract, pages
 from flatscope.plans.listings import build_listings
 from flatscope.session import fresh_dir
-from flatscope.sources.tables import Portal, load_portals, read_table
+from flatscope.sources.tables import Portal, load_portals, read_distinct_fetches, read_table
 
 CARD_KEY = ["crawl_id", "page_no", "fetched_at", "card_pos"]
 
-# Up to this many selected crawls are listed in the page scan's filter (pushed
-# down to Parquet); beyond it, pages are parsed and the cards filtered after.
-MAX_LISTED_CRAWLS = 10000
-
 
 def _successful(runs: DataFrame, source: str, run_date=None) -> DataFrame:
     ok = cards.successful_runs(runs.filter(F.col("source") == source))
@@ -43,13 +38,8 @@ def portal_cards(result_pages: DataFrame, runs: DataFrame, portals: dict[str, Po
     portal = portals[source]
     crawls = _successful(runs, source, run_date)
     stored = result_pages.filter((F.col("source") == source) & (F.col("http_status") == 200))
-    listed = _listed_crawls(crawls)
-    if listed is not None:
-        stored = stored.filter(F.col("crawl_id").isin(listed))
-    # Only small rows leave the parse; the crawl filter below runs on them.
-    parsed = (extract.parse_pages(stored, portals)
-              .join(crawls.select("crawl_id"), "crawl_id", "left_semi").persist())
-    outline = extract.outline_rows(parsed).dropDuplicates(["crawl_id", "page_no", "fetched_at"])
+    parsed = extract.parse_pages(stored.join(crawls.select("crawl_id"), "crawl_id", "left_semi"), portals).persist()
+    outline = extract.outline_rows(parsed)
     keys = stored.select("source", "crawl_id", "page_no", "fetched_at", "url", "http_status")
     if source == "olx":
         planned = pages.plan_counted_pages(outline.filter(F.col("page_no") == 0), portal)
@@ -58,23 +48,17 @@ def portal_cards(result_pages: DataFrame, runs: DataFrame, portals: dict[str, Po
     else:
         chosen = pages.select_linked_pages(outline, pages.distinct_fetches(keys)).select(
             "crawl_id", "page_no", "fetched_at")
-    found = (extract.card_rows(parsed).dropDuplicates(CARD_KEY)
+    found = (extract.card_rows(parsed)
              .join(chosen, ["crawl_id", "page_no", "fetched_at"], "left_semi")
              .join(crawls, "crawl_id"))
     return found, parsed
 
 
-def _listed_crawls(crawls: DataFrame) -> list[str] | None:
-    """The selected crawl ids when there are at most MAX_LISTED_CRAWLS of them, else None."""
-    ids = [r[0] for r in crawls.select("crawl_id").distinct().limit(MAX_LISTED_CRAWLS + 1).collect()]
-    return ids if len(ids) <= MAX_LISTED_CRAWLS else None
-
-
 def portal_listings(spark: SparkSession, root: str, source: str, run_date=None) -> DataFrame:
     portals = load_portals(spark, root)
     if source not in portals or not portals[source].can_extract:
         return _empty_listings(spark)
-    found, parsed = portal_cards(read_table(spark, root, "result_pages"),
+    found, parsed = portal_cards(read_distinct_fetches(spark, root),
                                  read_table(spark, root, "crawl_runs"), portals, source, run_date)
     try:
         return build_listings(spark, found, portals, CARD_KEY, fresh_dir(spark, f"{source}_listings"))

@@ -90,10 +90,6 @@ TABLE_SCHEMAS = {
     "portals": PORTALS_SCHEMA,
 }
 
-# A portal table is configuration: one row per portal. Reading more rows than
-# this means the path points at something else.
-MAX_PORTALS = 1000
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -143,21 +139,17 @@ def scan_result_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return distinct.filter(ok), distinct.filter(~ok | F.col("http_status").isNull())
 
 
-# Repeated page fetches dropped through a broadcast list when there are at
-# most this many (one file path and row number each); beyond it, repeats are
-# dropped by an ordinary dedup, which shuffles the pages.
-MAX_LISTED_REPEATS = 200_000
-
 FETCH_KEY = ["crawl_id", "page_no", "fetched_at"]
 
 
 def read_distinct_fetches(spark: SparkSession, root: str) -> DataFrame:
-    """Stored page fetches, each once, without moving page HTML when repeats are few.
+    """Stored page fetches, each once.
 
     Repeats are found from the key columns and each row's place in its file
     (``_metadata.file_path`` and ``row_index``); the HTML column is not read
-    for that. The first row of each key is kept and the others, when at most
-    MAX_LISTED_REPEATS, are removed by a broadcast anti-join on their place.
+    for that. The first row of each key is kept and the others are removed by an
+    anti-join on their place. Repeats are about a hundredth of the rows and two
+    small columns, so Spark sends them to the page scan and no HTML is moved.
     """
     path = table_path(root, "result_pages")
     raw = spark.read.parquet(path)
@@ -169,10 +161,7 @@ def read_distinct_fetches(spark: SparkSession, root: str) -> DataFrame:
     first = places.groupBy(*FETCH_KEY).agg(F.min("__place").alias("__first"))
     repeats = (places.join(first, FETCH_KEY).filter(F.col("__place") != F.col("__first"))
                .select("__place.__file", "__place.__row"))
-    if repeats.limit(MAX_LISTED_REPEATS + 1).count() > MAX_LISTED_REPEATS:
-        return raw.select(*cols).dropDuplicates(FETCH_KEY)
-    # Checked above: at most MAX_LISTED_REPEATS rows.
-    return located.join(F.broadcast(repeats), ["__file", "__row"], "left_anti").select(*cols)
+    return located.join(repeats, ["__file", "__row"], "left_anti").select(*cols)
 
 
 @dataclass(frozen=True)
@@ -201,11 +190,8 @@ class Portal:
 
 def load_portals(spark: SparkSession, root: str) -> dict[str, Portal]:
     """Portal configuration, read to the driver: it is one small row per portal."""
-    rows = read_table(spark, root, "portals").limit(MAX_PORTALS + 1).collect()
-    if len(rows) > MAX_PORTALS:
-        raise ValueError(f"portals holds more than {MAX_PORTALS} rows; it is not a portal table")
     portals = {}
-    for row in rows:
+    for row in read_table(spark, root, "portals").collect():
         values = row.asDict()
         values["enabled"] = bool(values["enabled"])
         portals[values["source"]] = Portal(**values)

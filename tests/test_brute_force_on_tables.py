@@ -85,15 +85,21 @@ def test_relisting_chains_match_python(spark, data_root, sf):
     assert got == want
 
 
-def test_underpriced_flags_match_location_means(spark, data_root):
+def test_underpriced_flags_match_means_of_location_and_size(spark, data_root):
     rows = [r for r in _records(spark, data_root)
             if r["location"] is not None and r["m2"] is not None and r["m2"] > 0
             and r["price_per_m2"] is not None and r["price_per_m2"] > 0]
-    sums = {}
+    alike = {}
     for r in rows:
-        s, n = sums.get(r["location"], (0.0, 0))
-        sums[r["location"]] = (s + r["price_per_m2"], n + 1)
-    want = {r["record_id"] for r in rows if r["price_per_m2"] / (sums[r["location"]][0] / sums[r["location"]][1]) < 0.7}
+        for kind in ((r["location"],), (r["location"], r["m2"] // 10)):
+            alike.setdefault(kind, []).append(r)
+
+    def expected(r):
+        near = alike[r["location"], r["m2"] // 10]
+        group = near if len({x["run_date"] for x in near}) >= 2 else alike[r["location"],]
+        return sum(x["price_per_m2"] for x in group) / len(group)
+
+    want = {r["record_id"] for r in rows if r["price_per_m2"] / expected(r) < 0.7}
     got = {r.record_id: r for r in jobs.underpriced_listings(spark, f"{data_root}/sf0.01").collect()}
     assert set(got) == want
     assert all(math.isfinite(r.predicted_price_per_m2) and r.ratio < 0.7 for r in got.values())

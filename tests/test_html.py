@@ -67,3 +67,11 @@ def test_pages_without_cards_do_not_fail():
     for page in ["", "<html><body><p>503 Service Unavailable</body></html>", "<div class='css-1apmciz'",
                  "</div></div><li><li>"]:
         assert OLX.cards(h.parse(page)) == [] or isinstance(OLX.cards(h.parse(page)), list)
+
+
+def test_deeply_nested_card_and_unknown_sections():
+    from flatscope.functions import html
+
+    deep = "<b>" * 3000 + "x" + "</b>" * 3000
+    assert html.serialize(html.parse(f"<p>{deep}</p>").children[0]) == f"<p>{deep}</p>"
+    assert [n.tag for n in html.parse("<i></i><![x[y]]><u></u>").children if not isinstance(n, str)] == ["i", "u"]

@@ -4,7 +4,7 @@ import datetime as dt
 
 from flatscope import jobs
 from flatscope.plans import portal_runs
-from flatscope.sources.tables import load_portals, read_table
+from flatscope.sources.tables import load_portals, read_distinct_fetches, read_table
 
 
 def _plan(df):
@@ -36,17 +36,20 @@ def test_portal_job_shuffles_no_html(spark, data_root):
     root = f"{data_root}/sf0.01"
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     portals = load_portals(spark, root)
-    found, parsed = portal_runs.portal_cards(read_table(spark, root, "result_pages"),
+    found, parsed = portal_runs.portal_cards(read_distinct_fetches(spark, root),
                                              read_table(spark, root, "crawl_runs"), portals, "olx",
                                              dt.date(2026, 5, 21))
     try:
         plan = _plan(found)
         for line in plan.splitlines():
-            if "Exchange" in line and "RoundRobin" not in line:
+            if "Exchange" in line:
                 assert "html" not in line
-        # The day's crawls are listed in the page scan's filter, pushed down to Parquet
-        # (a list of one crawl becomes an equality).
-        assert "In(crawl_id" in plan or "EqualTo(crawl_id" in plan
     finally:
         parsed.unpersist()
         spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_card_explosion_shuffles_no_page(spark, data_root):
+    plan = _plan(jobs.explode_cards(spark, f"{data_root}/sf0.01"))
+    assert "RoundRobin" not in plan
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "html" in line]

@@ -53,14 +53,6 @@ def test_distinct_fetches_from_file_places(spark, scratch):
     got = tables.read_distinct_fetches(spark, root)
     assert got.count() == 40
     assert got.groupBy("crawl_id", "page_no", "fetched_at").count().filter(F.col("count") > 1).count() == 0
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan or "broadcast" in plan.lower()
-    before = tables.MAX_LISTED_REPEATS
-    tables.MAX_LISTED_REPEATS = 3
-    try:
-        assert tables.read_distinct_fetches(spark, root).count() == 40
-    finally:
-        tables.MAX_LISTED_REPEATS = before
 
 
 def test_page_files_read_as_result_pages(spark, scratch, data_root):

@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from flatscope.sources.tables import CRAWL_RUNS_SCHEMA, OFFER_CARDS_SCHEMA, PORTALS_SCHEMA
+from flatscope.sources.tables import CRAWL_RUNS_SCHEMA, OFFER_CARDS_SCHEMA, PORTALS_SCHEMA, RESULT_PAGES_SCHEMA
 from flatscope.streaming import jobs as sj
 
 T0 = dt.datetime(2026, 5, 1, 8, 0, 0)
@@ -73,3 +73,25 @@ def test_listing_stream_counts_late_rows_once(spark, scratch):
     _land(spark, landing, 1, [_card(7, "c1", 0, 240, 500000), _card(8, "c1", 1, 241, 510000)])
     rows = sj.run_cards_to_listings(spark, landing + "/*", root, out).collect()
     assert sorted((r.run_date.day, r.price) for r in rows) == [(1, 500000.0), (1, 510000.0), (3, 450000.0)]
+
+
+def test_cards_and_pages_count_however_late(spark, scratch):
+    root = _root(spark, scratch)
+    landing = os.path.join(scratch, "landing")
+    _land(spark, landing, 0, [_card(1, "c2", 700, 701, 500000), _card(2, "c2", 701, 702, 500000)])
+    sj.run_crawl_progress(spark, landing + "/*", os.path.join(scratch, "progress"))
+    # Scraped four weeks before the newest card, and delivered twice.
+    _land(spark, landing, 1, [_card(3, "c1", 0, 480, 400000), _card(3, "c1", 0, 480, 400000), _card(4, "c1", 1, 2, 300000)])
+    got = {r.crawl_id: (r.cards, r.late_cards)
+           for r in sj.run_crawl_progress(spark, landing + "/*", os.path.join(scratch, "progress")).collect()}
+    assert got == {"c1": (2, 1), "c2": (2, 0)}
+
+    # Result pages made up for the test; the second one lands three days behind the first.
+    page = '<div class="d"><h2>Flat</h2></div><![x[y]]><div class="d"><h2>Other</h2></div>'
+    pages = os.path.join(scratch, "pages")
+    for i, hours in enumerate((72, 0)):
+        rows = [("ot", f"c{i}", 1, "u", T0 + dt.timedelta(hours=hours), 200, page)] * 2
+        spark.createDataFrame(rows, RESULT_PAGES_SCHEMA).coalesce(1).write.parquet(os.path.join(pages, str(i)))
+        found = sj.run_page_extraction(spark, pages + "/*", root, os.path.join(scratch, "cards"))
+    assert sorted((r.crawl_id, r.title) for r in found.collect()) == [
+        (c, t) for c in ("c0", "c1") for t in ("Flat", "Other")]
