@@ -425,7 +425,6 @@ def _pages_and_portals(spark: SparkSession, root: str):
 
 
 CARD_KEY = ["crawl_id", "page_no", "fetched_at", "card_pos"]
-PAGE_KEY = ["crawl_id", "page_no", "fetched_at"]
 
 
 def explode_cards(spark: SparkSession, root: str) -> DataFrame:

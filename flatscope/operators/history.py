@@ -66,7 +66,7 @@ def delisted_offers(records: DataFrame) -> DataFrame:
         F.max("run_date").alias("last_seen"),
         F.max_by("day_price", "run_date").alias("last_price"))
     # One row per portal.
-    latest = records.groupBy("source").agg(F.max("run_date").alias("latest"))
+    latest = per_url.groupBy("source").agg(F.max("last_seen").alias("latest"))
     return (per_url.join(latest, "source")
             .filter(F.col("last_seen") < F.col("latest"))
             .select("source", "url", "last_seen", "last_price",
@@ -161,7 +161,7 @@ DELISTED_OFFERS_SQL = f"""
 WITH d AS ({_OFFER_DAYS_SQL}),
 u AS (SELECT source, url, min(run_date) AS first_seen, max(run_date) AS last_seen,
              (array_agg(day_price ORDER BY run_date DESC))[1] AS last_price FROM d GROUP BY 1, 2),
-latest AS (SELECT source, max(run_date) AS latest FROM listing_records GROUP BY source)
+latest AS (SELECT source, max(run_date) AS latest FROM listing_records WHERE url IS NOT NULL GROUP BY source)
 SELECT u.source, u.url, u.last_seen, u.last_price,
        CAST(date_diff('day', u.first_seen, u.last_seen) + 1 AS INTEGER) AS days_listed
 FROM u JOIN latest USING (source) WHERE u.last_seen < latest.latest
