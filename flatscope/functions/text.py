@@ -32,6 +32,13 @@ ASK_FOR_PRICE = "Zapytajocenę"
 NEW_PRICE = "Nowacena"
 REGION_NOT_SPECIFIED = " (region not specified)"
 
+# Date words of the portals, in lower case.
+REFRESHED = "odświeżono dnia "
+TODAY = "dzisiaj|dziś"
+YESTERDAY = "wczoraj"
+MONTHS = ["stycznia", "lutego", "marca", "kwietnia", "maja", "czerwca", "lipca", "sierpnia",
+          "września", "października", "listopada", "grudnia"]
+
 # The city name length the location rule assumes.
 CITY_LENGTH = 6
 
@@ -50,6 +57,11 @@ def collapse_ws(x: Column) -> Column:
     return F.trim(F.regexp_replace(x, _WS_RUN_PATTERN, " "))
 
 
+def remove_ws(x: Column) -> Column:
+    """The text without any Unicode white space."""
+    return F.regexp_replace(x, _WS_RUN_PATTERN, "")
+
+
 def to_number(x: Column) -> Column:
     """A strict decimal literal to double; anything else gives null."""
     return F.regexp_extract(x, _NUMBER_PATTERN, 1).try_cast("double")
@@ -128,7 +140,30 @@ def split_date_part(location_text: Column, strip: bool = True) -> Column:
     return F.substring(x, F.instr(x, "-") + 1, 2**31 - 1)
 
 
-def normalize_location(text: Column, city_length: int = CITY_LENGTH) -> Column:
+def date_words(date_text: Column) -> Column:
+    """What follows the last '-' of a date text (all of it if none), in lower case and with single spaces."""
+    return F.lower(collapse_ws(F.substring_index(date_text, "-", -1)))
+
+
+def posted_on(words: Column, run_date: Column) -> Column:
+    """The date that ``date_words`` name, seen on ``run_date``; null for other words and impossible dates."""
+    day = F.regexp_replace(words, rf"\A{REFRESHED}", "")
+    time = r"( o [0-9]{2}:[0-9]{2})?\z"
+    numeric = r"\A([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})\z"
+    named = r"\A([0-9]{1,2}) (\S+) ([0-9]{4})\z"
+    month = F.array_position(F.lit(MONTHS), F.regexp_extract(day, named, 2))
+
+    def date(pattern: str, month: Column) -> Column:
+        parts = F.regexp_extract(day, pattern, 3), month.cast("string"), F.regexp_extract(day, pattern, 1)
+        return F.concat_ws("-", *parts).try_cast("date")
+
+    return (F.when(day.rlike(rf"\A({TODAY}){time}"), run_date)
+            .when(day.rlike(rf"\A{YESTERDAY}{time}"), F.date_sub(run_date, 1))
+            .when(day.rlike(numeric), date(numeric, F.regexp_extract(day, numeric, 2)))
+            .when(day.rlike(named), date(named, month)))
+
+
+def normalize_location(text: Column, city_length: int | Column = CITY_LENGTH) -> Column:
     """Bring a location to 'City, district' assuming a city name of ``city_length`` characters.
 
     Short texts get the 'region not specified' suffix; a comma right after the

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatscope.functions import text
-from flatscope.operators import analytics, cards, extract, history, matching, model, ordering, quality, reports
+from flatscope.operators import analytics, cards, extract, history, matching, model, offers, ordering, quality, reports
 from flatscope.operators import pages as page_ops
-from flatscope.plans import daily, portal_runs
+from flatscope.plans import configured_portals, daily, portal_runs, restatements
 from flatscope.plans.listings import LISTINGS_TABLE_SCHEMA
 from flatscope.session import fresh_dir
+from flatscope.sinks.card_csv import read_cards_csv, write_cards_csv
 from flatscope.sinks.files import read_back, write_quarantine, write_table
-from flatscope.sources.tables import LISTING_FIELDS, load_portals, read_distinct_fetches, read_table
+from flatscope.sources.tables import (LISTING_FIELDS, load_portals, read_distinct_fetches,
+                                      read_latest_portal_pages, read_table)
 from flatscope.sources.tables import load_listing_records as read_listing_records
 
 
@@ -211,6 +213,30 @@ def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("n") / F.col("total")).alias("share")))
 
 
+def raw_cards_csv(spark: SparkSession, root: str, csv_root: str | None = None) -> DataFrame:
+    """All offer cards saved as CSV files in ``<csv_root>/offer_cards``, each card_id once, and read back."""
+    out = f"{csv_root or fresh_dir(spark, 'csv')}/offer_cards"
+    write_cards_csv(read_table(spark, root, "offer_cards").dropDuplicates(["card_id"]), out)
+    return read_cards_csv(spark, out)
+
+
+def report_restatements(spark: SparkSession, root: str, report_root: str | None = None) -> DataFrame:
+    """Per day and location: what late cards changed since the first report; changed days are published again.
+
+    The reports are in ``<report_root>/location_reports``. Without a
+    ``report_root`` there are no earlier ones, so all first editions are written before.
+    """
+    editions = restatements.location_editions(_counted_cards(spark, root), load_portals(spark, root))
+    out = fresh_dir(spark, "report_restatements")
+    write_table(editions, out)
+    editions = read_back(spark, out)
+    folder = f"{report_root or fresh_dir(spark, 'reports')}/location_reports"
+    if report_root is None:
+        restatements.publish_edition(editions, "first", folder)
+    restatements.republish_restated(editions, folder)
+    return editions.select("run_date", "location", "offers_first", "offers_final", "avg_first", "avg_final", "restated")
+
+
 def promoted_card_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Offer links repeated on several pages of one crawl."""
     return quality.promoted_card_repeats(read_table(spark, root, "offer_cards"))
@@ -407,6 +433,21 @@ def offer_history_upsert(spark: SparkSession, root: str) -> DataFrame:
     return history.offer_history_upsert(_records(spark, root), fresh_dir(spark, "offer_history"))
 
 
+def offer_posting_dates(spark: SparkSession, root: str) -> DataFrame:
+    """When each record's offer was posted or refreshed, and its age in days."""
+    return offers.offer_posting_dates(_records(spark, root))
+
+
+def comparable_offers(spark: SparkSession, root: str) -> DataFrame:
+    """For each offer, the five offers of its portal and location that are nearest in floor area."""
+    return offers.comparable_offers(_records(spark, root))
+
+
+def matched_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Asking-price index per location and day over the followed flats, each compared only with itself."""
+    return offers.matched_price_index(read_table(spark, root, "listing_history"))
+
+
 # --------------------------------------------------------------- result pages
 
 
@@ -511,6 +552,13 @@ def ot_listings(spark: SparkSession, root: str) -> DataFrame:
     return portal_runs.ot_listings(spark, root)
 
 
+def configured_portal_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The whole job from stored pages to listings for all portals that have a configuration row."""
+    return configured_portals.configured_portal_listings(
+        spark, read_latest_portal_pages(spark, root), read_table(spark, root, "portal_rules"),
+        fresh_dir(spark, "configured_portals"))
+
+
 def _latest_page_run_date(spark: SparkSession, root: str):
     """The latest run date of a successful crawl that has stored pages."""
     runs = cards.successful_runs(read_table(spark, root, "crawl_runs"))

@@ -298,7 +298,7 @@ REJECT_MALFORMED_SQL = f"WITH {CLEANED_CARDS_SQL} SELECT card_id, source, reason
 FILTER_PLAUSIBLE_SQL = (f"WITH {CLEANED_CARDS_SQL} SELECT {_CONFORMED_COLUMNS_SQL} FROM reasoned "
                         "WHERE reason IS NULL AND price_per_m2 > 1000 AND m2 > 15")
 
-_COUNTED_SQL = f"""{CLEANED_CARDS_SQL},
+COUNTED_SQL = f"""{CLEANED_CARDS_SQL},
 runs AS (SELECT crawl_id, run_date FROM crawl_runs WHERE lower({_strip_sql('status')}) = 'success'),
 counted AS (SELECT r.*, runs.run_date FROM reasoned r JOIN runs USING (crawl_id)),
 staged AS (
@@ -306,12 +306,12 @@ staged AS (
                  WHEN NOT (price_per_m2 > 1000 AND m2 > 15) THEN 'implausible' ELSE 'plausible' END AS stage
   FROM counted)"""
 
-CARDS_TO_LISTINGS_SQL = f"""WITH {_COUNTED_SQL}
+CARDS_TO_LISTINGS_SQL = f"""WITH {COUNTED_SQL}
 SELECT DISTINCT source, run_date, location, price, m2, price_per_m2, date_text_c AS date_text,
        title_c AS title, url
 FROM staged WHERE stage = 'plausible'"""
 
-CARD_FUNNEL_COUNTS_SQL = f"""WITH {_COUNTED_SQL},
+CARD_FUNNEL_COUNTS_SQL = f"""WITH {COUNTED_SQL},
 per_listing AS (
   SELECT source, run_date, stage, count(*) AS n
   FROM staged GROUP BY source, run_date, location, price, m2, price_per_m2, date_text_c, title_c, url, stage)
@@ -322,7 +322,7 @@ SELECT source, run_date, sum(n)::BIGINT AS cards,
        count(*) FILTER (WHERE stage = 'plausible')::BIGINT AS listings
 FROM per_listing GROUP BY source, run_date"""
 
-REJECT_REASON_SUMMARY_SQL = f"""WITH {_COUNTED_SQL},
+REJECT_REASON_SUMMARY_SQL = f"""WITH {COUNTED_SQL},
 per_day AS (SELECT source, run_date, count(*) AS total FROM staged GROUP BY 1, 2)
 SELECT s.source, s.run_date, s.reason, count(*) AS rejected, count(*) / max(p.total) AS share
 FROM staged s JOIN per_day p USING (source, run_date)

@@ -30,9 +30,9 @@ def ok_pages(pages: DataFrame) -> DataFrame:
     return pages.filter(F.col("http_status") == 200)
 
 
-def latest_ok_fetch(pages: DataFrame) -> DataFrame:
-    """(crawl_id, page_no, fetched_at, url) of the latest status-200 fetch of each stored page."""
-    return (ok_pages(pages).groupBy("crawl_id", "page_no")
+def latest_fetch(pages: DataFrame) -> DataFrame:
+    """(crawl_id, page_no, fetched_at, url) of the latest fetch of each page in ``pages``."""
+    return (pages.groupBy("crawl_id", "page_no")
             .agg(F.max_by("url", "fetched_at").alias("url"), F.max("fetched_at").alias("fetched_at")))
 
 
@@ -40,6 +40,20 @@ def _as_page_number(label):
     return F.when(label.rlike(WHOLE_NUMBER), label.try_cast("int"))
 
 
+def announced_pages(landing_outline: DataFrame) -> DataFrame:
+    """(crawl_id, n) with the landing page's last pager label read as a number, where that is above 1."""
+    last = F.try_element_at(F.col("labels"), F.lit(-1))
+    return landing_outline.select("crawl_id", _as_page_number(last).alias("n")).filter(F.col("n") > 1)
+
+
+def read_counted_pages(outline: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``stored`` for pages 1 .. N-1 of each crawl, whatever number its landing page announces."""
+    announced = (announced_pages(outline.filter(F.col("page_no") == 0))
+                 .groupBy("crawl_id").agg(F.max("n").alias("n")))
+    return (stored.join(announced, "crawl_id")
+            .filter((F.col("page_no") >= 1) & (F.col("page_no") < F.col("n"))).select(*stored.columns))
+
+
 def plan_counted_pages(landing_outline: DataFrame, portal: Portal) -> DataFrame:
     """Pages 1 .. N-1 of each crawl, N being the landing page's last pager label read as a number.
 
@@ -47,10 +61,7 @@ def plan_counted_pages(landing_outline: DataFrame, portal: Portal) -> DataFrame:
     of the portal. A missing pager or a last label that is not a number gives
     no pages; N of 1 gives none.
     """
-    last = F.try_element_at(F.col("labels"), F.lit(-1))
-    n = _as_page_number(last)
-    planned = (landing_outline.select("crawl_id", n.alias("n"))
-               .filter(F.col("n") > 1)
+    planned = (announced_pages(landing_outline)
                .select("crawl_id", F.explode(F.sequence(F.lit(1), F.col("n") - 1)).alias("page_no"))
                .distinct())
     prefix = f"{portal.base_url or ''}{portal.list_path or ''}?{portal.page_param or ''}="
@@ -62,11 +73,11 @@ def select_linked_pages(outline: DataFrame, fetches: DataFrame) -> DataFrame:
     """Stored pages reached along the pager chain of each crawl.
 
     ``outline``: page outlines of the portal's status-200 fetches.
-    ``fetches``: the portal's distinct fetches (all statuses).
+    ``fetches``: the portal's distinct fetches, of the statuses that may be returned.
     A page j is good when it is stored with status 200 and shows label j+2.
     The chain stops at the smallest page number >= 0 that is not good; the
     kept pages are 1 .. stop, those stored are returned with the url of their
-    latest status-200 fetch.
+    latest fetch. The last of them may be stored with an error status only.
     """
     shows = F.array_contains(F.col("labels"), (F.col("page_no") + 2).cast("string"))
     good = outline.filter(shows).select("crawl_id", "page_no").distinct()
@@ -76,7 +87,7 @@ def select_linked_pages(outline: DataFrame, fetches: DataFrame) -> DataFrame:
                   .unionByName(good.select("crawl_id", (F.col("page_no") + 1).alias("page_no"))))
     stop = (candidates.join(good, ["crawl_id", "page_no"], "left_anti")
             .groupBy("crawl_id").agg(F.min("page_no").alias("stop")))
-    stored = latest_ok_fetch(fetches)
+    stored = latest_fetch(fetches)
     return (stored.join(stop, "crawl_id")
             .filter((F.col("page_no") >= 1) & (F.col("page_no") <= F.col("stop")))
             .select("crawl_id", "page_no", "url", "fetched_at"))

@@ -35,16 +35,14 @@ def portal_cards(result_pages: DataFrame, runs: DataFrame, portals: dict[str, Po
 
     The caller unpersists the parse when done with the cards.
     """
-    portal = portals[source]
     crawls = _successful(runs, source, run_date)
     stored = result_pages.filter((F.col("source") == source) & (F.col("http_status") == 200))
     parsed = extract.parse_pages(stored.join(crawls.select("crawl_id"), "crawl_id", "left_semi"), portals).persist()
     outline = extract.outline_rows(parsed)
     keys = stored.select("source", "crawl_id", "page_no", "fetched_at", "url", "http_status")
     if source == "olx":
-        planned = pages.plan_counted_pages(outline.filter(F.col("page_no") == 0), portal)
-        chosen = (pages.latest_ok_fetch(keys).select("crawl_id", "page_no", "fetched_at")
-                  .join(planned.select("crawl_id", "page_no"), ["crawl_id", "page_no"], "left_semi"))
+        chosen = pages.read_counted_pages(outline, pages.latest_fetch(keys)).select(
+            "crawl_id", "page_no", "fetched_at")
     else:
         chosen = pages.select_linked_pages(outline, pages.distinct_fetches(keys)).select(
             "crawl_id", "page_no", "fetched_at")

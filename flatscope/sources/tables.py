@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,8 +82,33 @@ PORTALS_SCHEMA = T.StructType(
     + [T.StructField("enabled", T.BooleanType())]
 )
 
+PORTAL_RULES_SCHEMA = T.StructType(
+    [T.StructField(name, T.StringType()) for name in (
+        "source", "base_url", "paging", "pager_selector", "card_selector", "title_selector", "price_selector",
+        "location_selector", "date_selector", "area_selector", "link_selector", "link_prefix",
+    )]
+    + [T.StructField("drop_texts", T.ArrayType(T.StringType())), T.StructField("decimal_mark", T.StringType()),
+       T.StructField("city_length", T.IntegerType()), T.StructField("enabled", T.BooleanType())]
+)
+
+PORTAL_PAGES_SCHEMA = T.StructType(
+    [
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("crawl_id", T.LongType()),
+        T.StructField("run_date", T.DateType()),
+        T.StructField("page_no", T.IntegerType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("html", T.StringType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "listing_records": LISTING_SCHEMA,
+    "listing_history": LISTING_SCHEMA,
+    "portal_rules": PORTAL_RULES_SCHEMA,
+    "portal_pages": PORTAL_PAGES_SCHEMA,
     "result_pages": RESULT_PAGES_SCHEMA,
     "offer_cards": OFFER_CARDS_SCHEMA,
     "crawl_runs": CRAWL_RUNS_SCHEMA,
@@ -142,26 +167,38 @@ def scan_result_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 FETCH_KEY = ["crawl_id", "page_no", "fetched_at"]
 
 
-def read_distinct_fetches(spark: SparkSession, root: str) -> DataFrame:
-    """Stored page fetches, each once.
+def _one_row_per_key(spark: SparkSession, root: str, name: str, key: list[str], where: Column,
+                     best: list[Column]) -> DataFrame:
+    """The stored rows that satisfy ``where``, one per key: the least by ``best``, then by place.
 
-    Repeats are found from the key columns and each row's place in its file
-    (``_metadata.file_path`` and ``row_index``); the HTML column is not read
-    for that. The first row of each key is kept and the others are removed by an
-    anti-join on their place. Repeats are about a hundredth of the rows and two
-    small columns, so Spark sends them to the page scan and no HTML is moved.
+    The other rows are found from the key columns and each row's place in its
+    file (``_metadata.file_path`` and ``row_index``), without reading any page,
+    and removed by an anti-join on their place. They are a few of all rows and
+    two small columns, so Spark sends them to the page scan and no HTML is moved.
     """
-    path = table_path(root, "result_pages")
+    schema = TABLE_SCHEMAS[name]
+    path = table_path(root, name)
     raw = spark.read.parquet(path)
-    _check_types(raw, RESULT_PAGES_SCHEMA, path)
-    cols = [F.col(f.name) for f in RESULT_PAGES_SCHEMA.fields]
-    located = raw.select(*cols, F.col("_metadata.file_path").alias("__file"),
-                         F.col("_metadata.row_index").alias("__row"))
-    places = located.select(*FETCH_KEY, F.struct("__file", "__row").alias("__place"))
-    first = places.groupBy(*FETCH_KEY).agg(F.min("__place").alias("__first"))
-    repeats = (places.join(first, FETCH_KEY).filter(F.col("__place") != F.col("__first"))
-               .select("__place.__file", "__place.__row"))
-    return located.join(repeats, ["__file", "__row"], "left_anti").select(*cols)
+    _check_types(raw, schema, path)
+    cols = [F.col(f.name) for f in schema.fields]
+    located = raw.filter(where).select(*cols, F.col("_metadata.file_path").alias("__file"),
+                                       F.col("_metadata.row_index").alias("__row"))
+    places = located.select(*key, F.struct(*best, "__file", "__row").alias("__place"))
+    first = places.groupBy(*key).agg(F.min("__place").alias("__first"))
+    others = (places.join(first, key).filter(F.col("__place") != F.col("__first"))
+              .select("__place.__file", "__place.__row"))
+    return located.join(others, ["__file", "__row"], "left_anti").select(*cols)
+
+
+def read_distinct_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Stored page fetches, each once."""
+    return _one_row_per_key(spark, root, "result_pages", FETCH_KEY, F.lit(True), [])
+
+
+def read_latest_portal_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Stored pages of the configured portals: of each page's status-200 fetches the one with the greatest id."""
+    return _one_row_per_key(spark, root, "portal_pages", ["source", "crawl_id", "page_no"],
+                            F.col("http_status") == 200, [(-F.col("fetch_id")).alias("__age")])
 
 
 @dataclass(frozen=True)
