@@ -39,11 +39,13 @@ def test_linked_pages_chain(spark):
     assert got == [("a", 1), ("a", 2)]
 
 
-def test_linked_pages_stop_at_missing_page(spark):
+def test_linked_pages_stop_at_error_page(spark):
     outline = _outline(spark, [("a", 0, ["2"]), ("a", 2, ["4"]), ("a", 3, ["5"])])
     fetches = _fetches(spark, [("a", 0, 200), ("a", 1, 503), ("a", 2, 200), ("a", 3, 200)])
     got = sorted((r.crawl_id, r.page_no) for r in pages.select_linked_pages(outline, fetches).collect())
-    assert got == []  # page 1 is kept but not stored with status 200; the chain stops there
+    assert got == [("a", 1)]  # page 1 is reached and stored, but its error page shows no label: the chain stops there
+    fetches = fetches.filter("page_no <> 1")
+    assert pages.select_linked_pages(outline, fetches).count() == 0
 
 
 def test_extraction_from_pages_equals_extraction_from_card_markup(spark, data_root):
