@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flatscope.session import work_dir
 
 BLOCK = 65_536  # vectors that are searched at once
-QUERIES = 64
+QUERIES = 256
 
 
 def quantised(embedding: Column, scale: int = 256) -> Column:
@@ -92,6 +92,13 @@ def top_rows(slices: list[np.ndarray], rows: np.ndarray, ids: np.ndarray, k: int
     return np.concatenate([chosen, tied])
 
 
+def sums_at(slices: list[np.ndarray], at: np.ndarray) -> np.ndarray:
+    """The sums at the given positions, put together from their digits."""
+    word, bit = at // 64, (at % 64).astype(np.uint64)
+    return sum((((bitmap[word] >> bit) & np.uint64(1)).astype(np.int64) << digit
+                for digit, bitmap in enumerate(slices) if bitmap is not None), np.zeros(len(at), np.int64))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256) -> DataFrame:
     """query_id, rank (from 1), vec_id and score: the k vectors with the highest inner product for each query.
 
@@ -123,10 +130,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256
                 slices = bit_slices(flat, low, digits)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([int(d)], pa.int32()), pa.array([part.column("vec_id").cast(pa.int64()).to_numpy().tobytes()], pa.binary()),
-                     pa.array([slices.tobytes()], pa.binary()), pa.array([flat.astype(np.int64).tobytes()], pa.binary())],
-                    ["dims", "ids", "slices", "vectors"])
+                     pa.array([slices.tobytes()], pa.binary())],
+                    ["dims", "ids", "slices"])
 
-    index = rows.mapInArrow(indexed, "dims int, ids binary, slices binary, vectors binary")
+    index = rows.mapInArrow(indexed, "dims int, ids binary, slices binary")
     # Each piece of the index goes to one block; each block meets each group of queries once.
     index = (index.withColumn("block", F.pmod(F.xxhash64("ids"), F.lit(n_blocks)).cast("int"))
              .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))))
@@ -140,8 +147,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256
             ids = [np.frombuffer(x, np.int64) for x in left["ids"].to_pylist()]
             words = [-(-len(x) // 64) for x in ids]
             spread_ids = np.concatenate([np.pad(x, (0, 64 * w - len(x))) for x, w in zip(ids, words)])
-            own = np.concatenate([np.pad(np.frombuffer(v, np.int64).reshape(-1, d), ((0, 64 * w - len(x)), (0, 0)))
-                                  for v, x, w in zip(left["vectors"].to_pylist(), ids, words)])
             taken = np.concatenate([np.arange(64 * w) < len(x) for x, w in zip(ids, words)])
             slices = np.concatenate([np.frombuffer(s, np.uint64).reshape(d, digits, w)
                                      for s, w in zip(left["slices"].to_pylist(), words)], axis=2)
@@ -149,8 +154,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256
             for query_id, q in zip(right["vec_id"].to_pylist(), right["q"].to_pylist()):
                 q = np.array(q, np.int64)
                 rows = np.packbits(taken & (spread_ids != query_id), bitorder="little").view(np.uint64)
-                at = top_rows(_sum_slices(slices, opposite, q), rows, spread_ids, k)
-                out += [(query_id, int(spread_ids[i]), int(own[i] @ q)) for i in at]
+                sums = _sum_slices(slices, opposite, q)
+                at = top_rows(sums, rows, spread_ids, k)
+                # Back from the raised components, and from the opposites where q is negative.
+                scores = sums_at(sums, at) + low * int(q.sum()) + (2**digits - 1) * int(q[q < 0].sum())
+                out += zip([query_id] * len(at), spread_ids[at].tolist(), scores.tolist())
         return pa.table({"query_id": pa.array([x[0] for x in out], pa.int64()), "vec_id": pa.array([x[1] for x in out], pa.int64()),
                          "score": pa.array([x[2] for x in out], pa.int64())})
 
