@@ -82,7 +82,7 @@ def relisted_offer_chains(records: DataFrame, max_gap_days: int = 30) -> DataFra
     continues the chain (a relisting, or a parallel copy of the same offer);
     a longer gap starts a new chain. One row per chain: the portal, the flat identity,
     the first link, the number of links, first and last sighting, days on
-    market across all links and the span from first to last sighting.
+    which any of the links was live and the span from first to last sighting.
     The offer history is first reduced to one row per link, so each flat's
     window holds one row per link, not per sighting.
     """
@@ -91,7 +91,7 @@ def relisted_offer_chains(records: DataFrame, max_gap_days: int = 30) -> DataFra
     links = (records.filter(ok)
              .groupBy("source", "location", "m2", title_key(F.col("title")).alias("tkey"), "url")
              .agg(F.min("run_date").alias("first_seen"), F.max("run_date").alias("last_seen"),
-                  F.countDistinct("run_date").alias("days_seen")))
+                  F.collect_set("run_date").alias("days")))
     flat = ["source", "location", "m2", "tkey"]
     w = Window.partitionBy(*flat).orderBy("first_seen", "url")
     prev_last = F.max("last_seen").over(w.rowsBetween(Window.unboundedPreceding, -1))
@@ -100,11 +100,15 @@ def relisted_offer_chains(records: DataFrame, max_gap_days: int = 30) -> DataFra
                           | (F.datediff("first_seen", "prev_last") > max_gap_days)))
     chained = starts.withColumn("chain_no", F.sum(F.col("new_chain").cast("int")).over(
         w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (chained.groupBy(*flat, "chain_no")
-            .agg(F.min_by("url", F.struct("first_seen", "url")).alias("first_url"),
-                 F.count(F.lit(1)).alias("links"),
-                 F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
-                 F.sum("days_seen").alias("days_listed"))
+    # One row per chain and day first: a day on which several links were live counts once.
+    days = (chained.select(*flat, "chain_no", "url", "first_seen", F.explode("days").alias("day"))
+            .groupBy(*flat, "chain_no", "day")
+            .agg(F.min(F.struct("first_seen", "url")).alias("first"),
+                 F.count(F.when(F.col("day") == F.col("first_seen"), 1)).alias("new_links")))
+    return (days.groupBy(*flat, "chain_no")
+            .agg(F.min("first")["url"].alias("first_url"), F.sum("new_links").alias("links"),
+                 F.min("day").alias("first_seen"), F.max("day").alias("last_seen"),
+                 F.count(F.lit(1)).alias("days_listed"))
             .withColumn("span_days", F.datediff("last_seen", "first_seen") + 1)
             .select("source", "location", "m2", F.col("tkey").alias("title_key"), "first_url", "links",
                     "first_seen", "last_seen", "days_listed", "span_days"))
@@ -193,7 +197,7 @@ FROM pp LEFT JOIN tw USING (run_date, location)
 TIME_ON_MARKET_BY_LOCATION_SQL = f"""
 WITH l AS (
   SELECT source, location, m2, {_strip_title_sql()} AS tkey, url, min(run_date) AS f, max(run_date) AS la,
-         count(DISTINCT run_date) AS d
+         list(DISTINCT run_date) AS d
   FROM listing_records
   WHERE url IS NOT NULL AND location IS NOT NULL AND m2 IS NOT NULL AND title IS NOT NULL
   GROUP BY 1, 2, 3, 4, 5),
@@ -204,7 +208,7 @@ s AS (SELECT *, CASE WHEN prev_last IS NULL OR date_diff('day', prev_last, f) >
 c AS (SELECT *, sum(new_chain) OVER (PARTITION BY source, location, m2, tkey ORDER BY f, url
                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS chain_no FROM s),
 ch AS (SELECT source, location, m2, tkey, chain_no, min(f) AS first_seen, max(la) AS last_seen,
-              sum(d) AS days_listed FROM c GROUP BY source, location, m2, tkey, chain_no),
+              len(list_distinct(flatten(list(d)))) AS days_listed FROM c GROUP BY source, location, m2, tkey, chain_no),
 sp AS (SELECT source, location, date_diff('day', first_seen, last_seen) + 1 AS span, days_listed FROM ch),
 r AS (SELECT *, row_number() OVER (PARTITION BY source, location ORDER BY span) AS rn,
              count(*) OVER (PARTITION BY source, location) AS n FROM sp)

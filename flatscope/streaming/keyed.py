@@ -36,33 +36,33 @@ def first_sighting(key, batches, state):
 
 
 def price_drops_of_link(key, batches, state):
-    """Merge the batch's sightings of a link into its saved ones and emit the link's alerts anew.
+    """Merge the batch's sightings of a link into its saved ones and emit what they change.
 
     Sightings are ordered by (scraped_at, card_id) whatever their arrival; a
-    card seen again (same card_id) counts once. Each emission carries the
-    next version number; a version without alerts is one row with a null
-    card_id, so readers keep only each link's latest version.
+    card seen again (same card_id) counts once. A new sighting can only change
+    its own alert and that of the sighting after it, so only these are
+    emitted. A late card can take back an alert: that is a row without an
+    old_price. Of a card's rows the one with the highest version counts.
     """
-    saved = json.loads(state.get[0]) if state.exists else []
+    saved = [tuple(s) for s in json.loads(state.get[0])] if state.exists else []
     version = (state.get[1] + 1) if state.exists else 1
-    seen = {int(c): (int(t), float(p)) for t, c, p in saved}
-    changed = False
+    known = {card for _, card, _ in saved}
+    new = {}
     for pdf in batches:
-        for ts, card, price in zip(pdf["scraped_us"], pdf["card_id"], pdf["price"]):
-            card = int(card)
-            if card not in seen:
-                seen[card] = (int(ts), float(price))
-                changed = True
-    if not changed:
+        for at, card, price in zip(pdf["scraped_us"], pdf["card_id"], pdf["price"]):
+            if int(card) not in known:
+                new[int(card)] = (int(at), int(card), float(price))
+    if not new:
         return
-    ordered = sorted((t, c, p) for c, (t, p) in seen.items())
+    ordered = sorted([*saved, *new.values()])
     state.update((json.dumps(ordered), version))
-    alerts = [(c, t, prev_p, p) for (_, _, prev_p), (t, c, p) in zip(ordered, ordered[1:]) if p < prev_p]
-    if not alerts:
-        alerts = [(None, None, None, None)]
-    yield pd.DataFrame({
-        "card_id": pd.array([a[0] for a in alerts], dtype="Int64"),
-        "source": [key[0]] * len(alerts), "url": [key[1]] * len(alerts),
-        "alert_us": pd.array([a[1] for a in alerts], dtype="Int64"),
-        "old_price": [a[2] for a in alerts], "new_price": [a[3] for a in alerts],
-        "version": [version] * len(alerts)})
+    alerts = []
+    for (_, card_before, price_before), (at, card, price) in zip(ordered, ordered[1:]):
+        dropped = price < price_before
+        if (card in new and dropped) or (card not in new and card_before in new):
+            alerts.append((card, at, price_before if dropped else None, price))
+    if alerts:
+        yield pd.DataFrame({
+            "card_id": [a[0] for a in alerts], "source": key[0], "url": key[1], "alert_us": [a[1] for a in alerts],
+            "old_price": pd.array([a[2] for a in alerts], dtype="Float64"), "new_price": [a[3] for a in alerts],
+            "version": version})

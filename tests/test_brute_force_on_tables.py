@@ -64,22 +64,22 @@ def test_relisting_chains_match_python(spark, data_root, sf):
         links[key] = (min(first, r["run_date"]), max(last, r["run_date"]), days)
     flats = {}
     for (src, loc, m2, tkey, url), (first, last, days) in links.items():
-        flats.setdefault((src, loc, m2, tkey), []).append((first, url, last, len(days)))
+        flats.setdefault((src, loc, m2, tkey), []).append((first, url, last, days))
     want = set()
     for flat, items in flats.items():
         items.sort()
         chain, latest = None, None
-        for first, url, last, n in items:
+        for first, url, last, days in items:
             if chain is None or (first - latest).days > 30:
                 if chain:
-                    want.add((*flat, chain[0], chain[1], chain[2], chain[3], chain[4]))
-                chain = [url, 0, first, last, 0]
+                    want.add((*flat, chain[0], chain[1], chain[2], chain[3], len(chain[4])))
+                chain = [url, 0, first, last, set()]
                 latest = last
             chain[1] += 1
             chain[3] = max(chain[3], last)
-            chain[4] += n
+            chain[4] |= days  # a day with several live links counts once
             latest = max(latest, last)
-        want.add((*flat, chain[0], chain[1], chain[2], chain[3], chain[4]))
+        want.add((*flat, chain[0], chain[1], chain[2], chain[3], len(chain[4])))
     got = {(r.source, r.location, r.m2, r.title_key, r.first_url, r.links, r.first_seen, r.last_seen, r.days_listed)
            for r in jobs.relisted_offer_chains(spark, f"{data_root}/{sf}").collect()}
     assert got == want

@@ -95,3 +95,27 @@ def test_cards_and_pages_count_however_late(spark, scratch):
         found = sj.run_page_extraction(spark, pages + "/*", root, os.path.join(scratch, "cards"))
     assert sorted((r.crawl_id, r.title) for r in found.collect()) == [
         (c, t) for c in ("c0", "c1") for t in ("Flat", "Other")]
+
+
+def test_price_drops_emit_only_what_a_card_changes():
+    import pandas as pd
+
+    from flatscope.streaming.keyed import price_drops_of_link
+
+    class State:  # stands in for Spark's group state
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state = State()
+
+    def arrive(*cards):
+        frame = pd.DataFrame(cards, columns=["scraped_us", "card_id", "price"])
+        rows = [r for out in price_drops_of_link(("olx", "u"), [frame], state) for r in out.itertuples()]
+        return [(r.card_id, None if pd.isna(r.old_price) else r.old_price, r.new_price) for r in rows]
+
+    assert arrive((1, 1, 100.0), (3, 3, 90.0), (5, 5, 80.0)) == [(3, 100.0, 90.0), (5, 90.0, 80.0)]
+    assert arrive((4, 4, 70.0)) == [(4, 90.0, 70.0), (5, None, 80.0)]  # late: takes back the alert after it
+    assert arrive((4, 4, 70.0)) == []
+    assert arrive((6, 6, 85.0)) == []
