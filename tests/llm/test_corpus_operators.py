@@ -135,6 +135,33 @@ def test_repeated_passages_stay_once(spark):
         assert "\n".join(c for _, c, _ in lines.line_chunks(text)) == text
 
 
+def test_repeated_passages_of_short_lines_go_whole(spark):
+    """Against every run of lines of more than 25 words that an earlier text has."""
+    rng = random.Random(10)
+    passage = [prose(rng, words=12) for _ in range(5)]
+    few = [prose(rng, words=3) for _ in range(6)] + [""]
+    around = lambda: [prose(rng, words=rng.randrange(3, 12)) for _ in range(4)]
+    parts = [[*around(), *passage, *around()] for _ in range(12)]
+    parts += [[*rng.choices(few, k=30), *passage[rng.randrange(5):], *rng.choices(few, k=30)] for _ in range(30)]
+    got = {r.doc_id: r.text for r in lines.remove_repeated_chunks(table(spark, ["\n".join(p) for p in parts])).collect()}
+    assert all(got[i] == "\n".join(parts[i][:4] + parts[i][9:]) for i in range(1, 12))
+    earlier = set()
+    for i, p in enumerate(parts):
+        runs = [(a, b) for a in range(len(p)) for b in range(a + 1, len(p) + 1) if p[a] and p[b - 1] and len(" ".join(p[a:b]).split()) > 25]
+        gone = {k for a, b in runs if tuple(p[a:b]) in earlier for k in range(a, b)}
+        assert got[i] == "\n".join(line for k, line in enumerate(p) if k not in gone)
+        earlier |= {tuple(p[a:b]) for a, b in runs}
+
+
+def test_different_chunks_with_one_hash_stay(spark, monkeypatch):
+    monkeypatch.setattr(lines, "_PRIME", 0)  # only a chunk's last line then counts
+    rng = random.Random(11)
+    last, long = prose(rng, words=10), prose(rng, words=30)
+    texts = [f"{prose(rng, words=20)}\n{last}\n{long}" for _ in range(3)]
+    got = {r.doc_id: r.text for r in lines.remove_repeated_chunks(table(spark, texts)).collect()}
+    assert got[0] == texts[0] and all(got[i].startswith(texts[i].split("\n")[0]) for i in (1, 2))
+
+
 def test_batches_keep_every_row_within_budget_and_padding_is_least(spark):
     rng = random.Random(6)
     texts = [prose(rng, words=rng.choice([3, 5, 20, 21, 22, 90, 300])) for _ in range(400)] + [None, ""]
