@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatscope.llm import lines, packing, quality, simhash, toxicity
-from flatscope.llm.jobs import GOOD_FROM, TOXIC_FROM, TOXIC_TERMS
+from flatscope.llm import lines, quality, simhash, toxicity
+from flatscope.llm.jobs import GOOD_FROM, TOXIC_FROM, TOXIC_TERMS, packed, word_vocabulary
 from flatscope.session import fresh_dir
 from flatscope.sources.tables import table_path
 
@@ -48,7 +48,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's place in a training batch."""
-    return packing.pack(docs)
+    return packed(docs, word_vocabulary())
 
 
 STAGES = [

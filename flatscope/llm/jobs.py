@@ -30,6 +30,16 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def word_vocabulary(path: str | None = None) -> bpe.Vocabulary:
+    """The vocabulary file at ``path``, by default the word vocabulary in the folder that TOKENIZER_DIR names."""
+    return bpe.load(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def packed(documents: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
+    """Training batches of ``documents``, whose lengths are counted in tokens of ``vocabulary``."""
+    return packing.pack(bpe.encode(documents, vocabulary), F.size("ids"))
+
+
 def sha256_hex(text: Column) -> Column:
     return F.sha2(text, 256)
 
@@ -82,7 +92,7 @@ def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def training_batches(spark: SparkSession, root: str) -> DataFrame:
     """Every document's batch: documents of similar length up to a token budget."""
-    return packing.pack(_table(spark, root, "documents"))
+    return packed(_table(spark, root, "documents"), word_vocabulary())
 
 
 def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
@@ -91,7 +101,7 @@ def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None)
     ``vocabulary`` is the path of a vocabulary file; by default the word
     vocabulary in the folder that TOKENIZER_DIR names.
     """
-    known = bpe.load(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    known = word_vocabulary(vocabulary)
     decoded = bpe.decode(bpe.encode(_table(spark, root, "documents"), known), known)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           sha256_hex(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),

@@ -1,6 +1,11 @@
 """The corpus pipeline over the stored tables."""
 
+import os
+
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from flatscope.llm import jobs, packing
 
 
 def test_stages_keep_columns_and_the_last_packs_what_is_left(spark, data_root):
@@ -17,3 +22,17 @@ def test_stages_keep_columns_and_the_last_packs_what_is_left(spark, data_root):
     assert docs.join(labels.filter("toxic = 1"), "doc_id").count() <= 0.1 * labels.filter("toxic = 1").count()
     batches = corpus_pipeline.run(spark, root)
     assert sorted(r.doc_id for r in batches.collect()) == sorted(r.doc_id for r in docs.select("doc_id").collect())
+
+
+def test_batches_keep_their_budget_in_tokens(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokens = {r.doc_id: len(library.encode(r.text or "", add_special_tokens=False).ids) for r in docs.select("doc_id", "text").collect()}
+    for packed in (jobs.training_batches(spark, root), corpus_pipeline.pack_batches(spark, docs, root)):
+        batches = {}
+        for r in packed.collect():
+            assert r.n_tokens == tokens[r.doc_id] <= r.bucket_length
+            batches.setdefault(r.batch_id, []).append(r.bucket_length)
+        assert sum(map(len, batches.values())) == len(tokens)
+        assert all(sum(b) <= packing.TOKEN_BUDGET or len(b) == 1 for b in batches.values())
