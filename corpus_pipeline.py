@@ -8,7 +8,7 @@ the next one reads it, so a lost executor costs no more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatscope.llm import lines, quality, simhash, toxicity
@@ -41,9 +41,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, words=3, distance=3)
-    return _only(docs, groups.filter("doc_id = component_id"))
+    """The document with the smallest id of each group of near copies, and every row without an id.
+
+    Rows that share an id are told apart by their texts: each counts in the
+    group its own text belongs to, and one row of a group stays.
+    """
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    known = docs.filter("doc_id IS NOT NULL")
+    groups = simhash.near_duplicates(known.select(row.alias("doc_id"), "text"), words=3, distance=3)
+    first = groups.filter("doc_id = component_id").select("doc_id.*").distinct()
+    same = Window.partitionBy(known["doc_id"], F.xxhash64(known["text"])).orderBy(known["doc_id"])
+    chosen = known.join(first, (known["doc_id"] == first["doc_id"]) & (F.xxhash64(known["text"]) == first["text_hash"]), "left_semi")
+    one = chosen.select(F.struct(*docs.columns).alias("kept"), F.row_number().over(same).alias("copy")).filter("copy = 1").select("kept.*")
+    return one.unionByName(docs.filter("doc_id IS NULL"))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,17 @@ def test_stages_keep_columns_and_the_last_packs_what_is_left(spark, data_root):
     assert sorted(r.doc_id for r in batches.collect()) == sorted(r.doc_id for r in docs.select("doc_id").collect())
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat_or_are_missing(spark):
+    # Texts made up for the test.
+    a, b, c = ("".join(f" {word}{i}" for i in range(40)) for word in ("stone", "river", "cloud"))
+    rows = [(1, a, "k"), (1, a, "l"), (1, a.upper(), "m"), (2, a, "n"), (1, b, "o"), (3, b, "p"), (None, c, "q"), (None, a, "r"), (4, None, "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, copy string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert kept.dtypes == docs.dtypes
+    kept = [tuple(r) for r in kept.collect()]
+    assert sorted((i or 0, (t or "").lower()) for i, t, _ in kept) == sorted([(1, a), (1, b), (0, c), (0, a), (4, "")])
+
+
 def test_batches_keep_their_budget_in_tokens(spark, data_root):
     root = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{root}/documents.parquet")
