@@ -1,7 +1,7 @@
 """Corpus jobs over the tables of a data folder, each ``(spark, root)``.
 
-``root`` holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as
-Parquet. The jobs bind the operators of this package to these tables and
+``root`` holds ``documents``, ``labels``, ``embeddings``, ``pages`` and
+``benchmark`` as Parquet. The jobs bind the operators of this package to these tables and
 derive short digests from their results.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatscope.llm import bpe, exact, language, lines, packing, quality, simhash, topk, toxicity, url_rules
+from flatscope.llm import bpe, contamination, exact, language, lines, packing, phrases, quality, simhash, topk, toxicity, url_rules
 from flatscope.llm.labelled import fold
 from flatscope.sources.tables import table_path
 
@@ -112,3 +112,16 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.apply_rules(_table(spark, root, "pages"), rules)
+
+
+def bound_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than chance."""
+    return phrases.collocations(_table(spark, root, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document stand in passages of the benchmark, and of which of its items."""
+    shared = contamination.shared_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    items = F.array_sort(F.col("items").cast("array<string>"))
+    return shared.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                         sha256_hex(F.array_join(items, ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

@@ -93,6 +93,19 @@ def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Wor
     return Words(start, end, range_hashes(data, start, end), np.searchsorted(start, offsets))
 
 
+def word_strings(data: np.ndarray, words: Words) -> pa.LargeStringArray:
+    """The words themselves."""
+    size = words.end - words.start
+    offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
+    letters = data[np.repeat(words.start - offsets[:-1], size) + np.arange(offsets[-1])]
+    return pa.Array.from_buffers(pa.large_string(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+
+
+def longer_runs(runs: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of runs of one word more, from those of ``runs`` that begin at every word and of single words."""
+    return mixed(runs[:-1] * np.uint64(_PRIME) + words[len(words) - len(runs) + 1:]) if len(runs) else runs
+
+
 def counted(mask: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many elements each of the ranges between ``offsets`` has set in ``mask``."""
     total = np.concatenate([np.zeros(1, np.int64), np.cumsum(mask, dtype=np.int64)])
