@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatscope.functions import text
-from flatscope.operators import analytics, cards, extract, history, matching, model, offers, ordering, quality, reports
+from flatscope.operators import analytics, cards, extract, history, knowledge, matching, model, offers, ordering, periods, quality, reports
 from flatscope.operators import pages as page_ops
-from flatscope.plans import configured_portals, daily, portal_runs, restatements
+from flatscope.plans import arrivals, configured_portals, daily, portal_runs, restatements
 from flatscope.plans.listings import LISTINGS_TABLE_SCHEMA
 from flatscope.session import fresh_dir
 from flatscope.sinks.card_csv import read_cards_csv, write_cards_csv
@@ -237,6 +237,28 @@ def report_restatements(spark: SparkSession, root: str, report_root: str | None
     return editions.select("run_date", "location", "offers_first", "offers_final", "avg_first", "avg_final", "restated")
 
 
+def incremental_location_reports(spark: SparkSession, root: str, state: str | None = None, single_days: int = 3) -> DataFrame:
+    """The location reports over all listings at the end of every arrival date, carried on from day to day.
+
+    Cards that arrived before the last ``single_days`` dates are added at once, then one date
+    after the other. With a ``state`` folder of an earlier run, known dates change nothing.
+    """
+    counted, portals = _counted_cards(spark, root), load_portals(spark, root)
+    state = state or fresh_dir(spark, "location_reports")
+    arrived = arrivals.utc_date(F.col("ingested_at"))
+    days = sorted(r.day for r in read_table(spark, root, "offer_cards").select(arrived.alias("day")).distinct().collect())
+    single = days[-single_days:] if single_days else []
+    arrivals.add_arrivals(counted.filter(~arrived.isin(single)), portals, state)
+    for day in single:
+        arrivals.add_arrivals(counted.filter(arrived == F.lit(day)), portals, state)
+    return arrivals.location_reports(spark, state)
+
+
+def offers_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """All that was ever known of each offer: days on which a price is valid, and the time in which that was known."""
+    return knowledge.known_offers(_counted_cards(spark, root), load_portals(spark, root))
+
+
 def promoted_card_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Offer links repeated on several pages of one crawl."""
     return quality.promoted_card_repeats(read_table(spark, root, "offer_cards"))
@@ -448,6 +470,13 @@ def matched_price_index(spark: SparkSession, root: str) -> DataFrame:
     return offers.matched_price_index(read_table(spark, root, "listing_history"))
 
 
+def unit_price_quantiles_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Quartiles of each location's unit price for every period of weeks, from stored weekly sketches."""
+    out = fresh_dir(spark, "unit_price_sketches")
+    write_table(periods.week_sketches(read_table(spark, root, "listing_history")), out)
+    return periods.period_quartiles(read_back(spark, out))
+
+
 # --------------------------------------------------------------- result pages
 
 

@@ -143,6 +143,12 @@ def filter_plausible(df: DataFrame, min_unit_price: float = MIN_UNIT_PRICE, min_
     return df.filter(plausible(min_unit_price, min_m2))
 
 
+def plausible_cards(counted: DataFrame, portals: dict[str, Portal]) -> DataFrame:
+    """Cards of successful crawls as typed rows, without malformed and implausible ones; other columns are kept."""
+    valid, _ = reject_malformed(conform_cards(counted, portals, keep_raw=True))
+    return filter_plausible(valid)
+
+
 LISTING_KEY = ["source", "run_date", *LISTING_FIELDS]
 
 

@@ -8,12 +8,12 @@ import duckdb
 import pytest
 
 from flatscope import jobs
-from flatscope.operators import analytics, cards, history, matching, offers, ordering, quality, reports
-from flatscope.plans import restatements
+from flatscope.operators import analytics, cards, history, knowledge, matching, offers, ordering, quality, reports
+from flatscope.plans import arrivals, restatements
 from flatscope.sinks import card_csv
 from flatscope.sources import tables
 
-MODULES = [analytics, cards, history, matching, offers, ordering, quality, reports, restatements, tables]
+MODULES = [analytics, arrivals, cards, history, knowledge, matching, offers, ordering, quality, reports, restatements, tables]
 SQL = {name.removesuffix("_SQL").lower(): getattr(module, name)
        for module in MODULES for name in dir(module) if name.endswith("_SQL") and not name.startswith("_")}
 CASES = {name: sql for name, sql in SQL.items() if hasattr(jobs, name)} | {"raw_cards_csv": card_csv.RAW_CARDS_SQL}
