@@ -122,8 +122,8 @@ PARSED_SCHEMA = (
 )
 
 
-def _parsed_rows(config):
-    """Each page once: its card rows (card_pos set) and one outline row (card_pos null)."""
+def _parsed_rows(config, with_cards: bool):
+    """Each page once: its card rows (card_pos set), if wanted, and one outline row (card_pos null)."""
     schema = pa.schema(
         [("source", pa.string()), ("crawl_id", pa.string()), ("page_no", pa.int32()),
          ("fetched_at", pa.timestamp("us", tz="UTC")), ("card_pos", pa.int32())]
@@ -158,23 +158,23 @@ def _parsed_rows(config):
                     continue
                 root = html_reader.parse(page)
                 found = reader.cards(root)
-                for pos, card in enumerate(found):
+                for pos, card in enumerate(found if with_cards else []):
                     emit(i, pos, reader.fields_of(card), reader.href_of(card), None, None, None)
                 emit(i, None, [None] * len(FIELD_COLUMNS), None, reader.pager_labels(root), len(found), length)
             yield pa.RecordBatch.from_pydict(out, schema=schema)
     return run
 
 
-def parse_pages(pages: DataFrame, portals: dict[str, Portal]) -> DataFrame:
+def parse_pages(pages: DataFrame, portals: dict[str, Portal], with_cards: bool = True) -> DataFrame:
     """Parse each page once into its card rows and one outline row.
 
     Card rows have card_pos set and carry the field texts and link; the
     outline row (card_pos null) carries the pager labels, the card count and
     the HTML length. Pages of portals without a card reader get an empty
-    outline.
+    outline. Without ``with_cards`` there are only outline rows.
     """
     config = _selector_config(portals)
-    return pages.select(*PAGE_KEY, "html").mapInArrow(_parsed_rows(config), PARSED_SCHEMA)
+    return pages.select(*PAGE_KEY, "html").mapInArrow(_parsed_rows(config, with_cards), PARSED_SCHEMA)
 
 
 def card_rows(parsed: DataFrame) -> DataFrame:
@@ -188,4 +188,4 @@ def outline_rows(parsed: DataFrame) -> DataFrame:
 
 def page_outline(pages: DataFrame, portals: dict[str, Portal]) -> DataFrame:
     """One row per page: its pager labels (stripped, document order), card count and HTML length."""
-    return outline_rows(parse_pages(pages, portals))
+    return outline_rows(parse_pages(pages, portals, with_cards=False))

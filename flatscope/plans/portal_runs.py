@@ -37,7 +37,11 @@ def portal_cards(result_pages: DataFrame, runs: DataFrame, portals: dict[str, Po
     """
     crawls = _successful(runs, source, run_date)
     stored = result_pages.filter((F.col("source") == source) & (F.col("http_status") == 200))
-    parsed = extract.parse_pages(stored.join(crawls.select("crawl_id"), "crawl_id", "left_semi"), portals).persist()
+    if run_date is not None:
+        # The crawls of one day.
+        stored = stored.join(F.broadcast(crawls.select("crawl_id")), "crawl_id", "left_semi")
+    # Over all days the pages of failed crawls, a few, are parsed too; their cards find no crawl below.
+    parsed = extract.parse_pages(stored, portals).persist()
     outline = extract.outline_rows(parsed)
     keys = stored.select("source", "crawl_id", "page_no", "fetched_at", "url", "http_status")
     if source == "olx":

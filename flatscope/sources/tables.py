@@ -172,9 +172,10 @@ def _one_row_per_key(spark: SparkSession, root: str, name: str, key: list[str],
     """The stored rows that satisfy ``where``, one per key: the least by ``best``, then by place.
 
     The other rows are found from the key columns and each row's place in its
-    file (``_metadata.file_path`` and ``row_index``), without reading any page,
-    and removed by an anti-join on their place. They are a few of all rows and
-    two small columns, so Spark sends them to the page scan and no HTML is moved.
+    file (``_metadata.file_path`` and ``row_index``), without reading any page. The
+    scan gets them as one list of row numbers for each file: eight bytes for a repeated
+    page of some 30 KB, about a millionth of the stored pages. So they are
+    always sent to the scan, and no HTML is moved.
     """
     schema = TABLE_SCHEMAS[name]
     path = table_path(root, name)
@@ -184,10 +185,11 @@ def _one_row_per_key(spark: SparkSession, root: str, name: str, key: list[str],
     located = raw.filter(where).select(*cols, F.col("_metadata.file_path").alias("__file"),
                                        F.col("_metadata.row_index").alias("__row"))
     places = located.select(*key, F.struct(*best, "__file", "__row").alias("__place"))
-    first = places.groupBy(*key).agg(F.min("__place").alias("__first"))
-    others = (places.join(first, key).filter(F.col("__place") != F.col("__first"))
-              .select("__place.__file", "__place.__row"))
-    return located.join(others, ["__file", "__row"], "left_anti").select(*cols)
+    repeated = places.groupBy(*key).agg(F.min("__place").alias("__first"), F.count(F.lit(1)).alias("__n")).filter("__n > 1")
+    others = (places.join(repeated, key).filter(F.col("__place") != F.col("__first"))
+              .groupBy("__place.__file").agg(F.collect_list("__place.__row").alias("__others")))
+    return (located.join(F.broadcast(others), "__file", "left")
+            .filter(F.col("__others").isNull() | ~F.array_contains("__others", F.col("__row"))).select(*cols))
 
 
 def read_distinct_fetches(spark: SparkSession, root: str) -> DataFrame:

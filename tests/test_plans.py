@@ -1,6 +1,9 @@
 """Physical plan shape: top-k without a full sort, no Python in cleaning, pushdown, no HTML in shuffles."""
 
 import datetime as dt
+import re
+
+import pytest
 
 from flatscope import jobs
 from flatscope.plans import portal_runs
@@ -32,24 +35,44 @@ def test_reports_read_only_their_columns(spark, data_root):
     assert "ReadSchema: struct<location:string,price_per_m2:double>" in plan
 
 
-def test_portal_job_shuffles_no_html(spark, data_root):
-    root = f"{data_root}/sf0.01"
+@pytest.fixture(params=["10MB", "-1"])
+def broadcast_limit(spark, request):
+    """Spark's own broadcasts as usual and switched off, as for tables that have outgrown them."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
-    portals = load_portals(spark, root)
-    found, parsed = portal_runs.portal_cards(read_distinct_fetches(spark, root),
-                                             read_table(spark, root, "crawl_runs"), portals, "olx",
-                                             dt.date(2026, 5, 21))
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def _shuffled(df):
+    """The columns of every shuffle."""
+    formatted = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = df._jdf.queryExecution().explainString(formatted)
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+
+
+@pytest.mark.parametrize("source", ["olx", "ot"])
+@pytest.mark.parametrize("run_date", [None, dt.date(2026, 5, 21)])
+def test_portal_job_shuffles_no_html(spark, data_root, broadcast_limit, source, run_date):
+    root = f"{data_root}/sf0.01"
+    found, parsed = portal_runs.portal_cards(read_distinct_fetches(spark, root), read_table(spark, root, "crawl_runs"),
+                                             load_portals(spark, root), source, run_date)
     try:
-        plan = _plan(found)
-        for line in plan.splitlines():
-            if "Exchange" in line:
-                assert "html" not in line
+        assert _shuffled(found) and not [c for c in _shuffled(found) if "html#" in c]
+        assert not [c for c in _shuffled(parsed) if "html#" in c]
     finally:
         parsed.unpersist()
-        spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
-def test_card_explosion_shuffles_no_page(spark, data_root):
-    plan = _plan(jobs.explode_cards(spark, f"{data_root}/sf0.01"))
-    assert "RoundRobin" not in plan
-    assert not [line for line in plan.splitlines() if "Exchange" in line and "html" in line]
+def test_no_page_job_shuffles_pages(spark, data_root, broadcast_limit):
+    for job in (jobs.explode_cards, jobs.extract_links, jobs.scan_result_pages, jobs.plan_counted_pages, jobs.empty_page_detection):
+        plan = job(spark, f"{data_root}/sf0.01")
+        assert "RoundRobin" not in _plan(plan)
+        assert not [c for c in _shuffled(plan) if "html#" in c]
+
+
+def test_columns_of_shuffles_are_seen(spark, data_root):
+    pages = read_table(spark, f"{data_root}/sf0.001", "result_pages")
+    assert [c for c in _shuffled(pages.repartition(3, "crawl_id")) if "html#" in c]
