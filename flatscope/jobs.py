@@ -451,7 +451,7 @@ def delisted_offers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def offer_history_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every day of the records into a dated offer history; return the current offers."""
+    """Merge the days of the records, the last ones one by one, into a table of current offers; return the table."""
     return history.offer_history_upsert(_records(spark, root), fresh_dir(spark, "offer_history"))
 
 

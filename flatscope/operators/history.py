@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatscope.session import work_dir
 from flatscope.sinks.files import read_back
 
 
@@ -114,10 +115,60 @@ def current_offers(history: DataFrame) -> DataFrame:
                     F.coalesce(F.col("price_changes"), F.lit(0)).cast("bigint").alias("price_changes")))
 
 
-def offer_history_upsert(records: DataFrame, history_path: str) -> DataFrame:
-    """Merge all days of ``records`` into the history and return the current offer table."""
-    merge_days_into_history(records, history_path)
-    return current_offers(read_back(records.sparkSession, history_path))
+CURRENT_SCHEMA = ("source string, url string, first_seen date, last_seen date, current_price double, "
+                  "current_location string, price_changes long, bucket int")
+BUCKETS = 64
+
+
+def merge_day(day_records: DataFrame, state: str) -> None:
+    """Merge one day's records by key into the table of current offers in the folder ``state``.
+
+    An offer that was last seen before the day is updated from its current row and the day alone.
+    Only offers that are already known from this day or a later one, as when a day is merged
+    again or late, are worked out from their dated history. So days merged in any order,
+    or repeatedly, give the same table.
+    """
+    spark = day_records.sparkSession
+    work_dir(spark)
+    merge_days_into_history(day_records, f"{state}/days")
+    day = offer_days(day_records)
+    path = f"{state}/current"
+    spark.createDataFrame([], CURRENT_SCHEMA).write.mode("ignore").partitionBy("bucket").parquet(path)
+    current = spark.read.schema(CURRENT_SCHEMA).parquet(path).drop("bucket")
+    key = ["source", "url"]
+    changed = (F.col("day_price") != F.col("current_price")).cast("long")
+    joined = current.join(day, key, "full").checkpoint()
+    known_later = joined.filter("last_seen >= run_date").select(*key)
+    updated = joined.filter("last_seen IS NULL OR run_date IS NULL OR last_seen < run_date").select(
+        *key, F.coalesce("first_seen", "run_date").alias("first_seen"), F.coalesce("run_date", "last_seen").alias("last_seen"),
+        F.coalesce("day_price", "current_price").alias("current_price"),
+        F.when(F.col("run_date").isNull(), F.col("current_location")).otherwise(F.col("day_location")).alias("current_location"),
+        (F.coalesce("price_changes", F.lit(0)) + F.coalesce(changed, F.lit(0))).alias("price_changes"))
+    if not known_later.isEmpty():
+        updated = updated.unionByName(current_offers(read_back(spark, f"{state}/days", HISTORY_SCHEMA).join(known_later, key, "left_semi")))
+    _replace_current(updated.checkpoint(), path)
+
+
+def _replace_current(offers: DataFrame, path: str) -> None:
+    """Write all current offers, each into the bucket of its key."""
+    (offers.withColumn("bucket", F.pmod(F.hash("source", "url"), F.lit(BUCKETS))).repartition("bucket")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+
+
+def offer_history_upsert(records: DataFrame, state: str, single_days: int = 3) -> DataFrame:
+    """Merge all days of ``records`` into the offer table in the folder ``state`` and return the table.
+
+    The days before the last ``single_days`` are merged at once, then one day after the other.
+    """
+    spark = records.sparkSession
+    # One row for each day.
+    dates = sorted(r.run_date for r in records.select("run_date").distinct().collect())
+    single = dates[-single_days:] if single_days else []
+    merge_days_into_history(records.filter(~F.col("run_date").isin(single)), f"{state}/days")
+    _replace_current(current_offers(read_back(spark, f"{state}/days", HISTORY_SCHEMA)), f"{state}/current")
+    for date in single:
+        merge_day(records.filter(F.col("run_date") == F.lit(date)), state)
+    return read_back(spark, f"{state}/current", CURRENT_SCHEMA).drop("bucket")
 
 
 # Expected-result SQL (DuckDB, over the stored tables as views) of the history

@@ -119,3 +119,21 @@ def test_price_drops_emit_only_what_a_card_changes():
     assert arrive((4, 4, 70.0)) == [(4, 90.0, 70.0), (5, None, 80.0)]  # late: takes back the alert after it
     assert arrive((4, 4, 70.0)) == []
     assert arrive((6, 6, 85.0)) == []
+
+
+def test_running_totals_are_there_after_every_batch_and_go_on_after_a_stop(spark, scratch):
+    root = _root(spark, scratch)
+    landing = os.path.join(scratch, "landing")
+    _land(spark, landing, 0, [_card(1, "c1", 0, 1, 500000), _card(2, "c1", 0, 1, 300000), _card(1, "c1", 0, 2, 500000), _card(8, "c1", 0, 1, "x")])
+    stages = []
+    for batch in ([], [_card(3, "c2", 48, 49, 400000), _card(2, "c1", 0, 90, 300000), _card(4, "c9", 48, 49, 1), _card(9, "c1", 0, 1, "y")]):
+        if batch:
+            _land(spark, landing, 1, batch)
+        run = lambda job, name: sorted(tuple(r) for r in job(spark, landing + "/*", root, os.path.join(scratch, name)).collect())
+        stages.append((run(sj.run_offer_counts, "counts"), run(sj.run_daily_unit_price, "prices"), [r[:2] + r[3:] for r in run(sj.run_reject_monitor, "rejects")]))
+    day = dt.date(2026, 5, 1)
+    assert stages[0] == ([("Wyrwin, Oak", 2)], [("Wyrwin, Oak", day, 8000.0, 2)], [("ot", "bad_price", 1)])
+    assert stages[1] == ([("Wyrwin, Oak", 3)], [("Wyrwin, Oak", day, 8000.0, 2), ("Wyrwin, Oak", dt.date(2026, 5, 3), 8000.0, 1)],
+                         [("ot", "bad_price", 2)])
+    written = spark.read.parquet(os.path.join(scratch, "counts", "totals")).collect()
+    assert sorted(r.offer_count for r in written) == [2, 3]
