@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,13 +24,19 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from flatscope.llm.texts import slices
+from flatscope.llm.texts import slices, text_bytes, word_ranges, word_strings
 
 # A run of letters, an English contraction, a digit, or a run of other marks.
 WORD = r"\p{L}+|'s|'t|'re|'ve|'m|'ll|'d|\p{N}|[^\s\p{L}\p{N}]+"
 LONG_WORD = 48
 NEVER = np.iinfo(np.int64).max
-CACHED_PIECES = 300_000
+MERGED_AT_ONCE = 5_000
+SLICE_BYTES = 3_000_000
+CACHED = 400_000
+# The symbols of a word are its bytes and a mark behind the last one.
+END = 256
+SYMBOLS = 257
+_NO_SPACE = np.arange(256) != 32
 
 
 def byte_letters() -> list[str]:
@@ -45,9 +52,12 @@ class Vocabulary:
 
     tokens: list[str]
     special: dict[str, int]
-    inner: dict[str, int]
-    last: dict[str, int]
-    reach: dict[str, int]  # length of the longest inner token that begins with these two letters
+    inner: np.ndarray  # the token of each byte, inside a word and at its end
+    last: np.ndarray
+    length: np.ndarray  # of each token in bytes
+    step_key: np.ndarray  # a tree of all tokens' beginnings: node * SYMBOLS + next symbol, in order
+    step_node: np.ndarray
+    token_of: np.ndarray  # the token that ends at each node, or -1
     left: np.ndarray
     right: np.ndarray
     rank: np.ndarray
@@ -86,21 +96,30 @@ class Vocabulary:
             going, a, b, a_used, b_used = going[stay], a[stay], b[stay], a_used[stay], b_used[stay]
         return good
 
-    def propose(self, word: str) -> list[int]:
-        """The longest token at each position, the last one with the mark of a word's end."""
-        found, at, n = [], 0, len(word)
-        while True:
-            if (token := self.last.get(word[at:])) is not None:
-                return [*found, token]
-            end = min(n - 1, at + self.reach.get(word[at:at + 2], 1))
-            while (token := self.inner.get(word[at:end])) is None:
-                end -= 1
-            found.append(token)
-            at = end
-
-    def merge(self, word: str) -> list[int]:
+    def longest(self, symbols: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The longest token that begins at each of the given places.
+
+        In ``symbols`` words follow each other, each with END behind it. Inside a
+        word only tokens that leave room for its last token count.
+        """
+        found = np.full(len(place), -1)
+        going, node = np.arange(len(place)), np.zeros(len(place), np.int64)
+        while len(going):
+            symbol = symbols[place]
+            key = node * SYMBOLS + symbol
+            at = np.minimum(np.searchsorted(self.step_key, key), len(self.step_key) - 1)
+            known = self.step_key[at] == key
+            going, node, place, symbol = going[known], self.step_node[at[known]], place[known] + 1, symbol[known]
+            token = self.token_of[node]
+            good = (token >= 0) & ((symbol == END) | (symbols[np.minimum(place, len(symbols) - 1)] != END))
+            found[going[good]] = token[good]
+            more = symbol != END
+            going, node, place = going[more], node[more], place[more]
+        return found
+
+    def merge(self, word: bytes) -> list[int]:
         """The tokens of a word by merging the pair of lowest rank, leftmost first, until none is left."""
-        parts = [*(self.inner[c] for c in word[:-1]), self.last[word[-1]]]
+        parts = [*self.inner[list(word[:-1])].tolist(), int(self.last[word[-1]])]
         while len(parts) > 1:
             ranked = [self.merges.get(pair, (NEVER, 0)) for pair in zip(parts, parts[1:])]
             rank, token = min(ranked)
@@ -117,13 +136,14 @@ class Vocabulary:
             parts = joined
         return parts
 
-    def merge_all(self, words: list[str]) -> list[list[int]]:
-        """What ``merge`` gives for each word, one merge of every word at a time."""
+    def merge_all(self, words: list[bytes]) -> np.ndarray:
+        """What ``merge`` gives for each word, filled up with -1; one merge of every word at a time."""
         size = np.fromiter(map(len, words), np.int64, len(words))
         column, width = np.arange(size.max()), int(size.max())
         parts = np.full((len(words), width), -1)
-        parts[column < size[:, None]] = np.fromiter((self.inner[c] for w in words for c in w), np.int64, int(size.sum()))
-        parts[np.arange(len(words)), size - 1] = [self.last[w[-1]] for w in words]
+        letters = np.frombuffer(b"".join(words), np.uint8)
+        parts[column < size[:, None]] = self.inner[letters]
+        parts[np.arange(len(words)), size - 1] = self.last[letters[np.cumsum(size) - 1]]
         ranks = np.full((len(words), width), NEVER)  # of the merge with the part to the right
         pair = column[:-1] < size[:, None] - 1
         ranks[:, :-1][pair] = self.merged_rank(parts[:, :-1][pair], parts[:, 1:][pair])
@@ -133,7 +153,7 @@ class Vocabulary:
             best = ranks[going, at]
             going, at, best = going[best < NEVER], at[best < NEVER], best[best < NEVER]
             if not len(going):
-                return [row[row >= 0].tolist() for row in parts]
+                return parts
             shifted = np.minimum(column + (column > at[:, None]), width - 1)
             moved, rank = np.take_along_axis(parts[going], shifted, 1), np.take_along_axis(ranks[going], shifted, 1)
             moved[:, -1], rank[:, -1] = np.where(at == width - 1, moved[:, -1], -1), NEVER
@@ -145,23 +165,57 @@ class Vocabulary:
                 rank[line[real], near[real]] = np.where(b >= 0, self.merged_rank(a, np.maximum(b, 0)), NEVER)
             parts[going], ranks[going] = moved, rank
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The tokens of each word, given in the vocabulary's letters."""
-        found = [self.propose(w) for w in words]
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((t for f in found for t in f), np.int64, int(size.sum()))
-        of = np.repeat(np.arange(len(found)), size)
-        inside = np.flatnonzero(of[1:] == of[:-1])
-        failed = np.unique(of[inside[~self.fit_together(flat[inside], flat[inside + 1])]]).tolist()
+    def propose(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Word and token of the longest tokens, one behind the other, of every word."""
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        symbols = np.frombuffer(b" ".join([*words, b""]), np.uint8).astype(np.int64)
+        end = np.cumsum(size + 1) - 1
+        symbols[end] = END
+        steps, going, place = [], np.arange(len(words)), end - size
+        while len(going):
+            token = self.longest(symbols, place)
+            steps.append((going, token))
+            place = place + self.length[token]
+            more = place < end[going]
+            going, place = going[more], place[more]
+        of, token = (np.concatenate(c) for c in zip(*steps))
+        order = np.argsort(of, kind="stable")
+        return of[order], token[order]
+
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words in a row, and the number of tokens of each word."""
+        of, token = self.propose(words)
+        pair = np.flatnonzero(of[1:] == of[:-1])
+        failed = np.unique(of[pair[~self.fit_together(token[pair], token[pair + 1])]])
+        good = np.ones(len(words), bool)
+        good[failed] = False
+        done = [(of[good[of]], token[good[of]])]
+        # Words of similar length together, so that short ones don't wait for long ones.
+        failed = sorted(failed.tolist(), key=lambda i: len(words[i]))
         short = [i for i in failed if len(words[i]) <= LONG_WORD]
-        for at in range(0, len(short), 10_000):
-            some = short[at:at + 10_000]
-            for i, tokens in zip(some, self.merge_all([words[i] for i in some])):
-                found[i] = tokens
-        for i in failed:
-            if len(words[i]) > LONG_WORD:
-                found[i] = self.merge(words[i])
-        return found
+        for at in range(0, len(short), MERGED_AT_ONCE):
+            some = np.array(short[at:at + MERGED_AT_ONCE])
+            parts = self.merge_all([words[i] for i in some.tolist()])
+            done.append((np.repeat(some, (parts >= 0).sum(axis=1)), parts[parts >= 0]))
+        for i in failed[len(short):]:
+            tokens = self.merge(words[i])
+            done.append((np.full(len(tokens), i), np.array(tokens, np.int64)))
+        of, token = (np.concatenate(c) for c in zip(*done))
+        return token[np.argsort(of, kind="stable")], np.bincount(of, minlength=len(words))
+
+
+def _tree(tokens: dict[tuple[int, ...], int]) -> tuple[np.ndarray, ...]:
+    """step_key, step_node and token_of of the given tokens, each a row of symbols."""
+    node_of, steps, token_of = {(): 0}, {}, [-1]
+    for symbols, token in tokens.items():
+        for i in range(1, len(symbols) + 1):
+            if symbols[:i] not in node_of:
+                node_of[symbols[:i]] = len(token_of)
+                steps[node_of[symbols[:i - 1]] * SYMBOLS + symbols[i - 1]] = len(token_of)
+                token_of.append(-1)
+        token_of[node_of[symbols]] = token
+    key = np.array(sorted(steps))
+    return key, np.array([steps[k] for k in key.tolist()]), np.array(token_of)
 
 
 def load(path: str) -> Vocabulary:
@@ -187,55 +241,86 @@ def load(path: str) -> Vocabulary:
     key = np.array([a * len(tokens) + b for a, b in merges], np.int64)
     order = np.argsort(key)
     # Only tokens that merging can make are proposed.
-    usable = {t: i for t, i in ids.items() if t not in special and (rank[i] >= 0 or len(t.removesuffix(mark)) == 1 or len(t) == 1)}
-    last = {t.removesuffix(mark): i for t, i in usable.items() if t.endswith(mark) and t != mark}
-    inner = {t: i for t, i in usable.items() if not t.endswith(mark)}
-    reach: dict[str, int] = {}
-    for token in inner:
-        reach[token[:2]] = max(len(token), reach.get(token[:2], 1))
+    byte_of = {letter: b for b, letter in enumerate(byte_letters())}
+    usable = {}
+    for token, i in ids.items():
+        word = token.removesuffix(mark) if token != mark else token
+        if token not in special and (rank[i] >= 0 or len(word) == 1) and all(c in byte_of for c in word):
+            usable[(*(byte_of[c] for c in word), *([END] if word != token else []))] = i
+    length = np.zeros(len(tokens), np.int64)
+    length[list(usable.values())] = [len(symbols) - (symbols[-1] == END) for symbols in usable]
+    inner, last = (np.array([usable.get((b, *end), -1) for b in range(256)]) for end in ((), (END,)))
     ranks, made = np.array(list(merges.values()), np.int64).reshape(-1, 2).T
-    return Vocabulary(tokens, special, inner, last, reach, left, right, rank, key[order], ranks[order],
+    return Vocabulary(tokens, special, inner, last, length, *_tree(usable), left, right, rank, key[order], ranks[order],
                       np.array([ids[a + b] for a, b in model["merges"]], np.int64), merges)
 
 
 @dataclass
-class Cache:
-    """The tokens of the pieces of text met so far, one behind the other; emptied when it has grown large.
-
-    A piece is what stands between two spaces: no word reaches beyond it.
-    """
+class Encoded:
+    """Texts met so far and their tokens, one behind the other."""
 
-    vocabulary: Vocabulary
-    letters: dict[int, str] = field(default_factory=lambda: dict(enumerate(byte_letters())))
+    number: dict[str, int] = field(default_factory=dict)
+    start: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    size: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    flat: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int32))
 
-    def __post_init__(self):
-        self.word = regex.compile(WORD)
-        self.number: dict[str, int] = {}
-        self.start, self.size, self.flat = (np.zeros(0, np.int64) for _ in range(3))
-        self._add(list(self.vocabulary.special), [[i] for i in self.vocabulary.special.values()])
-
-    def _add(self, words: list[str], tokens: list[list[int]]) -> None:
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
-        size = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    def add(self, texts: list[str], flat: np.ndarray, size: np.ndarray) -> None:
+        self.number.update(zip(texts, range(len(self.number), len(self.number) + len(texts))))
         self.start = np.concatenate([self.start, len(self.flat) + np.cumsum(size) - size])
         self.size = np.concatenate([self.size, size])
-        self.flat = np.concatenate([self.flat, np.fromiter((t for f in tokens for t in f), np.int64, int(size.sum()))])
+        self.flat = np.concatenate([self.flat, flat.astype(np.int32)])
 
-    def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens of all pieces in a row, and the number of tokens of each piece."""
-        if len(self.number) > CACHED_PIECES:
-            self.__post_init__()
-        new = sorted(set(pieces) - self.number.keys())
-        if new:
-            words = [self.word.findall(_lower(piece)) for piece in new]
-            distinct = sorted({w for found in words for w in found})
-            tokens = dict(zip(distinct, self.vocabulary.encode_words(
-                [w.encode("utf-8").decode("latin-1").translate(self.letters) for w in distinct])))
-            self._add(new, [[t for w in found for t in tokens[w]] for found in words])
-        at = np.fromiter(map(self.number.__getitem__, pieces), np.int64, len(pieces))
+    def numbers(self, texts: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.number.__getitem__, texts), np.int64, len(texts))
+
+    def tokens(self, at: np.ndarray) -> np.ndarray:
         size = self.size[at]
         before = np.cumsum(size) - size
-        return self.flat[np.repeat(self.start[at] - before, size) + np.arange(int(size.sum()))], size
+        return self.flat[np.repeat(self.start[at] - before, size) + np.arange(int(size.sum()))]
+
+
+class Cache:
+    """Tokens of the pieces and words met so far. Each table is emptied when it has grown large.
+
+    A piece is what stands between two spaces: no word reaches beyond it.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        # Words, and the spaces that part the pieces they come from.
+        self.word = regex.compile(f"{WORD}| ")
+        self.words, self.pieces = Encoded(), self._special()
+
+    def _special(self) -> Encoded:
+        special = Encoded()
+        special.add(list(self.vocabulary.special), np.array([*self.vocabulary.special.values()], np.int64), np.ones(len(self.vocabulary.special), np.int64))
+        return special
+
+    def numbers(self, pieces: list[str]) -> np.ndarray:
+        """The place of each of the different pieces in the table of pieces, which gets the new ones."""
+        if len(self.pieces.number) > CACHED:
+            self.pieces = self._special()
+        if len(self.words.number) > CACHED:
+            self.words = Encoded()
+        known = self.pieces.number
+        new = [piece for piece in pieces if piece not in known]
+        if new:
+            found = self.word.findall(_lower(unicodedata.normalize("NFC", " ".join(new))))
+            space = np.array([w == " " for w in found], bool)
+            of, words = np.cumsum(space)[~space], [w for w in found if w != " "]
+            unknown = [w for w in dict.fromkeys(words) if w not in self.words.number]
+            if unknown:
+                self.words.add(unknown, *self.vocabulary.encode_words([w.encode() for w in unknown]))
+            at = self.words.numbers(words)
+            self.pieces.add(new, self.words.tokens(at), np.bincount(of, self.words.size[at], len(new)).astype(np.int64))
+        return self.pieces.numbers(pieces)
+
+    def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all pieces of the texts in the table of pieces, and the n + 1 offsets of the texts in them."""
+        data, offsets = text_bytes(texts)
+        start, end = word_ranges(data, offsets, _NO_SPACE)
+        pieces = word_strings(data, _NO_SPACE, start, end).dictionary_encode()
+        return self.numbers(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()], np.searchsorted(start, offsets)
 
 
 def _lower(text: str) -> str:
@@ -243,34 +328,56 @@ def _lower(text: str) -> str:
     return "".join(map(str.lower, text)) if "Σ" in text else text.lower()
 
 
+def _with_special_apart(texts: pa.Array, special: dict[str, int]) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before and behind the names of special tokens, and the n + 1 offsets of the texts in the parts."""
+    holds = np.zeros(len(texts), bool)
+    for name in special:
+        holds |= pc.match_substring(texts, name).to_numpy(zero_copy_only=False)
+    if not holds.any():
+        return texts, np.arange(len(texts) + 1)
+    cut = regex.compile(f"({'|'.join(map(regex.escape, special))})")
+    parts = [cut.split(text) if has else [text] for text, has in zip(texts.to_pylist(), holds.tolist())]
+    return pa.array([p for part in parts for p in part], texts.type), np.concatenate([[0], np.cumsum(list(map(len, parts)))])
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[pa.RecordBatch, Cache, np.ndarray, np.ndarray]]:
+    """Each slice of the (doc_id, text) rows with the places of its texts' pieces in the cache, and the texts' offsets in them."""
+    cache = Cache(vocabulary)
+    for batch in slices(batches, 1, SLICE_BYTES):
+        texts, of_text = _with_special_apart(pc.fill_null(batch.column(1), ""), vocabulary.special)
+        at, offsets = cache.look_up(texts)
+        yield batch, cache, at, offsets[of_text]
+
+
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(doc_id, ids): the token ids of every whole text, without added special tokens.
 
     Names of special tokens that stand in a text become these tokens. Null
     and empty texts have no tokens. Other columns are not read.
     """
-    special = "|".join(map(regex.escape, vocabulary.special))
 
     def encoded(batches):
-        cache = Cache(vocabulary)
-        cut = regex.compile(f"({special})") if special else None
-
-        def pieces(text: str) -> list[str]:
-            if cut is not None and cut.search(text):
-                return [p for part in cut.split(text) for p in ([part] if part in vocabulary.special else pieces(part))]
-            return unicodedata.normalize("NFC", text).split(" ")
-
-        for batch in slices(batches, 1):
-            found = [pieces(t or "") for t in batch.column(1).to_pylist()]
-            ids, size = cache.encode([p for f in found for p in f])
-            ends = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum([len(f) for f in found])])]
+        for batch, cache, at, offsets in _encoded(batches, vocabulary):
+            ends = np.concatenate([[0], np.cumsum(cache.pieces.size[at])])[offsets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))], ["doc_id", "ids"])
+                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(cache.pieces.tokens(at), pa.int32()))], ["doc_id", "ids"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(encoded, f"doc_id {kind}, ids array<int>")
 
 
+def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(doc_id, n_tokens): how many ids ``encode`` gives for every text."""
+
+    def counted(batches):
+        for batch, cache, at, offsets in _encoded(batches, vocabulary):
+            total = np.concatenate([[0], np.cumsum(cache.pieces.size[at])])[offsets]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(total))], ["doc_id", "n_tokens"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(counted, f"doc_id {kind}, n_tokens long")
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(doc_id, ids, text): the tokens of ``ids`` with one space between them, special tokens included; null counts as none."""
     tokens = vocabulary.tokens

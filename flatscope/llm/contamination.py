@@ -29,7 +29,7 @@ def _read(texts: pa.Array) -> tuple[pa.LargeStringArray, Words]:
     data, offsets = text_bytes(texts)
     data = LOWER[data]
     words = find_words(data, offsets, _IN_WORD)
-    return word_strings(data, words), words
+    return word_strings(data, _IN_WORD, words.start, words.end), words
 
 
 def _places(words: Words, length: int) -> np.ndarray:

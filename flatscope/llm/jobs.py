@@ -37,7 +37,7 @@ def word_vocabulary(path: str | None = None) -> bpe.Vocabulary:
 
 def packed(documents: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Training batches of ``documents``, whose lengths are counted in tokens of ``vocabulary``."""
-    return packing.pack(bpe.encode(documents, vocabulary), F.size("ids"))
+    return packing.pack(bpe.count_tokens(documents, vocabulary), F.col("n_tokens"))
 
 
 def sha256_hex(text: Column) -> Column:

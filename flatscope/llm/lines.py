@@ -1,4 +1,4 @@
-"""Repeated passages across documents, found as content-defined chunks of lines.
+"""Repeated passages across documents, found as overlapping chunks of lines.
 
 A chunk is a run of neighbouring lines with more than ``SHORT`` words, cut as
 soon as it has them, and known by a rolling hash over the hashes of its lines.

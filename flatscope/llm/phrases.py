@@ -37,7 +37,7 @@ def _counted_runs(languages: pa.Array, texts: pa.Array, length: int, frequent: n
     data, offsets = text_bytes(texts)
     data = LOWER[data]
     found = find_words(data, offsets, _IN_WORD)
-    words = word_strings(data, found).dictionary_encode()
+    words = word_strings(data, _IN_WORD, found.start, found.end).dictionary_encode()
     word, names = words.indices.to_numpy().astype(np.int64), words.dictionary
     langs = languages.dictionary_encode()
     lang = langs.indices.to_numpy().astype(np.int64)[found.text_no()]

@@ -77,11 +77,10 @@ def range_hashes(data: np.ndarray, start: np.ndarray, *ends: np.ndarray) -> np.n
     return np.concatenate([mixed((total[end] - total[start]) * back) for end in ends])
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
-    """Maximal runs of the bytes marked in the table ``inside``; no word crosses from one text to the next."""
+def word_ranges(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the maximal runs of bytes marked in the table ``inside``; none crosses from one text to the next."""
     if not len(data):
-        none = np.zeros(0, np.int64)
-        return Words(none, none, none.view(np.uint64), np.zeros(len(offsets), np.int64))
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     word = inside[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
@@ -89,16 +88,21 @@ def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Wor
     begins[1:] |= word[1:] & ~word[:-1]
     ends = word & first[1:]
     ends[:-1] |= word[:-1] & ~word[1:]
-    start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
+    """The words of ``word_ranges`` with their hashes."""
+    start, end = word_ranges(data, offsets, inside)
+    if not len(start):
+        return Words(start, end, start.view(np.uint64), np.zeros(len(offsets), np.int64))
     return Words(start, end, range_hashes(data, start, end), np.searchsorted(start, offsets))
 
 
-def word_strings(data: np.ndarray, words: Words) -> pa.LargeStringArray:
-    """The words themselves."""
-    size = words.end - words.start
-    offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
-    letters = data[np.repeat(words.start - offsets[:-1], size) + np.arange(offsets[-1])]
-    return pa.Array.from_buffers(pa.large_string(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+def word_strings(data: np.ndarray, inside: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.LargeStringArray:
+    """The words of ``word_ranges`` themselves."""
+    offsets = np.concatenate([[0], np.cumsum(end - start)]).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_string(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside[data]])])
 
 
 def longer_runs(runs: np.ndarray, words: np.ndarray) -> np.ndarray:

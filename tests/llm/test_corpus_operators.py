@@ -54,6 +54,19 @@ def test_exact_duplicates_with_a_very_common_text(spark):
         assert got == {i: (best(g), len(g), i == best(g), hashlib.sha256(t.encode()).hexdigest()) for t, g in groups.items() for i in g}
 
 
+def test_repeated_ids_and_texts_split_over_several_tasks(spark):
+    rows = [(1, "a"), (1, "a"), (1, "a"), (1, "b"), (1, "b"), (2, "b"), (None, "a")] + [(i, f"{i:05}") for i in range(100, 8000)] + [(i, "00100") for i in range(3)]
+    counts = {}
+    for _, t in rows:
+        counts[t] = counts.get(t, 0) + 1
+    for tasks in (1, 4, 8000):
+        got = exact.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), tasks=tasks).collect()
+        assert len(got) == len(rows)
+        sizes = {hashlib.sha256(t.encode()).hexdigest(): n for t, n in counts.items()}
+        assert all(r.group_size == sizes[r.text_sha256] for r in got)
+        assert {r.keep_id for r in got if r.group_size == 4 and r.doc_id is not None} == {0, 1}
+
+
 def test_near_duplicates_against_all_pairs(spark):
     rng = random.Random(3)
     base = [prose(rng, words=60) for _ in range(25)]
