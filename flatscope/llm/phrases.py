@@ -32,8 +32,16 @@ def _hashes(names: pa.Array) -> np.ndarray:
     return range_hashes(data, offsets[:-1], offsets[1:]) if len(data) else np.zeros(len(names), np.uint64)
 
 
+def _run_hashes(of_language: np.ndarray, of_word: np.ndarray, length: int) -> list[np.ndarray]:
+    """Hashes of the runs of one to ``length`` words that begin at every word."""
+    runs = [mixed(of_word ^ of_language)]
+    for _ in range(1, length):
+        runs.append(longer_runs(runs[-1], of_word))
+    return runs
+
+
 def _counted_runs(languages: pa.Array, texts: pa.Array, length: int, frequent: np.ndarray | None) -> pa.RecordBatch:
-    """(lang, phrase, hash, n) of the runs of ``length`` words whose shorter parts may be ``frequent``."""
+    """(lang, phrase, n) of the runs of ``length`` words whose shorter parts may be ``frequent``."""
     data, offsets = text_bytes(texts)
     data = LOWER[data]
     found = find_words(data, offsets, _IN_WORD)
@@ -44,24 +52,21 @@ def _counted_runs(languages: pa.Array, texts: pa.Array, length: int, frequent: n
     piece = np.concatenate([[0], np.cumsum(_BREAKS[data])])[found.start] + found.text_no()  # never falls, rises at every break
     n = len(word) - length + 1
     start = np.flatnonzero(piece[:n] == piece[length - 1:]) if n > 0 else np.zeros(0, np.int64)
-    of_word = _hashes(names)[word]
-    runs = [mixed(of_word ^ _hashes(langs.dictionary)[lang])]  # by length
-    for _ in range(1, length):
-        runs.append(longer_runs(runs[-1], of_word))
     if frequent is not None:
-        start = start[may_hold(frequent, runs[-2][start]) & may_hold(frequent, runs[-2][start + 1])]
+        parts = _run_hashes(_hashes(langs.dictionary)[lang], found.hash, length - 1)[-1]
+        start = start[may_hold(frequent, parts[start]) & may_hold(frequent, parts[start + 1])]
     key = lang[start]
     for place in range(length):
         key = np.unique(key, return_inverse=True)[1] * len(names) + word[start + place]
     _, first, count = np.unique(key, return_index=True, return_counts=True)
     start = start[first]
     phrase = pc.binary_join_element_wise(*[names.take(pa.array(word[start + place])) for place in range(length)], pa.scalar(" ", pa.large_string()))
-    return pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[start])).cast(pa.string()), phrase.cast(pa.string()),
-                                       pa.array(runs[-1][start].view(np.int64)), pa.array(count)], ["lang", "phrase", "hash", "n"])
+    return pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[start])).cast(pa.string()), phrase.cast(pa.string()), pa.array(count)],
+                                      ["lang", "phrase", "n"])
 
 
 def count_runs(texts: DataFrame, length: int, frequent: np.ndarray | None = None) -> DataFrame:
-    """(lang, phrase, hash, a): occurrences of the runs of ``length`` words in all ``texts`` (lang, text).
+    """(lang, phrase, a): occurrences of the runs of ``length`` words in all ``texts`` (lang, text).
 
     Runs of which a shorter part isn't in the bit table ``frequent`` can be missing.
     """
@@ -70,8 +75,20 @@ def count_runs(texts: DataFrame, length: int, frequent: np.ndarray | None = None
         for batch in slices(batches, 1, SLICE_BYTES):
             yield _counted_runs(batch.column(0), batch.column(1), length, frequent)
 
-    rows = texts.mapInArrow(counted, "lang string, phrase string, hash long, n long")
-    return rows.groupBy("lang", "phrase", "hash").agg(F.sum("n").alias("a"))
+    return texts.mapInArrow(counted, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
+
+
+def run_table(runs: DataFrame, length: int) -> np.ndarray:
+    """The bit table of the runs (lang, phrase) of ``length`` words."""
+
+    def hashed(batches):
+        for batch in batches:
+            data, offsets = text_bytes(batch.column(1))
+            words = find_words(data, offsets, _IN_WORD)
+            last = _run_hashes(np.repeat(_hashes(batch.column(0)), length), words.hash, length)[-1][::length]
+            yield pa.RecordBatch.from_arrays([pa.array(last.view(np.int64))], ["hash"])
+
+    return bit_table(runs.select("lang", "phrase").mapInArrow(hashed, "hash long"))
 
 
 def with_parts(runs: DataFrame, words: list[Column], one: str, two: str) -> DataFrame:
@@ -125,7 +142,7 @@ def collocations(documents: DataFrame, least: int = 10, most: int = 2000) -> Dat
     ones = count_runs(texts, 1).checkpoint()
     counted = [ones.filter(F.col("a") >= least)]
     for length in range(2, LONGEST + 1):
-        counted.append(count_runs(texts, length, bit_table(counted[-1].select("hash"))).filter(F.col("a") >= least).checkpoint())
+        counted.append(count_runs(texts, length, run_table(counted[-1], length - 1)).filter(F.col("a") >= least).checkpoint())
     runs = None
     for length, some in enumerate(counted, start=1):
         some = some.select("lang", "phrase", F.lit(length).alias("length"), "a")
