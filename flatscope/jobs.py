@@ -367,14 +367,14 @@ def sort_by_unit_price(spark: SparkSession, root: str) -> DataFrame:
     return ordering.sort_by_unit_price(_records(spark, root))
 
 
-def listings_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    """The listing export as ordered text parts; returns the written lines with their numbers."""
+def listings_csv_export(spark: SparkSession, root: str, export_path: str | None = None) -> DataFrame:
+    """The listing export as ordered text parts in ``export_path``; returns the lines with their numbers.
+
+    The table is sorted and stored once; the parts and the returned lines are both read from there.
+    """
     lines = ordering.export_lines(_records(spark, root))
-    out = fresh_dir(spark, "export")
-    write_table(lines, out + "/lines")
-    written = read_back(spark, out + "/lines")
-    ordering.write_export(written, out + "/csv")
-    return written
+    ordering.write_export(lines, export_path or fresh_dir(spark, "export"))
+    return lines
 
 
 def union_sources(spark: SparkSession, root: str, olx: bool = True, ot: bool = True) -> DataFrame:

@@ -77,13 +77,13 @@ def export_lines(listings: DataFrame) -> DataFrame:
     numbered = with_sequence(body, order, "line_no", start=1).select("line_no", "line")
     spark = listings.sparkSession
     header = spark.createDataFrame(
-        [(0, ",".join(f'"{h}"' for h in EXPORT_HEADER))], "line_no bigint, line string")
+        [(0, ",".join(f'"{h}"' for h in EXPORT_HEADER))], "line_no bigint, line string").coalesce(1)
     return header.unionByName(numbered)
 
 
 def write_export(lines: DataFrame, path: str) -> None:
-    """Write the export lines as ordered text parts (part files sort in line order)."""
-    lines.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line").write.text(path)
+    """Write the lines of ``export_lines`` as text parts; their partitions, and so the part files, are in line order already."""
+    lines.select("line").write.text(path)
 
 
 # Expected-result SQL (DuckDB) of the whole-table ordering, used to test it.

@@ -1,6 +1,7 @@
 """What was known of offers at past moments, on cards made up for the tests."""
 
 import datetime as dt
+import pathlib
 import random
 
 from pyspark.sql import functions as F
@@ -76,7 +77,6 @@ def test_a_new_day_reads_only_the_run_dates_of_its_cards(spark, scratch):
     for day in range(4):
         arrivals.add_arrivals(spark.createDataFrame([card(day, 24 * day + 1, 300_000)], CARD), PORTALS, scratch)
     # An old run date whose stored listings can't be read any more.
-    import pathlib
     for file in pathlib.Path(scratch, "listings", "run_date=2026-05-01").glob("*.parquet"):
         file.write_bytes(b"not a table")
     arrivals.add_arrivals(spark.createDataFrame([card(4, 97, 300_000), card(3, 98, 400_000)], CARD), PORTALS, scratch)
