@@ -465,6 +465,16 @@ def comparable_offers(spark: SparkSession, root: str) -> DataFrame:
     return offers.comparable_offers(_records(spark, root))
 
 
+def pareto_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's offers that no other one at the same location beats on both price and floor area."""
+    return offers.pareto_offers(_records(spark, root))
+
+
+def offer_survival_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Per portal, the share of the followed offers that stay up longer than each number of days."""
+    return history.offer_survival_curves(read_table(spark, root, "listing_history"))
+
+
 def matched_price_index(spark: SparkSession, root: str) -> DataFrame:
     """Asking-price index per location and day over the followed flats, each compared only with itself."""
     return offers.matched_price_index(read_table(spark, root, "listing_history"))

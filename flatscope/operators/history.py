@@ -74,6 +74,25 @@ def delisted_offers(records: DataFrame) -> DataFrame:
                     (F.datediff("last_seen", "first_seen") + 1).alias("days_listed")))
 
 
+def offer_survival_curves(records: DataFrame) -> DataFrame:
+    """Per portal, the share of offers that stay up longer than each number of days (Kaplan-Meier).
+
+    Offers still up on the portal's latest run date count as long as they were seen; those
+    of its first run date are left out, because their real start is unknown.
+    """
+    # One row per portal.
+    ends = records.groupBy("source").agg(F.min("run_date").alias("earliest"), F.max("run_date").alias("latest"))
+    offers = (records.filter("url IS NOT NULL").groupBy("source", "url").agg(F.min("run_date").alias("first"), F.max("run_date").alias("last"))
+              .join(ends, "source").filter("first > earliest"))
+    by_days = offers.groupBy("source", (F.datediff("last", "first") + 1).alias("days")).agg(
+        F.count(F.lit(1)).alias("offers"), F.count_if(F.col("last") < F.col("latest")).alias("gone"))
+    # One row per portal and number of days.
+    longer = Window.partitionBy("source").orderBy(F.desc("days"))
+    at_risk = by_days.withColumn("at_risk", F.sum("offers").over(longer)).filter("gone > 0")
+    shorter = Window.partitionBy("source").orderBy("days")
+    return at_risk.select("source", "days", "at_risk", "gone", F.product(1 - F.col("gone") / F.col("at_risk")).over(shorter).alias("share_left"))
+
+
 HISTORY_SCHEMA = ("source string, url string, run_date date, day_price double, "
                   "day_max_price double, day_location string")
 
@@ -236,3 +255,15 @@ SELECT s.source, s.url, s.first_seen, s.last_seen, c.current_price, s.current_lo
        coalesce(c.price_changes, 0) AS price_changes
 FROM s LEFT JOIN c USING (source, url)
 """
+
+OFFER_SURVIVAL_CURVES_SQL = """
+WITH e AS (SELECT source, min(run_date) AS earliest, max(run_date) AS latest FROM listing_history GROUP BY source),
+o AS (SELECT h.source, url, date_diff('day', min(run_date), max(run_date)) + 1 AS days, max(run_date) < any_value(latest) AS is_gone
+      FROM listing_history h JOIN e USING (source) WHERE url IS NOT NULL
+      GROUP BY h.source, url HAVING min(run_date) > any_value(earliest)),
+d AS (SELECT source, days, count(*) AS gone, (SELECT count(*) FROM o r WHERE r.source = o.source AND r.days >= o.days) AS at_risk
+      FROM o WHERE is_gone GROUP BY source, days)
+SELECT source, CAST(days AS INTEGER) AS days, at_risk, gone,
+       product(1 - gone / at_risk) OVER (PARTITION BY source ORDER BY days) AS share_left
+FROM d
+"""

@@ -90,6 +90,22 @@ def matched_price_index(records: DataFrame) -> DataFrame:
                         (100 * F.exp(F.sum("step").over(so_far))).alias("price_index"))
 
 
+def pareto_offers(records: DataFrame) -> DataFrame:
+    """Each day's offers that no other one at the same location beats on price and floor area.
+
+    An offer is beaten by one that costs no more and is no smaller, and is better in
+    one of both. Only the largest area of each price can be unbeaten, so a
+    location's day is reduced to its different prices before these are compared.
+    """
+    rows = records.filter("location IS NOT NULL AND price IS NOT NULL AND m2 IS NOT NULL AND url IS NOT NULL").select(
+        "run_date", "location", "source", "url", "price", "m2").distinct()
+    cheaper = Window.partitionBy("run_date", "location").orderBy("price").rowsBetween(Window.unboundedPreceding, -1)
+    unbeaten = (rows.groupBy("run_date", "location", "price").agg(F.max("m2").alias("m2"))
+                .withColumn("largest_cheaper", F.max("m2").over(cheaper))
+                .filter("largest_cheaper IS NULL OR m2 > largest_cheaper").drop("largest_cheaper"))
+    return rows.join(unbeaten, ["run_date", "location", "price", "m2"], "left_semi").select("run_date", "location", "source", "url", "price", "m2")
+
+
 # Expected-result SQL (DuckDB, over the stored tables as views), used to test
 # the analyses: every offer is compared with every other one of its location.
 OFFER_POSTING_DATES_SQL = r"""
@@ -144,3 +160,11 @@ SELECT location, run_date, matched, step,
        100 * exp(sum(ln(step)) OVER (PARTITION BY location ORDER BY run_date)) AS price_index
 FROM s
 """
+
+PARETO_OFFERS_SQL = """
+WITH r AS (SELECT DISTINCT run_date, location, source, url, price, m2 FROM listing_records
+           WHERE location IS NOT NULL AND price IS NOT NULL AND m2 IS NOT NULL AND url IS NOT NULL)
+SELECT * FROM r WHERE NOT EXISTS (
+  SELECT 1 FROM r b WHERE b.run_date = r.run_date AND b.location = r.location AND b.price <= r.price AND b.m2 >= r.m2
+                      AND (b.price < r.price OR b.m2 > r.m2))
+"""
