@@ -21,7 +21,7 @@ from flatscope.llm.texts import LOWER, find_words, longer_runs, mixed, range_has
 from flatscope.session import work_dir
 
 LONGEST = 3
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 GROUPS = 64
 _BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 _IN_WORD = ~(_BREAKS | np.isin(np.arange(256), [9, 32]))
