@@ -24,6 +24,10 @@ _NUMBER_PATTERN = (
     rf"(?U)\A{_WS}*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_WS}*\z"
 )
 
+# A number as people write it: digits, thousands set off by single white-space
+# characters, and a decimal part behind a comma or a point.
+_STATED_PATTERN = rf"(?U)(?:[0-9]{{1,3}}(?:{_WS}[0-9]{{3}}(?![0-9]))+|[0-9]+)(?:[.,][0-9]+)?"
+
 # Literal texts the portals print: the price unit, the "negotiable" note and
 # "ask for price" once spaces are removed, and the "new price" marker.
 CURRENCY = "zł"
@@ -67,6 +71,12 @@ def to_number(x: Column) -> Column:
     return F.regexp_extract(x, _NUMBER_PATTERN, 1).try_cast("double")
 
 
+def stated_numbers(x: Column) -> Column:
+    """All numbers that a text states, from left to right, as an array of doubles."""
+    found = F.regexp_extract_all(x, F.lit(_STATED_PATTERN), F.lit(0))
+    return F.transform(found, lambda n: F.replace(remove_ws(n), F.lit(","), F.lit(".")).cast("double"))
+
+
 def _maybe_strip(x: Column, strip: bool) -> Column:
     return ustrip(x) if strip else x
 

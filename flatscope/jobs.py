@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatscope.functions import text
-from flatscope.operators import analytics, cards, extract, history, knowledge, matching, model, offers, ordering, periods, quality, reports
+from flatscope.operators import analytics, cards, extract, history, knowledge, matching, model, offers, ordering, periods, quality, reports, spellings
 from flatscope.operators import pages as page_ops
 from flatscope.plans import arrivals, configured_portals, daily, portal_runs, restatements
 from flatscope.plans.listings import LISTINGS_TABLE_SCHEMA
 from flatscope.session import fresh_dir
 from flatscope.sinks.card_csv import read_cards_csv, write_cards_csv
+from flatscope.sinks.clustered import answer_searches, write_clustered
 from flatscope.sinks.files import read_back, write_quarantine, write_table
 from flatscope.sources.tables import (LISTING_FIELDS, load_portals, read_distinct_fetches,
                                       read_latest_portal_pages, read_table)
@@ -102,6 +103,11 @@ def location_normalization_audit(spark: SparkSession, root: str) -> DataFrame:
                           loc.endswith(text.REGION_NOT_SPECIFIED).alias("unspecified"))
 
 
+def location_spelling_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Location texts of the cards that are probably one place spelled in two ways."""
+    return spellings.location_spelling_matches(location_normalization_audit(spark, root))
+
+
 def _conformed(spark: SparkSession, root: str, keep_raw: bool) -> DataFrame:
     portals = load_portals(spark, root)
     raw = read_table(spark, root, "offer_cards").select(
@@ -117,6 +123,11 @@ def conform_cards(spark: SparkSession, root: str) -> DataFrame:
     return _conformed(spark, root, keep_raw=False).select(*CONFORMED_COLUMNS)
 
 
+def misread_card_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Cards whose price or area the cleaning rules misread or lose."""
+    return cards.misread_card_numbers(_conformed(spark, root, keep_raw=True).filter(F.col("source").isin("olx", "ot")))
+
+
 def reject_malformed(spark: SparkSession, root: str) -> DataFrame:
     """Every card with the reason it is rejected (null when well-formed); rejects are quarantined."""
     reasoned = cards.with_reject_reason(_conformed(spark, root, keep_raw=True)).persist()
@@ -377,6 +388,13 @@ def listings_csv_export(spark: SparkSession, root: str, export_path: str | None
     return lines
 
 
+def clustered_listing_table(spark: SparkSession, root: str, table: str | None = None, files: int = 64) -> DataFrame:
+    """All records stored by price and area, and how few files a buyer's searches by both then read."""
+    table = table or fresh_dir(spark, "clustered_listings")
+    write_clustered(read_table(spark, root, "listing_records"), table, files)
+    return answer_searches(spark, table, range(200_000, 1_000_000, 100_000), range(20, 100, 10))
+
+
 def union_sources(spark: SparkSession, root: str, olx: bool = True, ot: bool = True) -> DataFrame:
     """Records of the switched-on, enabled portals, UNION ALL."""
     portals = load_portals(spark, root)

@@ -134,6 +134,20 @@ def reject_malformed(conformed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejects
 
 
+def misread_card_numbers(conformed: DataFrame) -> DataFrame:
+    """Cards whose cleaned price or area isn't the number that the card states.
+
+    A card's price is the last number of its price text, since a reduced price
+    follows the old one; its area is the first number of its area text. Both
+    are null for a text without numbers. ``conformed`` comes from
+    ``conform_cards(..., keep_raw=True)``.
+    """
+    prices, areas = (text.stated_numbers(F.col("raw")[c]) for c in ("price_text", "area_text"))
+    return (conformed.select("card_id", "source", F.try_element_at(prices, F.lit(-1)).alias("stated_price"), F.col("price").alias("read_price"),
+                             F.try_element_at(areas, F.lit(1)).alias("stated_m2"), F.col("m2").alias("read_m2"))
+            .filter("NOT (stated_price <=> read_price AND stated_m2 <=> read_m2)"))
+
+
 def plausible(min_unit_price: float = MIN_UNIT_PRICE, min_m2: float = MIN_M2) -> Column:
     return (F.col("price_per_m2") > min_unit_price) & (F.col("m2") > min_m2)
 
@@ -342,3 +356,19 @@ raw AS (
 SELECT source, raw_location, {_normalize_sql('raw_location')} AS location, count(*) AS cards,
        ends_with({_normalize_sql('raw_location')}, ' (region not specified)') AS unspecified
 FROM raw GROUP BY source, raw_location"""
+
+
+def _stated_sql(x: str, place: int) -> str:
+    """SQL for a number that text ``x`` states; a mark keeps runs of over three digits from counting as thousands."""
+    marked = rf"regexp_replace({x}, '({_WS_SQL})([0-9]{{4,}})', '\1_\2', 'g')"
+    found = rf"regexp_extract_all({marked}, '(?:[0-9]{{1,3}}(?:{_WS_SQL}[0-9]{{3}})+|[0-9]+)(?:[.,][0-9]+)?')[{place}]"
+    return f"CAST(replace(regexp_replace({found}, '{_WS_SQL}', '', 'g'), ',', '.') AS DOUBLE)"
+
+
+MISREAD_CARD_NUMBERS_SQL = f"""WITH {CLEANED_CARDS_SQL},
+both_ways AS (
+  SELECT card_id, source, {_stated_sql('price_text', -1)} AS stated_price, price AS read_price,
+         {_stated_sql('area_text', 1)} AS stated_m2, m2 AS read_m2
+  FROM reasoned WHERE source IN ('olx', 'ot'))
+SELECT * FROM both_ways
+WHERE stated_price IS DISTINCT FROM read_price OR stated_m2 IS DISTINCT FROM read_m2"""
