@@ -128,6 +128,15 @@ def _descendants(node: Node):
             stack.extend(reversed(child.children))
 
 
+def marks(html: str) -> list[str]:
+    """The page's element names, and its element names with each of their class tokens, once each and sorted."""
+    found = set()
+    for node in _descendants(parse(html)):
+        found.add(node.tag)
+        found.update(f"{node.tag} {token}" for token in node.classes())
+    return sorted(found)
+
+
 def find_first(node: Node, steps) -> Node | None:
     for step in steps:
         node = next((d for d in _descendants(node) if _matches(d, step)), None)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatscope.functions import text
-from flatscope.operators import analytics, cards, extract, history, knowledge, matching, model, offers, ordering, periods, quality, reports, spellings
+from flatscope.operators import analytics, cards, extract, history, knowledge, matching, model, offers, ordering, periods, quality, reports, spellings, templates
 from flatscope.operators import pages as page_ops
 from flatscope.plans import arrivals, configured_portals, daily, portal_runs, restatements
 from flatscope.plans.listings import LISTINGS_TABLE_SCHEMA
@@ -22,6 +22,7 @@ from flatscope.session import fresh_dir
 from flatscope.sinks.card_csv import read_cards_csv, write_cards_csv
 from flatscope.sinks.clustered import answer_searches, write_clustered
 from flatscope.sinks.files import read_back, write_quarantine, write_table
+from flatscope.sinks.page_archive import read_page_archive, write_page_archive
 from flatscope.sources.tables import (LISTING_FIELDS, load_portals, read_distinct_fetches,
                                       read_latest_portal_pages, read_table)
 from flatscope.sources.tables import load_listing_records as read_listing_records
@@ -517,6 +518,18 @@ def scan_result_pages(spark: SparkSession, root: str) -> DataFrame:
     return fetches.filter(ok)
 
 
+def page_archive_source(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
+    """All stored fetches, kept as web archive files in a new folder and read back from them."""
+    archive = archive or fresh_dir(spark, "page_archive")
+    write_page_archive(read_distinct_fetches(spark, root), archive)
+    return read_page_archive(spark, archive)
+
+
+def page_template_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Stored fetches grouped by their markup, and when each group was first seen."""
+    return templates.page_template_groups(read_distinct_fetches(spark, root))
+
+
 def _pages_and_portals(spark: SparkSession, root: str):
     """Stored page fetches, each once, and the portal configuration."""
     return read_distinct_fetches(spark, root), load_portals(spark, root)
