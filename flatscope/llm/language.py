@@ -25,7 +25,7 @@ TRAINING_ROWS = 3000
 TRAINING_LETTERS = 1500  # of each training row, from a place chosen by its id
 LEXICON = 4096
 BUCKETS = 1 << 15
-CHAIN = 64  # words; a text's chains follow each other without a gap
+CHAIN, MARGIN = 64, 8  # words of a chain, and those that it shares with the next one on either side of their border
 EPOCHS, CHAINS_AT_ONCE, STEP = 3, 500, 0.15
 
 
@@ -103,15 +103,17 @@ class LanguageModel:
         if not n:
             return np.zeros((0, labels)), of_text
         score = np.add.reduceat(self.weights[features], ends[:-1], axis=0)
-        size = np.diff(of_text)
-        chains = -(-size // CHAIN)
-        # A text's words fill its chains one after the other; only the last one has room left.
-        place = np.arange(n) + np.repeat((np.cumsum(chains) - chains) * CHAIN - of_text[:-1], size)
-        grid, there = np.zeros((int(chains.sum()) * CHAIN, labels), np.float32), np.zeros(int(chains.sum()) * CHAIN, bool)
-        grid[place], there[place] = score, True
-        by_step = lambda x: np.ascontiguousarray(np.swapaxes(x.reshape(-1, CHAIN, *x.shape[1:]), 0, 1))
-        chance = self._chances(by_step(grid), by_step(there))
-        return np.swapaxes(chance, 0, 1).reshape(-1, labels)[place], of_text
+        size, step = np.diff(of_text), CHAIN - 2 * MARGIN
+        chains = -(-size // step)
+        before = np.cumsum(chains) - chains
+        number = np.arange(int(chains.sum())) - np.repeat(before, chains)
+        first = np.repeat(of_text[:-1], chains) + np.maximum(number * step - MARGIN, 0)
+        word = first + np.arange(CHAIN)[:, None]
+        there = word < np.repeat(of_text[1:], chains)
+        chance = self._chances(np.where(there[:, :, None], score[np.minimum(word, n - 1)], np.float32(0)), there)
+        # Each word's result comes from the chain that knows most words around it.
+        own = np.repeat(before, size) + (np.arange(n) - np.repeat(of_text[:-1], size)) // step
+        return chance[np.arange(n) - first[own], own], of_text
 
     def _chances(self, score: np.ndarray, there: np.ndarray) -> np.ndarray:
         return forward_backward(score, there, self.change.astype(np.float32))[0]

@@ -107,6 +107,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256
     with vectors of another length; equal scores are ranked by the smaller
     vec_id. Vectors that are null, or hold a null or non-finite component, and
     rows without an id take no part. Fewer than k candidates are all returned.
+    A query id with several vectors is asked once, with the first of them in
+    array order; rows of ``vectors`` that share an id are candidates each.
 
     Blocks of vectors meet blocks of queries in a join on their numbers, so no
     side has to fit into a task or be sent to all of them.
@@ -114,7 +116,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256
     work_dir(vectors.sparkSession)
     ready = lambda df: (df.select("vec_id", quantised(F.col("embedding"), scale).alias("q")).filter("vec_id IS NOT NULL AND size(q) > 0")
                         .withColumn("dims", F.size("q")))
-    rows, asked = ready(vectors), ready(queries)
+    rows = ready(vectors)
+    asked = ready(queries).groupBy("vec_id").agg(F.min("q").alias("q")).withColumn("dims", F.size("q"))
     span = rows.agg(F.count(F.lit(1)), F.min(F.array_min("q")), F.max(F.array_max("q"))).first()
     n, low, high = span[0], span[1] or 0, span[2] or 0
     digits = max(1, int(high - low).bit_length())
