@@ -68,7 +68,8 @@ def test_toxicity_leans_on_earlier_categories():
         earlier = []
         for k, model in enumerate(chain.models):
             total = model.base + sum(model.words[list(vocabulary).index(w)] for w in words if w in vocabulary)
-            total += sum(weight * math.log(p / (1 - p)) for weight, p in zip(model.earlier, earlier))
+            sure = [min(max(p, 1e-4), 1 - 1e-4) for p in earlier]
+            total += sum(weight * math.log(p / (1 - p)) for weight, p in zip(model.earlier, sure))
             earlier.append(1 / (1 + math.exp(-total)))
             assert found[i, k] == pytest.approx(earlier[-1], abs=1e-3)
     assert chain.models[1].earlier[0] != 0
