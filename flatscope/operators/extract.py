@@ -3,7 +3,8 @@
 Parsing HTML is the one step no built-in expression can do, so it runs as
 ``mapInArrow``: each task parses its pages in Arrow batches and emits one row
 per card (or one outline row per page). Only the key columns and the HTML
-enter Python, and no HTML leaves it unless the card markup is asked for.
+enter Python, a few pages at a time, and no HTML leaves it unless the card
+markup is asked for.
 Everything before (filters on portal, status and page) and after (cleaning,
 joins, dedup) stays in native Spark.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatscope.functions import html as html_reader
+from flatscope.functions.batches import slices
 from flatscope.sources.tables import Portal
 
 PAGE_KEY = ["source", "crawl_id", "page_no", "fetched_at"]
@@ -45,9 +47,11 @@ def extractable(pages: DataFrame, portals: dict[str, Portal]) -> DataFrame:
 
 def _card_rows(config, with_html: bool, single_card: bool = False):
     """Rows of cards of each input page; with ``single_card`` each input is one card's markup."""
+    html_at = len(PAGE_KEY) + single_card
+
     def run(batches):
         readers = {}
-        for batch in batches:
+        for batch in slices(batches, html_at):
             cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
             out = {k: [] for k in ("source", "crawl_id", "page_no", "fetched_at", "card_pos")}
             extra = {k: [] for k in (("card_html",) if with_html else (*FIELD_COLUMNS, "href"))}
@@ -132,7 +136,7 @@ def _parsed_rows(config, with_cards: bool):
 
     def run(batches):
         readers = {}
-        for batch in batches:
+        for batch in slices(batches, len(PAGE_KEY)):
             cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
             out = {f.name: [] for f in schema}
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatscope.functions import html
+from flatscope.functions.batches import slices
 from flatscope.operators.components import connected_components
 from flatscope.session import work_dir
 
@@ -30,7 +31,7 @@ def page_marks(pages: DataFrame) -> DataFrame:
     key = pages.select(*PAGE, "html")
 
     def marked(batches):
-        for batch in batches:
+        for batch in slices(batches, len(PAGE)):
             found = [html.marks(page or "") for page in batch.column(len(PAGE)).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.list_(pa.string()))], [*PAGE, "marks"])
 
