@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 END = "\r\n\r\n"  # behind the fields of a record, and behind the record
-PAGES_PER_FILE = 1000
+PAGES_PER_FILE = 250
+PIECE_BYTES = 1_000_000  # pages that a task hands on at once
 EPOCH = dt.datetime(1970, 1, 1)
 
 
@@ -62,26 +63,36 @@ def records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         at += len(end)
 
 
+PAGE_FIELDS = pa.schema([("source", pa.string()), ("crawl_id", pa.string()), ("page_no", pa.int32()), ("url", pa.string()),
+                         ("fetched_at", pa.int64()), ("http_status", pa.int32()), ("html", pa.string())])
+
+
+def _pages(files: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+    """The pages of archive files, in pieces of about ``PIECE_BYTES``."""
+
+    def piece(rows):
+        return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), PAGE_FIELDS)], schema=PAGE_FIELDS)
+
+    rows, size = [], 0
+    for content in files:
+        for fields, response in records(content):
+            head, html = response.split(END.encode(), 1)
+            since = dt.datetime.fromisoformat(fields["WARC-Date"].removesuffix("Z")) - EPOCH
+            rows.append((*[unquote_plus(fields[name]) for name in ("Page-Source", "Page-Crawl")], int(fields["Page-Number"]),
+                         unquote_plus(fields["Page-URL"]), since // dt.timedelta(microseconds=1), int(head.split()[1]), html.decode()))
+            size += len(html)
+            if size >= PIECE_BYTES:
+                yield piece(rows)
+                rows, size = [], 0
+    if rows:
+        yield piece(rows)
+
+
 def read_page_archive(spark: SparkSession, path: str) -> DataFrame:
     """The pages of an archive: source, crawl_id, page_no, url, fetched_at, http_status and html.
 
     Every file is parsed in one task, and files are spread over the tasks.
     """
-
-    def parsed(batches):
-        for batch in batches:
-            for content in batch.column(0):
-                rows = []
-                for fields, response in records(content.as_py()):
-                    head, html = response.split(END.encode(), 1)
-                    since = dt.datetime.fromisoformat(fields["WARC-Date"].removesuffix("Z")) - EPOCH
-                    rows.append((*[unquote_plus(fields[name]) for name in ("Page-Source", "Page-Crawl")], int(fields["Page-Number"]),
-                                 unquote_plus(fields["Page-URL"]), since // dt.timedelta(microseconds=1), int(head.split()[1]), html.decode()))
-                columns = list(zip(*rows)) or [()] * 7
-                kinds = [pa.string(), pa.string(), pa.int32(), pa.string(), pa.int64(), pa.int32(), pa.string()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                                 ["source", "crawl_id", "page_no", "url", "fetched_at", "http_status", "html"])
-
     return (spark.read.format("binaryFile").load(path).select("content")
-            .mapInArrow(parsed, "source string, crawl_id string, page_no int, url string, fetched_at long, http_status int, html string")
+            .mapInArrow(lambda batches: _pages(content.as_py() for batch in batches for content in batch.column(0)), "source string, crawl_id string, page_no int, url string, fetched_at long, http_status int, html string")
             .withColumn("fetched_at", F.timestamp_micros("fetched_at")))
