@@ -137,3 +137,14 @@ def test_running_totals_are_there_after_every_batch_and_go_on_after_a_stop(spark
                          [("ot", "bad_price", 2)])
     written = spark.read.parquet(os.path.join(scratch, "counts", "totals")).collect()
     assert sorted(r.offer_count for r in written) == [2, 3]
+
+
+def _plan(spark, scratch, rows):
+    root = _root(spark, scratch)
+    runs, portals = sj._static(spark, root)
+    return rows(spark.createDataFrame([_card(1, "c1", 0, 1, 500000)], OFFER_CARDS_SCHEMA), runs, portals)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_filters_do_not_repeat_the_cleaning_rules(spark, scratch):
+    filters = [line for line in _plan(spark, scratch, sj.plausible_stream).splitlines() if "Filter" in line and "price_per_m2" in line]
+    assert filters and not any("regexp" in line for line in filters)
