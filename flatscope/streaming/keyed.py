@@ -11,30 +11,11 @@ import json
 
 import pandas as pd
 
-FIRST_SIGHTING_OUTPUT = "source string, url string, first_ingested_us bigint, first_scraped_us bigint, price double"
-FIRST_SIGHTING_STATE = "alerted boolean"
-
 DROP_OUTPUT = ("card_id bigint, source string, url string, alert_us bigint, old_price double, "
                "new_price double, version bigint")
 DROP_STATE = "sightings string, version bigint"
 
 
-def first_sighting(key, batches, state):
-    """Alert a link once: its earliest (ingested_at, scraped_at, price) card of the batch it first appears in."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    frames = [pdf for pdf in batches if len(pdf)]
-    if not frames:
-        return
-    rows = pd.concat(frames).sort_values(["ingested_us", "scraped_us", "price"], kind="mergesort")
-    first = rows.iloc[0]
-    state.update((True,))
-    yield pd.DataFrame({"source": [key[0]], "url": [key[1]], "first_ingested_us": [int(first["ingested_us"])],
-                        "first_scraped_us": [int(first["scraped_us"])], "price": [float(first["price"])]})
-
-
 def price_drops_of_link(key, batches, state):
     """Merge the batch's sightings of a link into its saved ones and emit what they change.
 

@@ -148,3 +148,8 @@ def _plan(spark, scratch, rows):
 def test_filters_do_not_repeat_the_cleaning_rules(spark, scratch):
     filters = [line for line in _plan(spark, scratch, sj.plausible_stream).splitlines() if "Filter" in line and "price_per_m2" in line]
     assert filters and not any("regexp" in line for line in filters)
+
+
+def test_new_links_are_found_without_a_python_call_per_link(spark, scratch):
+    plan = _plan(spark, scratch, sj.first_sightings)
+    assert "Aggregate [source" in plan and "Pandas" not in plan
