@@ -1,19 +1,55 @@
-"""Per-link state functions for ``applyInPandasWithState``.
+"""Price drops of links, with state for ``applyInPandasWithState``.
 
-They run inside Spark tasks, one call per link and micro-batch, with the
-link's rows of that batch and its saved state. Times come in and go out as
+A call from Spark costs some milliseconds, so links are called for in groups:
+once per group and micro-batch, with the group's rows of that batch and the
+saved state of all its links. Times come in and go out as
 epoch microseconds, so ordering never depends on the session time zone.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 
 import pandas as pd
 
 DROP_OUTPUT = ("card_id bigint, source string, url string, alert_us bigint, old_price double, "
                "new_price double, version bigint")
-DROP_STATE = "sightings string, version bigint"
+DROP_STATE = "links string"
+LINK_GROUPS = 1024
+
+
+class SavedLink:
+    """One link's part of its group's state: (sightings, version), or None for a new link."""
+
+    def __init__(self, saved):
+        self.get = saved
+
+    @property
+    def exists(self) -> bool:
+        return self.get is not None
+
+    def update(self, value) -> None:
+        self.get = value
+
+
+def price_drops_of_group(key, batches, state):
+    """``price_drops_of_link`` for each link that the batch has cards of."""
+    links = json.loads(state.get[0]) if state.exists else {}
+    arrived = defaultdict(lambda: {"scraped_us": [], "card_id": [], "price": []})
+    for pdf in batches:
+        for source, url, *card in zip(*(pdf[c] for c in ("source", "url", "scraped_us", "card_id", "price"))):
+            for values, value in zip(arrived[source, url].values(), card):
+                values.append(value)
+    changed = []
+    for link, cards in arrived.items():
+        name = json.dumps(link)
+        saved = SavedLink(links.get(name))
+        changed += price_drops_of_link(link, [cards], saved)
+        links[name] = saved.get
+    state.update((json.dumps(links),))
+    if changed:
+        yield pd.concat(changed, ignore_index=True)
 
 
 def price_drops_of_link(key, batches, state):

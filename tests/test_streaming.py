@@ -153,3 +153,18 @@ def test_filters_do_not_repeat_the_cleaning_rules(spark, scratch):
 def test_new_links_are_found_without_a_python_call_per_link(spark, scratch):
     plan = _plan(spark, scratch, sj.first_sightings)
     assert "Aggregate [source" in plan and "Pandas" not in plan
+
+
+def test_one_call_finds_the_price_drops_of_many_links():
+    import pandas as pd
+
+    from flatscope.streaming.keyed import SavedLink, price_drops_of_group
+
+    state = SavedLink(None)
+
+    def arrive(*cards):
+        frame = pd.DataFrame(cards, columns=["url", "scraped_us", "card_id", "price"]).assign(source="ot")
+        return [(r.url, r.card_id, r.new_price) for out in price_drops_of_group((7,), [frame], state) for r in out.itertuples()]
+
+    assert arrive(("u", 1, 1, 100.0), ("v", 1, 2, 90.0), ("u", 2, 3, 80.0)) == [("u", 3, 80.0)]
+    assert arrive(("v", 2, 4, 70.0), ("u", 3, 5, 60.0)) == [("v", 4, 70.0), ("u", 5, 60.0)]
