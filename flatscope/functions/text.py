@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # White space as Python's str.isspace() sees it: Unicode White_Space plus the
 # four ASCII information separators U+001C..U+001F.
 _WS = r"[\s\x1c-\x1f]"
-_STRIP_PATTERN = rf"(?U)\A{_WS}+|{_WS}+\z"
+_WS_CHARACTERS = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 _WS_RUN_PATTERN = rf"(?U){_WS}+"
 
 # A decimal literal as the cleaning rules accept it: optional sign, ASCII
@@ -53,7 +53,7 @@ def _lit(value) -> Column:
 
 def ustrip(x: Column) -> Column:
     """Remove surrounding Unicode white space (Spark's trim removes only ASCII spaces)."""
-    return F.regexp_replace(x, _STRIP_PATTERN, "")
+    return F.btrim(x, _lit(_WS_CHARACTERS))
 
 
 def collapse_ws(x: Column) -> Column:

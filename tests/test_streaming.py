@@ -155,6 +155,25 @@ def test_new_links_are_found_without_a_python_call_per_link(spark, scratch):
     assert "Aggregate [source" in plan and "Pandas" not in plan
 
 
+def test_rejected_cards_are_chosen_before_their_keys_are_kept(spark, scratch):
+    assert _plan(spark, scratch, sj.rejected_cards).startswith("Aggregate [card_id")
+
+
+def test_streams_keep_their_state_on_disk(spark, scratch):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    try:
+        default = spark.conf.get(setting)
+        _land(spark, os.path.join(scratch, "landing"), 0, [_card(1, "c1", 0, 1, 500000)])
+        sj.run_crawl_progress(spark, os.path.join(scratch, "landing") + "/*", os.path.join(scratch, "progress"))
+        assert spark.conf.get(setting) == default
+    finally:
+        spark.conf.set(setting, before)
+    progress = spark.read.text(os.path.join(scratch, "progress", "_checkpoint", "offsets", "0")).collect()
+    assert any("RocksDBStateStoreProvider" in r.value for r in progress)
+
+
 def test_one_call_finds_the_price_drops_of_many_links():
     import pandas as pd
 
