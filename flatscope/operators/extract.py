@@ -1,10 +1,10 @@
 """Cards, fields, links and pager labels out of stored result pages.
 
-Parsing HTML is the one step no built-in expression can do, so it runs as
-``mapInArrow``: each task parses its pages in Arrow batches and emits one row
-per card (or one outline row per page). Only the key columns and the HTML
-enter Python, a few pages at a time, and no HTML leaves it unless the card
-markup is asked for.
+Parsing HTML is the one step no built-in expression can do, so a Python
+function turns each page into the rows of its cards (or one outline row).
+Only a page's source and HTML enter Python. Spark hands a plain function 100 rows at a
+time, an Arrow batch up to 10,000: some hundred MB of pages in every task. No
+HTML leaves Python unless the card markup is asked for.
 Everything before (filters on portal, status and page) and after (cleaning,
 joins, dedup) stays in native Spark.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flatscope.functions import html as html_reader
 from flatscope.functions.batches import slices
@@ -94,11 +95,25 @@ def _arrow_schema(with_html: bool) -> pa.Schema:
     return pa.schema(fields)
 
 
+def _page_rows(pages: DataFrame, rows, schema: str) -> DataFrame:
+    """The rows that ``rows`` gives for each page, after the page's own key columns."""
+    kind = T.StructType.fromDDL(schema)
+    found = T.StructType([field for field in kind if field.name not in PAGE_KEY])
+
+    def of_page(source, html):
+        page = pa.RecordBatch.from_pydict(
+            {"source": [source], "crawl_id": [None], "page_no": [None], "fetched_at": [None], "html": [html]},
+            pa.schema([*list(_arrow_schema(False))[:len(PAGE_KEY)], ("html", pa.string())]))
+        return [tuple(row[name] for name in found.names) for piece in rows([page]) for row in piece.to_pylist()]
+
+    read = F.udf(of_page, T.ArrayType(found))
+    return pages.select(*PAGE_KEY, F.inline(read("source", "html"))).select(*kind.names)
+
+
 def explode_cards(pages: DataFrame, portals: dict[str, Portal]) -> DataFrame:
     """One row per offer card of each page, in document order (card_pos from 0), with its markup."""
     config = _selector_config(portals)
-    return (extractable(pages, portals).select(*PAGE_KEY, "html")
-            .mapInArrow(_card_rows(config, with_html=True), CARD_HTML_SCHEMA))
+    return _page_rows(extractable(pages, portals), _card_rows(config, with_html=True), CARD_HTML_SCHEMA)
 
 
 def extract_cards(pages: DataFrame, portals: dict[str, Portal]) -> DataFrame:
@@ -108,8 +123,7 @@ def extract_cards(pages: DataFrame, portals: dict[str, Portal]) -> DataFrame:
     its date inside the location text, so its date_text is null.
     """
     config = _selector_config(portals)
-    return (extractable(pages, portals).select(*PAGE_KEY, "html")
-            .mapInArrow(_card_rows(config, with_html=False), CARD_SCHEMA))
+    return _page_rows(extractable(pages, portals), _card_rows(config, with_html=False), CARD_SCHEMA)
 
 
 def extract_cards_from_markup(card_rows: DataFrame, portals: dict[str, Portal]) -> DataFrame:
@@ -178,7 +192,7 @@ def parse_pages(pages: DataFrame, portals: dict[str, Portal], with_cards: bool =
     outline. Without ``with_cards`` there are only outline rows.
     """
     config = _selector_config(portals)
-    return pages.select(*PAGE_KEY, "html").mapInArrow(_parsed_rows(config, with_cards), PARSED_SCHEMA)
+    return _page_rows(pages, _parsed_rows(config, with_cards), PARSED_SCHEMA)
 
 
 def card_rows(parsed: DataFrame) -> DataFrame:

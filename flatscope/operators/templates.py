@@ -10,12 +10,10 @@ many versions of one layout cost a line of comparisons, not all pairs.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatscope.functions import html
-from flatscope.functions.batches import slices
 from flatscope.operators.components import connected_components
 from flatscope.session import work_dir
 
@@ -28,15 +26,8 @@ PAGE = ["source", "crawl_id", "page_no", "fetched_at"]
 
 def page_marks(pages: DataFrame) -> DataFrame:
     """The key of each page and its sorted ``marks``; a page without HTML has none."""
-    key = pages.select(*PAGE, "html")
-
-    def marked(batches):
-        for batch in slices(batches, len(PAGE)):
-            found = [html.marks(page or "") for page in batch.column(len(PAGE)).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.list_(pa.string()))], [*PAGE, "marks"])
-
-    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key.schema if f.name != "html")
-    return key.mapInArrow(marked, f"{kinds}, marks array<string>")
+    marked = F.udf(lambda page: html.marks(page or ""), "array<string>")
+    return pages.select(*PAGE, marked("html").alias("marks"))
 
 
 def alike_layouts(layouts: DataFrame) -> DataFrame:

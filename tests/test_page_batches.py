@@ -5,8 +5,9 @@ import datetime as dt
 import pyarrow as pa
 import pytest
 
-from flatscope.operators import extract
+from flatscope.operators import extract, templates
 from flatscope.sinks import page_archive
+from flatscope.sources.tables import load_portals, read_table
 
 CONFIG = {s: ("div.c", "h4", None, None, None, None, None, "a.p") for s in ("olx", "ot")}
 PAGE = '<div class="c"><h4>Flat</h4></div>' + "ł" * 50_000
@@ -46,3 +47,14 @@ def test_archived_pages_are_handed_on_in_pieces():
     file = f"WARC/1.1{head}{page_archive.END}".encode() + response + page_archive.END.encode()
     pieces = [piece.num_rows for piece in page_archive._pages(iter([file * 60, b"", file]))]
     assert sum(pieces) == 61 and max(pieces) <= 20
+
+
+@pytest.mark.parametrize("rows", [
+    lambda pages, portals: extract.explode_cards(pages, portals), lambda pages, portals: extract.extract_cards(pages, portals),
+    lambda pages, portals: extract.parse_pages(pages, portals), lambda pages, portals: templates.page_marks(pages)])
+def test_pages_never_reach_python_in_arrow_batches(spark, data_root, rows):
+    """An Arrow batch holds up to 10,000 pages, some hundred MB; a plain function gets 100."""
+    root = f"{data_root}/sf0.001"
+    found = rows(read_table(spark, root, "result_pages"), load_portals(spark, root))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "MapInArrow" not in plan
