@@ -96,13 +96,17 @@ def clean_price(price_text: Column, strip: bool = True) -> Column:
 
 
 def resolve_reduced_price(price_text: Column, strip: bool = True) -> Column:
-    """Second portal's price.
+    """Second portal's price: ``reduced_price`` of the cleaned text."""
+    return reduced_price(price_deletions(price_text, strip))
+
+
+def reduced_price(y: Column) -> Column:
+    """Second portal's price from a text that ``price_deletions`` has cleaned.
 
     'ask for price' has no price; a text with the 'new price' marker keeps only
     its trailing run of digits (null when it does not end in a digit);
     anything else follows the first portal's rule.
     """
-    y = price_deletions(price_text, strip)
     trailing = F.regexp_extract(y, r"([0-9]+)\z", 1).try_cast("double")
     return (
         F.when(y == _lit(ASK_FOR_PRICE), F.lit(None).cast("double"))

@@ -71,10 +71,10 @@ def conform_cards(cards: DataFrame, portals: dict[str, Portal], keep_raw: bool =
         "*",
         F.when(is_olx, text.split_location_head(s["location_text"], strip=False)).alias("__olx_head"),
         F.when(is_olx, text.split_date_part(s["location_text"], strip=False)).alias("__olx_date"),
+        text.price_deletions(s["price_text"], strip=False).alias("__price"),
     )
 
-    price = (F.when(is_olx, text.clean_price(s["price_text"], strip=False))
-             .when(is_ot, text.resolve_reduced_price(s["price_text"], strip=False)))
+    price = F.when(is_olx, text.to_number(F.col("__price"))).when(is_ot, text.reduced_price(F.col("__price")))
     m2 = (F.when(is_olx, text.clean_olx_area(s["area_text"], strip=False))
           .when(is_ot, text.clean_ot_area(s["area_text"], strip=False)))
     location = text.normalize_location(

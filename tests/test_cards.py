@@ -39,6 +39,18 @@ def test_reasons_in_order(spark):
     assert rejects.filter(F.col("card_id") == 3).first().href == ""
 
 
+def test_prices_of_odd_cards(spark):
+    # Card texts made up for the test.
+    texts = [None, "", " \u00a0", "Zapytaj o cenę", "Nowa cena 600 000 zł 550 000", "Nowa cena", "499 999,50 zł do negocjacji", "550000"]
+    rows = [(i, source, "t", price, "Wyrwin", "dziś", "50 m2", "/d/1") for source in ("olx", "ot", "other", None) for i, price in enumerate(texts)]
+    got = cards.conform_cards(_cards(spark, rows + rows[-1:] + rows[:1]), PORTALS).select("source", "card_id", "price").collect()
+    olx = [None] * 6 + [499999.5, 550000.0]
+    ot = [None] * 4 + [600000550000.0, None, 499999.5, 550000.0]
+    want = [(source, i, price) for source, prices in (("olx", olx), ("ot", ot), ("other", [None] * 8), (None, [None] * 8))
+            for i, price in enumerate(prices)]
+    assert [tuple(r) for r in got] == want + want[-1:] + want[:1]
+
+
 def test_plausibility_thresholds_are_strict(spark):
     df = spark.createDataFrame(
         [(1, 300000.0, 15.0), (2, 300000.0, 15.1), (3, 300000.0, 20.0), (4, 50000.0, 50.0), (5, 50001.0, 50.0)],

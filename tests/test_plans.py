@@ -6,6 +6,7 @@ import re
 import pytest
 
 from flatscope import jobs
+from flatscope.operators import cards
 from flatscope.plans import portal_runs
 from flatscope.sources.tables import load_portals, read_distinct_fetches, read_table
 
@@ -76,3 +77,19 @@ def test_no_page_job_shuffles_pages(spark, data_root, broadcast_limit):
 def test_columns_of_shuffles_are_seen(spark, data_root):
     pages = read_table(spark, f"{data_root}/sf0.001", "result_pages")
     assert [c for c in _shuffled(pages.repartition(3, "crawl_id")) if "html#" in c]
+
+
+def test_card_rules_fit_the_jit_compiler(spark, data_root):
+    """The JVM never compiles a method of over 8,000 bytes; all rules of a card run in one method."""
+    root = f"{data_root}/sf0.001"
+    found = read_table(spark, root, "offer_cards").join(cards.successful_runs(read_table(spark, root, "crawl_runs")), "crawl_id")
+    found = found.select("card_id", "run_date", "source", *cards.RAW_CARD_FIELDS)
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the code of an adaptive plan is only known once it runs
+    try:
+        reasoned = cards.with_reject_reason(cards.conform_cards(found, load_portals(spark, root), keep_raw=True))
+        codegen = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", reasoned._jdf.queryExecution().explainString(codegen))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert sizes and max(map(int, sizes)) <= 8000
