reject_malformed: only the rejects' texts are held in memory

Symptom: executors took over 1.3 GB to sort 0.7 million cards into good and rejected ones.
Evidence: every card was held with all cleaned listing fields and its raw texts between the two writes. The result has only its id, portal and reason, and the quarantine also the raw texts of rejects.
Fix: these columns are chosen before the cards are held, so Spark no longer works out locations, links and titles that nothing reads.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 458 -> 375 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 0.42 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1572 -> 944 s, shuffle 3.77 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 25.73 -> 2.53 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 468 -> 385 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 0.42 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -131,7 +131,9 @@ def misread_card_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 def reject_malformed(spark: SparkSession, root: str) -> DataFrame:
     """Every card with the reason it is rejected (null when well-formed); rejects are quarantined."""
-    reasoned = cards.with_reject_reason(_conformed(spark, root, keep_raw=True)).persist()
+    # Only what the two tables below hold is kept: no listing fields, and the card's texts for rejects alone.
+    reasoned = cards.with_reject_reason(_conformed(spark, root, keep_raw=True)).select(
+        "card_id", "source", "reason", F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw")).persist()
     try:
         rejects = reasoned.filter(F.col("reason").isNotNull()).select(
             "card_id", "source", *[F.col("raw")[c].alias(c) for c in cards.RAW_CARD_FIELDS], "reason")

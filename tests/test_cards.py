@@ -1,10 +1,12 @@
 """Table-level behaviour of conformance, rejects, plausibility and dedup."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from flatscope import jobs
 from flatscope.operators import cards
-from flatscope.sources.tables import Portal
+from flatscope.sources.tables import OFFER_CARDS_SCHEMA, PORTALS_SCHEMA, Portal
 
 PORTALS = {"olx": Portal("olx", "A", "https://a.example", "/", "page", "div.c", "h4", "p", "p", None, "span",
                          "a", "a", True),
@@ -86,3 +88,25 @@ def test_conform_plan_has_no_python(spark, data_root):
     df = jobs.conform_cards(spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_rejects_keep_their_texts_and_nothing_else_is_held(spark, scratch, monkeypatch):
+    # Cards made up for the test: a good one delivered twice, rejects, a card of no portal and one without an id.
+    texts = {1: ("t", "500 000 zł", "Wyrwin - dziś", None, "50 m²", "/d/1"), 2: ("t", None, "Wyrwin", None, "50 m²", "/d/2"),
+             3: ("t", "500 000 zł", " Wyrwin ", None, "0 m²", "/d/3"), None: (None,) * 6}
+    rows = [(i, "olx", "c", 1, 1, *texts[i], None, None) for i in (1, 2, 3, None, 1)] + [(4, None, "c", 1, 1, *texts[1], None, None)]
+    spark.createDataFrame(rows, OFFER_CARDS_SCHEMA).write.parquet(f"{scratch}/offer_cards.parquet")
+    spark.createDataFrame([], PORTALS_SCHEMA).write.parquet(f"{scratch}/portals.parquet")
+    seen = []
+
+    def quarantine(rejects, path):
+        seen.append((rejects._jdf.queryExecution().withCachedData().toString(), {r.card_id: tuple(r)[2:] for r in rejects.collect()}))
+
+    monkeypatch.setattr(jobs, "write_quarantine", quarantine)
+    got = {r.card_id: (r.source, r.reason) for r in jobs.reject_malformed(spark, scratch).collect()}
+    assert got == {1: ("olx", None), 2: ("olx", "missing_field"), 3: ("olx", "zero_area"), None: ("olx", "missing_field"), 4: (None, "bad_price")}
+    [(plan, rejects)] = seen
+    assert rejects == {2: (*texts[2], "missing_field"), 3: ("t", "500 000 zł", "Wyrwin", None, "0 m²", "/d/3", "zero_area"),
+                       None: (*texts[None], "missing_field"), 4: (*texts[1], "bad_price")}
+    held = re.search(r"InMemoryRelation \[(.*?)\]", plan)[1]
+    assert [c.split("#")[0] for c in held.split(", ")] == ["card_id", "source", "reason", "raw"]
