location_spelling_matches: the cards of each location text are counted once

Symptom: the query shuffled far more than it read.
Evidence: the plan read the card table three times and shuffled all cards by id each time, to get the texts and the counts of both texts of a pair.
Fix: the counts are written to a checkpoint, and all three uses read them from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 475 -> 336 s, shuffle 0.54 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.04 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 1349 -> 691 s, shuffle 2.16 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.24 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 483 -> 351 s, shuffle 0.54 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.04 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -83,6 +83,9 @@ def location_spelling_matches(counted: DataFrame) -> DataFrame:
 
     ``counted`` has raw_location and cards; rows of one text are added up.
     """
+    work_dir(counted.sparkSession)
+    # The counts are needed three times; without a checkpoint, all cards would be read and shuffled for each.
+    counted = counted.select("raw_location", "cards").checkpoint()
     places = counted.groupBy(F.col("raw_location").alias("text")).agg(F.sum("cards").alias("cards"))
     cards = [places.select(F.col("text").alias(f"text_{x}"), F.col("cards").alias(f"cards_{x}")) for x in "ab"]
     return (close_spellings(places.select("text")).join(cards[0], "text_a").join(cards[1], "text_b")

@@ -41,3 +41,11 @@ def test_cards_of_one_text_are_added_up(spark):
                                      ("ot", "Town, East 2", 1)], "source string, raw_location string, cards long")
     assert [tuple(r) for r in location_spelling_matches(counted).collect()] == [("Town, East", "Town, Est", 1, 9, 5)]
     assert location_spelling_matches(counted.limit(0)).count() == 0
+
+
+def test_counted_cards_are_read_once(spark, scratch):
+    rows = [("Town, Est", 2), ("Town, East", 9), ("", 1), ("x", 4), ("Town, Est", 2), (None, 3), (None, 1)]
+    spark.createDataFrame(rows, "raw_location string, cards long").write.parquet(f"{scratch}/counted")
+    matches = location_spelling_matches(spark.read.parquet(f"{scratch}/counted"))
+    assert matches.inputFiles() == []
+    assert sorted(tuple(r) for r in matches.collect()) == [("", "x", 1, 1, 4), ("Town, East", "Town, Est", 1, 9, 4)]
